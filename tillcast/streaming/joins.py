@@ -22,7 +22,7 @@ from tillcast.sources.storage import is_complete, output_folder, small_table, wr
 from tillcast.sources.tables import read_inputs, table_path
 from tillcast.streaming.runner import CATCH_UP, Pace, read_table_stream, run_batches
 
-MATCH_WITHIN = "672 HOURS"
+MATCH_DAYS = 28
 
 
 def stream_enriched_sales(
@@ -93,16 +93,19 @@ def stream_covariate_match(
         return (
             rows.withColumnRenamed("is_holiday", f"{name}_holiday")
             .withColumn(f"{name}_time", as_instant("received_at"))
-            .drop("received_at")
+            .withColumnRenamed("received_at", f"{name}_clock")
             .withWatermark(f"{name}_time", disorder)
         )
 
-    reach, sold = F.expr(f"INTERVAL {MATCH_WITHIN}"), F.col("sale_time")
+    # The bounds on the instants tell Spark when to let go. It adds days to them in the session's
+    # time zone, so they are a day too wide, and the exact test is on the zone-less times.
+    reach, sold = F.expr(f"INTERVAL {MATCH_DAYS + 1} DAYS"), F.col("sale_time")
     keys = [*STORE_WEEK, *(f"{side.table}_salt" for side in hot)]
     pairs = (
         feed(SALES, "sale")
         .join(feed(READINGS, "reading"), keys)
         .where((F.col("reading_time") >= sold - reach) & (F.col("reading_time") <= sold + reach))
+        .where(f"abs(reading_clock - sale_clock) <= INTERVAL {MATCH_DAYS} DAYS")
         .withColumn("is_holiday", merge_flags("sale_holiday", "reading_holiday"))
         .select(*PANEL_ROW, "is_holiday", *COVARIATES)
     )

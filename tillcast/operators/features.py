@@ -50,24 +50,28 @@ def with_history(
     lags: Sequence[int] = LAGS,
     windows: Sequence[int] = WINDOWS,
     also: Callable[[WindowSpec], dict[str, Column]] | None = None,
+    complete_only: bool = False,
 ) -> DataFrame:
     """Add `lag_k`, `rolling_mean_w` and `rolling_std_w`, all from one sort of each series.
 
     They count rows, not weeks, and never read the row itself. Rows with a null key belong to no
-    series and get nulls. `also` adds further columns over the same window and reach.
+    series and get nulls; `complete_only` drops the rows that would get any null. `also` adds
+    further columns over the same window and reach.
     """
     offsets = sorted({*lags, *range(1, max(windows, default=0) + 1)})
+    back = {rows: f"_back_{rows}" for rows in offsets}
 
     def earlier(window: WindowSpec) -> dict[str, Column]:
-        amounts = {f"_back_{rows}": F.lag("_amount", rows).over(window) for rows in offsets}
+        amounts = {name: F.lag("_amount", rows).over(window) for rows, name in back.items()}
         return amounts | (also(window) if also else {})
 
     in_series = df.withColumn("_amount", F.when(all_present(keys), F.col(value)))
-    return (
-        look_back(in_series, keys, order or series_order(df), offsets[-1], earlier)
-        .withColumns(history_columns(lambda rows: F.col(f"_back_{rows}"), lags, windows))
-        .drop("_amount", *(f"_back_{rows}" for rows in offsets))
-    )
+    looked = look_back(in_series, keys, order or series_order(df), offsets[-1], earlier)
+    if complete_only:
+        # Testing the finished features instead would make Spark compute each of them twice.
+        looked = looked.dropna(subset=list(back.values()))
+    features = history_columns(lambda rows: looked[back[rows]], lags, windows)
+    return looked.withColumns(features).drop("_amount", *back.values())
 
 
 def drop_incomplete(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
@@ -85,7 +89,8 @@ def complete_rows(inputs: Inputs) -> DataFrame:
     described = drop_incomplete(inputs.stores).select("store_id")
     sales = join_stores(inputs.sales.where(all_present(SALES_KEY)), described, "inner")
     panel = join_covariates(sales, inputs.covariates)
-    complete = drop_incomplete(with_history(panel), ignore=COVARIATES)
+    warmed_up = with_history(panel, complete_only=True)
+    complete = drop_incomplete(warmed_up, ignore=[*COVARIATES, *HISTORY_FEATURES])
     return with_calendar(complete).select(*row_ids(panel), *SALES_KEY, LABEL, *FEATURES)
 
 

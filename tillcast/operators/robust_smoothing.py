@@ -9,7 +9,6 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -26,8 +25,17 @@ CUTOFF = 6.0
 NOISE_FLOOR = 1e-6
 
 
-def _running_median(values: np.ndarray, width: int) -> np.ndarray:
-    medians = pd.Series(values).rolling(width, center=True, min_periods=1).median().to_numpy()
+def _medians(rows: np.ndarray) -> np.ndarray:
+    """The median of each row, skipping NaN. On arrays this small NumPy's own is far slower."""
+    ordered = np.sort(rows, axis=1)
+    counts = np.count_nonzero(~np.isnan(rows), axis=1)
+    each = np.arange(len(rows))
+    return (ordered[each, (counts - 1) // 2] + ordered[each, counts // 2]) / 2
+
+
+def _running_median(values: np.ndarray, reach: int) -> np.ndarray:
+    padded = np.pad(values, reach, constant_values=np.nan)
+    medians = _medians(np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + 1))
     known = np.flatnonzero(~np.isnan(medians))
     return np.interp(np.arange(len(values)), known, medians[known])
 
@@ -35,9 +43,9 @@ def _running_median(values: np.ndarray, width: int) -> np.ndarray:
 def _median_season(detrended: np.ndarray, period: int) -> np.ndarray:
     """Each phase's median. Its neighbours get one vote, which settles two years that disagree."""
     padded = np.pad(detrended, (0, -len(detrended) % period), constant_values=np.nan)
-    years = np.ma.masked_invalid(padded.reshape(-1, period))
-    nearby = np.ma.vstack([np.roll(years, shift, axis=1) for shift in (-2, -1, 1, 2)])
-    return np.ma.median(np.ma.vstack([years, np.ma.median(nearby, axis=0)]), axis=0).filled(0.0)
+    phases = padded.reshape(-1, period).T
+    nearby = phases[(np.arange(period)[:, None] + [-2, -1, 1, 2]) % period].reshape(period, -1)
+    return np.nan_to_num(_medians(np.column_stack([phases, _medians(nearby)])))
 
 
 def _local_lines(
@@ -48,7 +56,7 @@ def _local_lines(
     tricube = (1 - np.abs(offsets / (reach + 1)) ** 3) ** 3
 
     def moment(series: np.ndarray, power: int) -> np.ndarray:
-        return np.correlate(np.pad(series, reach), tricube * offsets**power)
+        return np.correlate(series, tricube * offsets**power, "same")
 
     mass, lean, spread = (moment(weights, power) for power in range(3))
     fitted = spread * moment(weights * values, 0) - lean * moment(weights * values, 1)
@@ -63,17 +71,16 @@ def smooth_series(
     phase = np.arange(len(observed)) % period
     known = np.where(reported, observed, np.nan)
     observed = np.nan_to_num(known)
-    trend = _running_median(known, period + 1)
+    trend = _running_median(known, period // 2)
     season = _median_season(known - trend, period)
     floor = NOISE_FLOOR * max(np.abs(trend).max(), 1.0)
 
     for _ in range(passes):
         residual = known - trend - season[phase]
         # With few years a season absorbs part of the noise; year-on-year changes show all of it.
-        changes = np.abs(residual[period:] - residual[:-period]) / np.sqrt(2)
-        sizes = (np.abs(residual[reported]), changes[~np.isnan(changes)])
-        scale = max(floor, *(np.median(size) for size in sizes if len(size)))
-        weights = np.nan_to_num(np.clip(1 - (residual / (CUTOFF * scale)) ** 2, 0, None) ** 2)
+        changes = (residual - np.roll(residual, period)) / np.sqrt(2)
+        scale = np.fmax.reduce(_medians(np.abs([residual, changes])), initial=floor)
+        weights = np.fmax(1 - (residual / (CUTOFF * scale)) ** 2, 0) ** 2
 
         trend = _local_lines(observed - season[phase], weights, 3 * period // 4, trend)
         mass = np.bincount(phase, weights)

@@ -101,6 +101,8 @@ def spread_join(
     if fits_broadcast(right):
         return join_on(left, F.broadcast(right), keys, how, match_nulls)
 
+    if not match_nulls:
+        right = right.dropna(subset=list(keys))
     hot_left = None if unique == "left" else hot_keys(left, keys)
     hot_right = None if unique == "right" else hot_keys(right, keys)
     salts = []

@@ -32,7 +32,7 @@ from tillcast.operators.split import Split, split_in_time
 from tillcast.session import concurrently
 from tillcast.sources.batch_tables import KeyedTable, newest_wins
 from tillcast.sources.layouts import READINGS, SALES
-from tillcast.sources.storage import output_folder, write_table
+from tillcast.sources.storage import materialize, output_folder, write_table
 from tillcast.sources.tables import Inputs, read_inputs, read_sales, read_tables, require_columns
 
 log = logging.getLogger(__name__)
@@ -42,18 +42,24 @@ MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def build_features(inputs: Inputs, folder: str | None = None) -> tuple[DataFrame, list[Median]]:
-    """Store the `feature_table` of `inputs`; return it with the medians that filled its gaps."""
-    spark = inputs.sales.sparkSession
-    rows, medians = concurrently(
-        spark,
-        [partial(complete_rows, inputs), partial(column_medians, inputs.sales, inputs.covariates)],
-    )
-    path = f"{output_folder(spark, folder)}/feature_table"
-    return write_table(impute(rows, medians), path), medians
+    """Compute the feature table once; return it with the medians that fill its gaps.
+
+    With a `folder` it is stored there as `feature_table`. Without, the rows go to scratch space
+    while the medians are still being found, and are filled as they are read.
+    """
+
+    def find_rows() -> DataFrame:
+        rows = complete_rows(inputs)
+        return rows if folder else materialize(rows)
+
+    find_medians = partial(column_medians, inputs.sales, inputs.covariates)
+    rows, medians = concurrently(inputs.sales.sparkSession, [find_rows, find_medians])
+    features = impute(rows, medians)
+    return write_table(features, f"{folder}/feature_table") if folder else features, medians
 
 
 def build_split(inputs: Inputs, folder: str | None = None) -> Split:
-    """Store the feature table, split it in time and report the row counts."""
+    """Build the feature table, split it in time and report the row counts."""
     features, medians = build_features(inputs, folder)
     split = split_in_time(features)
     panel_rows = medians[0].n_values + medians[0].n_missing

@@ -10,10 +10,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The jobs build long plans and run many alike: skip recording the Python line behind every
+# expression, and keep more compiled code than Spark's hundred classes.
+DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
 
 def build_session(name: str = "tillcast", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with `settings` on top of whatever spark-submit configured."""
-    return SparkSession.builder.appName(name).config(map=settings or {}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

@@ -17,7 +17,14 @@ from tillcast.sources.deliveries import FILE_SCHEMA, FILE_TABLE, from_file_table
 from tillcast.sources.layouts import LAYOUTS, SALES
 from tillcast.sources.storage import cached, output_folder
 from tillcast.sources.tables import table_path
-from tillcast.streaming.runner import CATCH_UP, Pace, read_stream, read_table_stream, run_batches
+from tillcast.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    keeping_state,
+    read_stream,
+    read_table_stream,
+    run_batches,
+)
 
 
 def _ledger_entries(checked: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -118,5 +125,6 @@ def stream_weekly_totals(
         .groupBy("store_id", week_end(F.col("week")).alias("week_end"))
         .agg(*sales_totals())
     )
-    run_batches(totals, table.upsert, f"{table.path}_checkpoint", pace, mode="update")
+    upsert = keeping_state(table.upsert, table.changes.has)
+    run_batches(totals, upsert, f"{table.path}_checkpoint", pace, mode="update")
     return table.read()

@@ -20,7 +20,7 @@ from tillcast.sources.batch_tables import AppendTable
 from tillcast.sources.layouts import READINGS, SALES, Layout
 from tillcast.sources.storage import is_complete, output_folder, small_table, write_table
 from tillcast.sources.tables import read_inputs, table_path
-from tillcast.streaming.runner import CATCH_UP, Pace, read_table_stream, run_batches
+from tillcast.streaming.runner import CATCH_UP, Pace, keeping_state, read_table_stream, run_batches
 
 MATCH_DAYS = 28
 
@@ -109,5 +109,5 @@ def stream_covariate_match(
         .withColumn("is_holiday", merge_flags("sale_holiday", "reading_holiday"))
         .select(*PANEL_ROW, "is_holiday", *COVARIATES)
     )
-    run_batches(pairs, table.append, f"{table.path}_checkpoint", pace)
+    run_batches(pairs, keeping_state(table.append, table.has), f"{table.path}_checkpoint", pace)
     return table.read()

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillcast.session import default_settings
@@ -12,6 +11,8 @@ from tillcast.sources.layouts import Layout
 from tillcast.sources.storage import numbered_children, small_table
 from tillcast.sources.tables import conform, require_paths, table_path
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,13 +57,24 @@ def read_table_stream(spark: SparkSession, input_dir: str, layout: Layout, pace:
     return conform(read_stream(spark, table_path(input_dir, layout.table), schema, pace), layout)
 
 
+def keeping_state(store: BatchHandler, is_stored: Callable[[int], bool]) -> BatchHandler:
+    """Make `store` fit for a stream that aggregates or joins.
+
+    Such a stream advances its state only by computing a batch, so a replayed batch has to be
+    computed even if its rows are already stored.
+    """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if is_stored(number):
+            batch.write.save(format="noop", mode="overwrite")
+        store(batch, number)
+
+    return handle
+
+
 def run_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    pace: Pace,
-    mode: str = "append",
-) -> StreamingQuery:
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, pace: Pace, mode: str = "append"
+) -> None:
     """Start or resume a stream, passing each batch and its number to `handle`, until it ends.
 
     After a stop, `handle` can get its last batch again. A stream that has yet to see a file gets
@@ -77,4 +89,3 @@ def run_batches(
     query.awaitTermination()
     if not numbered_children(spark, f"{checkpoint}/offsets"):
         handle(small_table(spark, [], stream.schema), -1)
-    return query

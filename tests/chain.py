@@ -8,6 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support import expected
+
 FIRST_FRIDAY = date(2020, 10, 2)
 WEEKS = 135
 MARK = "\N{BYTE ORDER MARK}"
@@ -25,7 +27,9 @@ SCHEMAS = {
         | dict.fromkeys(MEASURES, NUMBER)
         | {"is_holiday": pa.bool_(), "received_at": MOMENT}
     ),
-    "stores": pa.schema({"store_id": ID, "store_name": TEXT, "store_format": TEXT, "floor_area": ID}),
+    "stores": pa.schema(
+        {"store_id": ID, "store_name": TEXT, "store_format": TEXT, "floor_area": ID}
+    ),
     "csv_files": pa.schema(
         {"file_id": ID, "drop_id": ID, "file_name": TEXT, "received_at": MOMENT, "content": TEXT}
     ),
@@ -48,6 +52,23 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def write_merged_tables(source, folder):
+    """The three inputs of `source` with its files merged in by DuckDB, as a new input folder."""
+    merges = {
+        "dept_sales": "upsert_sales_files",
+        "store_covariates": "upsert_covariate_files",
+        "stores": "upsert_store_files",
+    }
+    tables = {
+        table: [
+            row | {"sale_id": n, "reading_id": n, "is_holiday": row.get("is_holiday") == 1}
+            for n, row in enumerate(expected(source, merge).to_pylist())
+        ]
+        for table, merge in merges.items()
+    }
+    return write_tables(folder, tables)
+
+
 def _arrival(dice, week):
     delay = dice.choice([1, 2, 2, 3, 3, 3, 8, 29, 60, -2])
     return datetime.combine(friday(week), time(dice.choice([0, 2, 23]), 30)) + timedelta(delay)
@@ -83,6 +104,7 @@ def _sales(dice):
     spans = {(store, dept): range(WEEKS) for store in (1, 2, 3, 4, 5) for dept in (1, 2)}
     spans |= {(2, 3): range(52), (2, 4): range(80, 133), (3, 5): range(103), (3, 6): range(9, 113)}
     spans |= {(1, 7): [*range(60), *range(75, WEEKS)], (6, 1): range(WEEKS), (1, 9): [7]}
+    spans |= {(3, 10): range(40, WEEKS), (3, 11): range(70, WEEKS)}
     rows = [sale(dice, *series, week) for series, weeks in spans.items() for week in weeks]
     rows += [sale(dice, 2, 8, week) | {"weekly_sales": 1234.1} for week in range(WEEKS)]
     rows += [sale(dice, 1, 1, dice.choice([70, dice.randrange(WEEKS)])) for _ in range(700)]
@@ -129,11 +151,11 @@ DAMAGED_SALES = [
 def _files(dice):
     def history(store):
         rows = (sale(dice, store, dept, week) for dept in range(1, 9) for week in range(WEEKS))
-        return "".join("\n{week_date},{weekly_sales},{dept_id},{store_id}".format(**r) for r in rows)
+        return "".join(map("\n{week_date},{weekly_sales},{dept_id},{store_id}".format_map, rows))
 
     def outlook(store):
         rows = (reading(dice, store, week) for week in range(WEEKS + 2))
-        return "".join("\r\n{store_id},{week_date},{cpi},{promo_spend}".format(**r) for r in rows)
+        return "".join(map("\r\n{store_id},{week_date},{cpi},{promo_spend}".format_map, rows))
 
     long_name = '"' + 'a, ""b"" ' * 4000 + '"'
     drops = {
@@ -144,7 +166,7 @@ def _files(dice):
         ],
         2: [
             ("train.csv", "\r\n".join([MARK, "", SALES_HEADER, *DAMAGED_SALES])),
-            ("features.csv", "Date,Store,CPI,CPI,Dept\n2022-02-04,1,1,2,x\n2022-02-04,1,,3,x\n,1,1,,"),
+            ("features.csv", "Date,Store,CPI,CPI,Dept\n2022-02-04,1,1,2,x\n2022-02-04,1,,3,\n,,,,"),
             ("stores.csv", 'Area,Store,Name\n7,1, pad \n7,1,é\nNA,1,z\n1,,x\n1e3,2,x\n"",3,"NA"'),
             ("notes.txt", "Store\n1"),
         ],
@@ -155,7 +177,7 @@ def _files(dice):
         ],
         4: [("train.csv", "Store,Dept,Date\n1,1,2023-05-05"), ("features.csv", f"{MARK}\r\n\n")],
         5: [("train.csv", SALES_HEADER), ("features.csv", "Store,Date"), ("stores.csv", 'Store,"')],
-        6: [("stores.csv", "Store,Area\n9,1"), ("stores.csv", ""), ("train.csv", " " + SALES_HEADER)],
+        6: [("stores.csv", "Store,Area\n9,1"), ("stores.csv", ""), ("features.csv", "Store, Date")],
     }
     named = [(drop, *file) for drop, files in drops.items() for file in files]
     rows = [

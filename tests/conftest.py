@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "4",
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A zone with summer time, far from UTC, exposes any result that depends on the session's zone.
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }

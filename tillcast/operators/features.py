@@ -22,7 +22,7 @@ from tillcast.functions.calendar import calendar_columns
 from tillcast.functions.cleaning import all_present
 from tillcast.functions.history import history_columns
 from tillcast.operators.ordering import look_back
-from tillcast.operators.panel import join_covariates, join_stores
+from tillcast.operators.panel import join_covariates, join_stores, panel_outline
 from tillcast.operators.skew import spread_join
 from tillcast.sources.tables import Inputs
 
@@ -49,8 +49,10 @@ def with_history(
     value: str = LABEL,
     lags: Sequence[int] = LAGS,
     windows: Sequence[int] = WINDOWS,
+    *,
     also: Callable[[WindowSpec], dict[str, Column]] | None = None,
     complete_only: bool = False,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add `lag_k`, `rolling_mean_w` and `rolling_std_w`, all from one sort of each series.
 
@@ -66,7 +68,7 @@ def with_history(
         return amounts | (also(window) if also else {})
 
     in_series = df.withColumn("_amount", F.when(all_present(keys), F.col(value)))
-    looked = look_back(in_series, keys, order or series_order(df), offsets[-1], earlier)
+    looked = look_back(in_series, keys, order or series_order(df), offsets[-1], earlier, outline)
     if complete_only:
         # Testing the finished features instead would make Spark compute each of them twice.
         looked = looked.dropna(subset=list(back.values()))
@@ -86,11 +88,12 @@ def complete_rows(inputs: Inputs) -> DataFrame:
     with a null key, which sort last or are in no series, and those of a store that lacks
     attributes. Store attributes therefore never travel through a shuffle.
     """
+    sales = inputs.sales.where(all_present(SALES_KEY))
     described = drop_incomplete(inputs.stores).select("store_id")
-    sales = join_stores(inputs.sales.where(all_present(SALES_KEY)), described, "inner")
-    panel = join_covariates(sales, inputs.covariates)
-    warmed_up = with_history(panel, complete_only=True)
-    complete = drop_incomplete(warmed_up, ignore=[*COVARIATES, *HISTORY_FEATURES])
+    outline = panel_outline(sales, inputs.covariates)
+    panel = join_stores(join_covariates(sales, inputs.covariates), described, "inner", outline)
+    warmed_up = with_history(panel, complete_only=True, outline=outline)
+    complete = drop_incomplete(warmed_up, ignore=[*ROW_IDS, *COVARIATES, *HISTORY_FEATURES])
     return with_calendar(complete).select(*row_ids(panel), *SALES_KEY, LABEL, *FEATURES)
 
 

@@ -45,13 +45,14 @@ def look_back(
     order: Sequence[str],
     depth: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add window `columns` that read at most `depth` earlier rows of the same key.
 
     Ordinary keys take one plain window. The rows of hot keys are numbered and cut into chunks, and
     each chunk borrows the `depth` rows before it, so it yields the values of the uncut window.
     """
-    ordinary, hot = split_hot(df, keys)
+    ordinary, hot = split_hot(df, keys, outline=outline)
     result = ordinary.withColumns(columns(Window.partitionBy(*keys).orderBy(*ascending(order))))
     if hot is None:
         return result

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tillcast.columns import COVARIATES, STORE_WEEK
 from tillcast.functions.cleaning import merge_flags
 from tillcast.operators.quantiles import exact_quantiles
-from tillcast.operators.skew import spread_join
-from tillcast.sources.storage import cached, small_table
+from tillcast.operators.skew import fits_broadcast, hot_keys, join_on, spread_join
+from tillcast.sources.storage import materialize, small_table
 from tillcast.sources.tables import Inputs
 
 FLAG = {"is_holiday": "int"}
 MEASURES = dict.fromkeys(COVARIATES, "double")
+MANY_READINGS = 1_000
 
 
 class Median(NamedTuple):
@@ -55,15 +56,32 @@ def join_covariates(sales: DataFrame, covariates: DataFrame) -> DataFrame:
     return joined.withColumn("is_holiday", merge_flags(*flags)).drop(*flags)
 
 
-def join_stores(df: DataFrame, stores: DataFrame, how: str = "left") -> DataFrame:
+def panel_outline(sales: DataFrame, covariates: DataFrame) -> DataFrame:
+    """A stand-in for the panel when looking for hot keys, so that no join has to run twice.
+
+    It is the sales rows, weighted where a much repeated reading will multiply them.
+    """
+    repeated = hot_keys(covariates, STORE_WEEK, MANY_READINGS)
+    if repeated is None:
+        return sales
+    weights = F.broadcast(repeated.withColumnRenamed("_rows", "_stands_for"))
+    return join_on(sales, weights, STORE_WEEK, "left", match_nulls=True).fillna(1, ["_stands_for"])
+
+
+def join_stores(
+    df: DataFrame, stores: DataFrame, how: str = "left", outline: DataFrame | None = None
+) -> DataFrame:
     """Attach each store's attributes, which are null for an unlisted store."""
     key = ("store_id",)
-    return spread_join(*_suffixed(df, stores, key), key, how, unique="right")
+    return spread_join(*_suffixed(df, stores, key), key, how, unique="right", outline=outline)
 
 
-def join_inputs(inputs: Inputs) -> DataFrame:
+def join_inputs(inputs: Inputs, outline: DataFrame | None = None) -> DataFrame:
     """The panel: every sales row with its readings and its store's attributes."""
-    return join_stores(join_covariates(inputs.sales, inputs.covariates), inputs.stores)
+    sales, covariates, stores = inputs
+    if outline is None and not fits_broadcast(stores):
+        outline = panel_outline(sales, covariates)
+    return join_stores(join_covariates(sales, covariates), stores, outline=outline)
 
 
 def weighted_readings(sales: DataFrame, covariates: DataFrame) -> DataFrame:
@@ -78,14 +96,13 @@ def weighted_readings(sales: DataFrame, covariates: DataFrame) -> DataFrame:
 
 def column_medians(sales: DataFrame, covariates: DataFrame) -> list[Median]:
     """The exact median of each covariate over the panel, or 0 where it has no values."""
-    histogram = (
+    histogram = materialize(
         weighted_readings(sales, covariates)
         .unpivot("weight", list(COVARIATES), "covariate", "value")
         .groupBy("covariate", "value")
         .agg(F.sum("weight").alias("weight"))
     )
-    with cached(histogram):
-        rows = exact_quantiles(histogram, ["covariate"], F.col("value"), [0.5], "weight").collect()
+    rows = exact_quantiles(histogram, ["covariate"], F.col("value"), [0.5], "weight").collect()
     found = {
         name: Median(name, n_values, n_rows - n_values, quantiles[0] if n_values else 0.0)
         for name, n_rows, n_values, quantiles in rows

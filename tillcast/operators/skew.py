@@ -1,4 +1,9 @@
-"""Finding the keys that hold too many rows for one task, and joining in spite of them."""
+"""Finding the keys that hold too many rows for one task, and joining in spite of them.
+
+Whether a key counts as hot decides only which route its rows take, never a result, so key sizes
+need only be estimated. Where the rows are costly to compute, a caller passes their `outline`: a
+cheap DataFrame with about the same keys, in which a row may stand for `_stands_for` rows.
+"""
 
 import operator
 from collections.abc import Sequence
@@ -15,6 +20,9 @@ DEFAULT_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 10_000
 
+# A key of just the hot size is estimated from about this many of its rows.
+PROBES = 100
+
 
 def hot_rows(spark: SparkSession) -> int:
     """The number of rows above which a key is spread over several tasks."""
@@ -22,15 +30,32 @@ def hot_rows(spark: SparkSession) -> int:
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], above: int | None = None) -> DataFrame | None:
-    """The keys with over `above` rows and the number of `_slices` each needs; None if none has."""
+    """The keys with over about `above` rows, each with its estimated `_rows`; None if none has.
+
+    This reads only the key columns and counts only a thin share of them, so it shuffles little.
+    """
     above = above or hot_rows(df.sparkSession)
-    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > above)
-    slices = F.least(F.ceil(F.col("_rows") / above), F.lit(MAX_SLICES)).cast("int")
-    largest = counts.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
-    found = largest.select(*keys, slices.alias("_slices")).toArrow()
+    step = max(above // PROBES, 1)
+    weight = "_stands_for" if "_stands_for" in df.columns else "1"
+    found = (
+        df.select(*keys, F.expr(f"{weight} AS _rows"))
+        .where(f"rand(0) * {step} < _rows")
+        .groupBy(*keys)
+        .agg(F.expr(f"sum(greatest(_rows, {step})) AS _rows"))
+        .where(f"_rows > {above}")
+        .orderBy(F.desc("_rows"))
+        .limit(MAX_HOT_KEYS)
+        .toArrow()
+    )
     return df.sparkSession.createDataFrame(found) if found.num_rows else None
 
 
+def slice_counts(hot: DataFrame, name: str = "_slices") -> DataFrame:
+    """Hot keys with, in place of their rows, the number of slices to cut them into."""
+    slices = F.least(F.ceil(F.col("_rows") / hot_rows(hot.sparkSession)), F.lit(MAX_SLICES))
+    return hot.withColumn(name, slices.cast("int")).drop("_rows")
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False
 ) -> DataFrame:
@@ -46,10 +71,10 @@ def join_on(
 
 
 def split_hot(
-    df: DataFrame, keys: Sequence[str], above: int | None = None
+    df: DataFrame, keys: Sequence[str], above: int | None = None, outline: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys or None. Neither part is shuffled."""
-    hot = hot_keys(df, keys, above)
+    hot = hot_keys(outline or df, keys, above)
     if hot is None:
         return df, None
     hot = F.broadcast(hot)
@@ -59,9 +84,9 @@ def split_hot(
     )
 
 
-def with_slices(df: DataFrame, hot: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def _with_slices(df: DataFrame, hot: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add column `name`: the number of slices of each row's key, 1 unless it is listed in `hot`."""
-    hot = F.broadcast(hot.withColumnRenamed("_slices", name))
+    hot = F.broadcast(slice_counts(hot, name))
     return join_on(df, hot, keys, "left", match_nulls=True).fillna(1, [name])
 
 
@@ -89,6 +114,7 @@ def spread_join(
     *,
     unique: str | None = None,
     match_nulls: bool = False,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which no key's rows pile up in one task.
 
@@ -103,7 +129,7 @@ def spread_join(
 
     if not match_nulls:
         right = right.dropna(subset=list(keys))
-    hot_left = None if unique == "left" else hot_keys(left, keys)
+    hot_left = None if unique == "left" else hot_keys(outline or left, keys)
     hot_right = None if unique == "right" else hot_keys(right, keys)
     salts = []
     if hot_left is not None:
@@ -127,6 +153,6 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     own_slice = one_slice(dealt.columns, "_slices")
     return (
-        with_slices(dealt, hot, keys, "_slices").withColumn(salt, own_slice).drop("_slices"),
-        with_slices(repeated, hot, keys, "_copies").withColumn(salt, every_slice("_copies")),
+        _with_slices(dealt, hot, keys, "_slices").withColumn(salt, own_slice).drop("_slices"),
+        _with_slices(repeated, hot, keys, "_copies").withColumn(salt, every_slice("_copies")),
     )

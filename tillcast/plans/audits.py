@@ -18,7 +18,13 @@ from tillcast.functions.cleaning import all_present
 from tillcast.functions.reshape import one_row_each
 from tillcast.operators.features import complete_rows, series_order, with_history
 from tillcast.operators.ordering import look_back
-from tillcast.operators.panel import FLAG, ensure_columns, join_inputs, weighted_readings
+from tillcast.operators.panel import (
+    FLAG,
+    ensure_columns,
+    join_inputs,
+    panel_outline,
+    weighted_readings,
+)
 from tillcast.operators.skew import join_on
 from tillcast.operators.split import split_in_time
 from tillcast.operators.weekly import in_weeks
@@ -109,7 +115,8 @@ def drop_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     # Only the presence of store attributes matters, so long texts stay out of the shuffle.
     attributes = inputs.stores.drop("store_id").columns
     stores = inputs.stores.withColumns({a: F.when(F.col(a).isNotNull(), True) for a in attributes})
-    panel = with_history(join_inputs(inputs._replace(stores=stores)))
+    outline = panel_outline(inputs.sales, inputs.covariates)
+    panel = with_history(join_inputs(inputs._replace(stores=stores), outline), outline=outline)
 
     names = (*SALES_KEY, LABEL, *CARRIED, *HISTORY_FEATURES)
     gaps = {name: F.isnull(name) if name in panel.columns else F.lit(False) for name in names}

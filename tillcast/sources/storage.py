@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillcast.errors import MissingInput, TillcastError
+from tillcast.session import is_local
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 MARKER = "_SUCCESS"
@@ -62,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise TillcastError(f"set {SHARED_FOLDER} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillcast-")
     if context.getCheckpointDir() is None:

@@ -15,7 +15,7 @@ from tillcast.operators.panel import (
     medians_table,
     read_medians,
 )
-from tillcast.operators.skew import every_slice, hot_keys, one_slice
+from tillcast.operators.skew import every_slice, hot_keys, one_slice, slice_counts
 from tillcast.sources.batch_tables import AppendTable
 from tillcast.sources.layouts import READINGS, SALES, Layout
 from tillcast.sources.storage import is_complete, output_folder, small_table, write_table
@@ -58,13 +58,12 @@ def _hot_stores(spark: SparkSession, input_dir: str, layout: Layout, folder: str
     Rows wait for partners in the slice they were dealt to, so the numbers must never change.
     """
     path = f"{folder}/hot_stores/{layout.table}"
-    schema = "store_id bigint, _slices int"
     if not is_complete(spark, path):
         reader = spark.read.schema("store_id bigint, week_date date")
         keys = reader.parquet(table_path(input_dir, layout.table)).where(all_present(STORE_WEEK))
-        hot = hot_keys(keys, STORE_WEEK) or small_table(spark, [], schema)
-        write_table(hot.groupBy("store_id").agg(F.max("_slices").alias("_slices")), path)
-    return spark.read.schema(schema).parquet(path)
+        hot = hot_keys(keys, STORE_WEEK) or small_table(spark, [], "store_id bigint, _rows bigint")
+        write_table(slice_counts(hot.groupBy("store_id").agg(F.max("_rows").alias("_rows"))), path)
+    return spark.read.schema("store_id bigint, _slices int").parquet(path)
 
 
 def stream_covariate_match(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillcast.session import default_settings
+from tillcast.session import default_settings, is_local
 from tillcast.sources.layouts import Layout
 from tillcast.sources.storage import numbered_children, small_table
 from tillcast.sources.tables import conform, require_paths, table_path
@@ -57,6 +57,17 @@ def read_table_stream(spark: SparkSession, input_dir: str, layout: Layout, pace:
     return conform(read_stream(spark, table_path(input_dir, layout.table), schema, pace), layout)
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """State goes on disk, where it can outgrow memory, and into as many parts as there are cores.
+
+    A stream keeps its first partition count for life, so a cluster that may still grow gets at
+    least Spark's default.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    parts = cores if is_local(spark) else max(cores, int(spark.conf.get(setting)))
+    return STATE_ON_DISK | {setting: str(parts)}
+
+
 def keeping_state(store: BatchHandler, is_stored: Callable[[int], bool]) -> BatchHandler:
     """Make `store` fit for a stream that aggregates or joins.
 
@@ -78,13 +89,12 @@ def run_batches(
     """Start or resume a stream, passing each batch and its number to `handle`, until it ends.
 
     After a stop, `handle` can get its last batch again. A stream that has yet to see a file gets
-    one empty batch, so that its tables exist. Unless the session says otherwise, state is kept on
-    disk, where it can outgrow the executors' memory.
+    one empty batch, so that its tables exist.
     """
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with default_settings(spark, STATE_ON_DISK):
+    with default_settings(spark, _state_defaults(spark)):
         query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     query.awaitTermination()
     if not numbered_children(spark, f"{checkpoint}/offsets"):

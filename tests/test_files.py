@@ -68,7 +68,7 @@ def test_files_can_be_merged_bit_by_bit_in_any_order_and_again(spark, awkward_di
         merged = ingest.upsert_sales_files(spark, folder, out)
     assert_same(merged, expected(awkward_dir, "upsert_sales_files"))
 
-    set_aside = spark.read.parquet(f"{out}/dept_sales/null_keys")
+    set_aside = spark.read.parquet(f"{out}/null_keys/dept_sales")
     audit = dict(zip(*expected(awkward_dir, "input_key_audit").to_pydict().values()))
     assert set_aside.where("file_id IS NULL").count() == audit["sales_null_key"]
     assert set_aside.where("file_id IS NOT NULL").count() == 1

@@ -1,22 +1,27 @@
 """Least squares from merged moments, against NumPy fits on all rows at once."""
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import expected, least_squares, rmse_of, rows_of, train_and_test
-from tillcast.columns import FEATURES, LABEL
+from tests import chain
+from tests.support import expected, least_squares, rmse_of, rows_of, run_sql, train_and_test
+from tillcast.columns import FEATURES, LABEL, SERIES
 from tillcast.models import moments as moments_module
 from tillcast.models.linear import solve
 from tillcast.models.moments import Moments, partial_moments
 from tillcast.models.persistence import load_model, predict
 from tillcast.plans.evaluation import rolling_origin_backtest
+from tillcast.plans.future import forecast_horizon_backtest
 from tillcast.plans.model_studies import (
     LEFT_OUT,
     dept_linear_models,
     feature_group_ablation,
     forward_feature_selection,
+    linear_feature_effects,
     robust_linear_fit,
 )
 
@@ -60,6 +65,40 @@ def test_many_partitions_merge_in_levels(spark, monkeypatch):
     assert merged.correlation("x", "y") == pytest.approx(np.corrcoef(x, x**2)[0, 1])
 
 
+def test_feature_effects_are_the_shortest_weights_times_the_deviations(spark, awkward_dir, sets):
+    x, y = sets[0][list(FEATURES)], sets[0][LABEL]
+    weights = np.linalg.lstsq(x - x.mean(), y - y.mean(), rcond=1e-12)[0] * (x.nunique() > 1)
+    found = linear_feature_effects(spark, awkward_dir).toPandas()
+    assert tuple(found.feature) == FEATURES
+    np.testing.assert_allclose(found.weight, weights, rtol=1e-6)
+    np.testing.assert_allclose(found.effect_per_deviation, weights * x.std(), rtol=1e-6)
+
+
+def test_the_horizon_backtest_forecasts_from_the_past_alone(spark, sample_dir, tmp_path):
+    sales = expected(sample_dir, "keyed_rows").to_pandas()
+    origin = sales.week_end.max() - timedelta(weeks=13)
+    tables = {name: run_sql(sample_dir, f"FROM {name}") for name in ("store_covariates", "stores")}
+    tables["dept_sales"] = run_sql(sample_dir, f"FROM dept_sales WHERE week_date <= '{origin}'")
+    past = chain.write_tables(tmp_path, tables)
+
+    actual = sales.groupby([*SERIES, "week_end"], as_index=False)[LABEL].mean().dropna()
+    year_ago = actual.assign(week_end=actual.week_end + timedelta(weeks=52))
+    rows = (
+        expected(past, "holt_winters_forecast")
+        .to_pandas()
+        .rename(columns={"pred": "holt_winters"})
+        .merge(expected(past, "recursive_forecast").to_pandas().rename(columns={"pred": "linear"}))
+        .merge(year_ago.rename(columns={LABEL: "year_ago"}))
+        .merge(actual[actual.week_end > origin])
+    )
+    found = forecast_horizon_backtest(spark, sample_dir).collect()
+    assert len(found) == 3 * 13
+    for method, horizon, *figures in found:
+        errors = (rows[method] - rows[LABEL])[rows.horizon == horizon]
+        wanted = [len(errors), np.sqrt((errors**2).mean()), errors.abs().mean(), errors.mean()]
+        assert figures == pytest.approx(wanted)
+
+
 def test_ablation_refits_without_each_group(spark, awkward_dir, sets):
     found = {row.feature_set: row for row in feature_group_ablation(spark, awkward_dir).collect()}
     assert [found[name].n_features for name in LEFT_OUT] == [24, 17, 23, 20, 18, 18, 12]

@@ -101,6 +101,20 @@ def test_a_run_on_csv_files_uses_only_the_complete_folders(spark, awkward_dir, t
     assert rows_of(skipped.select("drop_id").distinct()) == [(3,), (4,), (5,), (6,)]
 
 
+def test_one_plain_folder_without_optional_columns_is_enough(spark, tmp_path, out):
+    days = [chain.friday(week) for week in range(72)]
+    files = {
+        "train.csv": ["Store,Dept,Date,Weekly_Sales", *(f"1,1,{day},{day.day}" for day in days)],
+        "features.csv": ["Store,Date,CPI", *(f"1,{day},NA" for day in days[:60])],
+        "stores.csv": ["Store,Type,Size", "1,A,150000"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    assert main(["csv_forecast_run", str(tmp_path), out, "--trees", "1"]) == 0
+    board = spark.read.parquet(f"{out}/leaderboard")
+    assert rows_of(board.select("train_rows", "test_rows", "error")) == [(16, 4, None)] * 4
+
+
 def test_a_saved_model_is_replaced_and_finds_its_features_by_name(spark, out):
     save_best_model(LinearFit(0.0, {"a": 0.0}).as_model(), out, "linear")
     path = save_best_model(LinearFit(-1.5, {"a": 2.0, "b": -1e-20}).as_model(), out, "linear")

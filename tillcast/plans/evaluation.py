@@ -117,3 +117,20 @@ def prediction_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
         (F.col("pred") + margins[1]).alias("upper_bound"),
         F.when(F.col("quantiles").isNull(), "global").otherwise("series").alias("basis"),
     )
+
+
+def interval_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per held-out date how often the actual amount lies inside its 90% range."""
+    actual = F.col(LABEL)
+    inside = actual.between(F.col("lower_bound"), F.col("upper_bound"))
+    return (
+        prediction_intervals(spark, input_dir)
+        .groupBy("week_date")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(actual < F.col("lower_bound")).alias("rows_below"),
+            F.count_if(actual > F.col("upper_bound")).alias("rows_above"),
+            F.avg(inside.cast("int")).alias("coverage"),
+            F.avg(F.col("upper_bound") - F.col("lower_bound")).alias("mean_width"),
+        )
+    )

@@ -48,11 +48,11 @@ class Refresh:
     def merge(self, layout: Layout) -> None:
         (table,) = read_tables(self.spark, self.input_dir, layout)
         file_rows = self.spark.read.parquet(f"{self.run}/files/{layout.table}")
-        merge_files(table, file_rows, layout, f"{self.folder}/{layout.table}")
+        merge_files(table, file_rows, layout, self.folder)
 
     def merged(self) -> Inputs:
         def read(layout: Layout) -> DataFrame:
-            table = read_published(self.spark, f"{self.folder}/{layout.table}/merged")
+            table = read_published(self.spark, f"{self.folder}/merged/{layout.table}")
             return table.select(layout.names)
 
         return Inputs(*map(read, LAYOUTS))

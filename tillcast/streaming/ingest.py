@@ -88,14 +88,14 @@ def stream_latest_sales(
     """Keep the newest version of every store, department and date as corrections stream in.
 
     Winners of batches combine like single rows, so the stream holds no state and no row is too
-    late. Rows with a null key go to `null_keys`.
+    late. Rows with a null key go to `null_key_sales`.
     """
     folder = output_folder(spark, output_dir)
     table = latest_sales_table(spark, folder)
     keyed = all_present(SALES_KEY)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        AppendTable(spark, f"{folder}/null_keys").append(batch.where(~keyed), number)
+        AppendTable(spark, f"{folder}/null_key_sales").append(batch.where(~keyed), number)
         versions = batch.where(keyed).withColumns(
             {"is_holiday": merge_flags("is_holiday"), "n_versions": F.lit(1)}
         )

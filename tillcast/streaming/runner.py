@@ -40,7 +40,8 @@ CATCH_UP = Pace()
 def read_stream(spark: SparkSession, path: str, schema: str | StructType, pace: Pace) -> DataFrame:
     """Stream a Parquet file, or a folder that gains Parquet files."""
     require_paths(spark, [path])
-    reader = spark.readStream.schema(schema)
+    # By default Spark would pass over a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark streams folders and patterns only, so a single file is named through a pattern.

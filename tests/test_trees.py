@@ -6,6 +6,7 @@ import pytest
 from tests.support import assert_same, expected, rmse_of, rows_of, train_and_test
 from tillcast.columns import FEATURES, HISTORY_FEATURES, LABEL, PANEL_ROW, ROW_IDS
 from tillcast.models import trees
+from tillcast.models.binning import TailBins
 from tillcast.models.persistence import load_model, predict
 from tillcast.plans import holdout
 from tillcast.plans.model_studies import forest_depth_tuning, forest_feature_importance
@@ -57,12 +58,22 @@ def test_a_later_tree_adds_the_learning_rate_times_its_mean_residual(spark, mode
     np.testing.assert_allclose(leaves.index, rate * leaves, atol=1e-8)
 
 
-def test_a_forest_does_not_depend_on_how_its_input_is_partitioned(spark, awkward_dir):
+def test_bins_keep_order_and_part_the_tails_and_rare_values(spark):
+    rows = spark.range(10_000).selectExpr("id - 100 AS x", "int(id < 50) AS rare", "2022 AS fixed")
+    binned = TailBins(rows.columns, 32).fit(rows).transform(rows).toPandas().sort_values("x")
+    sizes = binned.groupby("x_bin").size()
+    assert binned.x_bin.is_monotonic_increasing and len(sizes) == 32
+    assert max(sizes.iloc[0], sizes.iloc[-1]) < 30 and sizes.max() < 500
+    assert (binned.rare_bin.nunique(), binned.fixed_bin.nunique()) == (2, 1)
+
+
+def test_a_forest_does_not_depend_on_how_its_input_is_partitioned(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(trees, "FOREST_TASK_ROWS", 100)
     rows = spark.createDataFrame(expected(awkward_dir, "feature_table"))
 
     def scores(partitions):
-        train = trees.training_rows(rows.repartition(partitions), 3 * trees.MIN_TASK_ROWS)
-        return predict(trees.random_forest(3, 4).fit(train), rows).select(*ROW_IDS, "pred")
+        model = trees.random_forest(3, 4).fit(rows.repartition(partitions))
+        return predict(model, rows).select(*ROW_IDS, "pred")
 
     assert_same(scores(2), scores(5))
 

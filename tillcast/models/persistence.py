@@ -1,6 +1,6 @@
 """Saving, loading and applying fitted models.
 
-A model is a Spark ML pipeline whose first stage assembles its features and which adds `pred`.
+A model is a Spark ML pipeline whose first stage reads all its features and which adds `pred`.
 """
 
 from pyspark.ml import PipelineModel

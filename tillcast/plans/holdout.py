@@ -15,13 +15,7 @@ from tillcast.models.contest import standard_candidates
 from tillcast.models.linear import LinearFit, solve
 from tillcast.models.moments import Moments, moments_by
 from tillcast.models.persistence import load_model, predict, save_best_model
-from tillcast.models.trees import (
-    TREES,
-    boosted_trees,
-    histogram_boosting,
-    random_forest,
-    training_rows,
-)
+from tillcast.models.trees import TREES, boosted_trees, histogram_boosting, random_forest
 from tillcast.operators.split import Split, split_in_time
 from tillcast.plans.preparation import build_split, read_split
 from tillcast.session import concurrently
@@ -67,7 +61,7 @@ def linear_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
 def _tree_forecast(split: Split, model: Callable[[int], Estimator], trees: int) -> DataFrame:
     if not split.test_rows:
         return split.test.select(*PANEL_ROW, F.lit(None).cast("double").alias("pred"))
-    fitted = model(trees).fit(training_rows(split.train, split.train_rows))
+    fitted = model(trees).fit(split.train)
     scored = materialize(predict(fitted, split.test).select(*PANEL_ROW, "pred"))
     log.info("model %s has test RMSE %s", model.__name__, scored.agg(rmse()).first()[0])
     return scored
@@ -95,8 +89,8 @@ def blended_forecast(spark: SparkSession, input_dir: str, trees: int = TREES) ->
     split = read_split(spark, input_dir)
     scored = split.test
     if split.test_rows:
-        train = training_rows(split.train, split.train_rows)
-        fits = (partial(estimator.fit, train) for estimator in standard_candidates(trees).values())
+        candidates = standard_candidates(trees).values()
+        fits = (partial(estimator.fit, split.train) for estimator in candidates)
         for name, model in zip(BLENDED, concurrently(spark, fits), strict=True):
             scored = predict(model, scored, name)
     else:

@@ -97,6 +97,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, f"{scratch_folder(df.sparkSession)}/rows", mode="error")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared folder, keeping its partitions and their row order."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of the block; lost parts are recomputed."""

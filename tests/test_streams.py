@@ -110,8 +110,9 @@ def test_fill_values_are_kept_across_restarts(spark, tmp_path, out):
     assert rows_of(enriched.select("store_id", "cpi")) == [(1, 10), *[(2, 20)] * 3, *[(3, 10)] * 2]
 
 
-def test_partners_match_up_to_672_hours_apart_and_are_then_let_go(spark, tmp_path, out):
-    key, sold = {"store_id": 1, "week_date": chain.FIRST_FRIDAY}, datetime(2021, 3, 1)
+@pytest.mark.parametrize("sold", [datetime(2021, 3, 1), datetime(1970, 1, 1)])
+def test_partners_match_up_to_672_hours_apart_and_are_then_let_go(spark, tmp_path, out, sold):
+    key = {"store_id": 1, "week_date": chain.FIRST_FRIDAY}
     limit, tick = timedelta(hours=672), timedelta(microseconds=1)
     offsets = [-limit - tick, -limit, limit, limit + tick, 5 * limit]
     readings = [key | {"reading_id": n, "received_at": sold + by} for n, by in enumerate(offsets)]

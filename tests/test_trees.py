@@ -67,6 +67,12 @@ def test_bins_keep_order_and_part_the_tails_and_rare_values(spark):
     assert (binned.rare_bin.nunique(), binned.fixed_bin.nunique()) == (2, 1)
 
 
+def test_a_forest_on_two_rows_stays_between_their_labels(spark):
+    rows = small_table(spark, [(0.0, 1000.0), (1.0, 1001.0)], f"a double, {LABEL} double")
+    scored = predict(trees.random_forest(features=["a"]).fit(rows), rows)
+    assert all(1000 <= row.pred <= 1001 for row in scored.collect())
+
+
 def test_a_forest_does_not_depend_on_how_its_input_is_partitioned(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(trees, "FOREST_TASK_ROWS", 100)
     rows = spark.createDataFrame(expected(awkward_dir, "feature_table"))
@@ -88,7 +94,7 @@ def test_depth_is_chosen_on_validation_and_tested_once(spark, sample_dir, out):
 
     saved = load_model(spark, f"{out}/best_model_random_forest")
     scored = predict(saved, spark.createDataFrame(test[[*FEATURES, LABEL]])).toPandas()
-    assert saved.stages[-1].getMaxDepth() == best.max_depth
+    assert trees.ensemble_of(saved).getMaxDepth() == best.max_depth
     assert rmse_of(lambda rows: rows.pred, scored) == pytest.approx(best.test_rmse)
 
 

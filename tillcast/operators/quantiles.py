@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.ordering import sorted_files
 from tillcast.operators.skew import hot_rows, join_on, split_hot
+from tillcast.sources.storage import materialize
 
 # A bare number costs a task far less than a whole row, so a group may be this many times larger.
 VALUES_PER_HOT_ROW = 10
 
-# An approximate quantile is off by at most 1 / ACCURACY in rank, whatever the order of the input.
-ACCURACY = 10_000
+# An approximate quantile is off by at most 1 / SKETCH_ACCURACY in rank, in any input order.
+SKETCH_ACCURACY = 2_500
 
 
 def exact_quantiles(
@@ -89,17 +90,32 @@ def _sorted_quantiles(
 def overall_quantiles(
     df: DataFrame, value: Column, probabilities: Sequence[float]
 ) -> list[float | None]:
-    """Exact quantiles of one expression over a whole table; None each if it has no values."""
-    whole = df.withColumn("_all", F.lit(0))
-    found = exact_quantiles(whole, ["_all"], value, probabilities).where("n_values > 0").collect()
-    return found[0].quantiles if found else [None] * len(probabilities)
+    """Exact quantiles of one expression over a whole table; None each if it has no values.
+
+    A sketch first brackets each quantile. Moving every other value to the edge of a bracket keeps
+    all ranks within the brackets and leaves few distinct values, so the rows need no sort.
+    """
+    values = df.select(value.alias("value")).dropna()
+    rows = values.count()
+    if not rows:
+        return [None] * len(probabilities)
+    margin = 2 / SKETCH_ACCURACY + 2 / rows
+    shares = [min(max(p + side, 0.0), 1.0) for p in probabilities for side in (-margin, margin)]
+    edges = values.approxQuantile("value", shares, 1 / SKETCH_ACCURACY)
+
+    brackets = zip(edges[::2], edges[1::2], strict=True)
+    reached = (F.when(values.value >= low, F.least("value", F.lit(high))) for low, high in brackets)
+    moved = F.greatest(F.lit(min(edges)), *reached).alias("value")
+    histogram = materialize(values.groupBy(moved).count().withColumn("all", F.lit(0)))
+    (found,) = exact_quantiles(histogram, ["all"], F.col("value"), probabilities, "count").collect()
+    return found.quantiles
 
 
 def approx_percentiles(
     df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
     """A row per group and `pct`, with `n_values` and the estimate, from one mergeable sketch."""
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], ACCURACY)
+    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], SKETCH_ACCURACY)
     pairs = F.arrays_zip(F.lit(list(percents)).alias("pct"), value)
     return (
         df.where(F.col(value).isNotNull())

@@ -8,7 +8,7 @@ from tillcast.functions.cleaning import all_present
 from tillcast.functions.metrics import error
 from tillcast.functions.reshape import one_row_each
 from tillcast.operators.panel import join_covariates
-from tillcast.operators.quantiles import ACCURACY, approx_percentiles
+from tillcast.operators.quantiles import SKETCH_ACCURACY, approx_percentiles
 from tillcast.plans.holdout import linear_forecast
 from tillcast.sources.layouts import READINGS, SALES
 from tillcast.sources.tables import read_sales, read_tables
@@ -23,7 +23,7 @@ def approx_covariate_medians(spark: SparkSession, input_dir: str) -> DataFrame:
     estimates = {
         name: {
             "n_values": F.count(name),
-            "fill_value": F.coalesce(F.percentile_approx(name, 0.5, ACCURACY), F.lit(0.0)),
+            "fill_value": F.coalesce(F.percentile_approx(name, 0.5, SKETCH_ACCURACY), F.lit(0.0)),
         }
         for name in COVARIATES
     }

@@ -1,5 +1,6 @@
 """How good the linear model's forecasts are, where they miss, and how far they can be trusted."""
 
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tillcast.operators.skew import spread_join
 from tillcast.operators.split import date_literal
 from tillcast.plans.holdout import linear_forecast, linear_holdout
 from tillcast.plans.preparation import build_split, read_split
+from tillcast.session import concurrently
 from tillcast.sources.storage import materialize, small_table
 from tillcast.sources.tables import read_inputs
 
@@ -103,12 +105,14 @@ def prediction_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
     A series with too few training rows borrows the errors of all series.
     """
     holdout = linear_holdout(read_split(spark, input_dir))
-    residual = (F.col(LABEL) - holdout.fit.pred).alias("residual")
-    residuals = materialize(holdout.split.train.select(*SERIES, residual))
-    overall = overall_quantiles(residuals, F.col("residual"), INTERVAL)
-    per_series = exact_quantiles(residuals, SERIES, F.col("residual"), INTERVAL)
-    trusted = materialize(per_series.where(F.col("n_values") >= MIN_SERIES_RESIDUALS))
+    train, residual = holdout.split.train, F.col(LABEL) - holdout.fit.pred
 
+    def per_series() -> DataFrame:
+        quantiles = exact_quantiles(train, SERIES, residual, INTERVAL)
+        return materialize(quantiles.where(F.col("n_values") >= MIN_SERIES_RESIDUALS))
+
+    all_series = partial(overall_quantiles, train, residual, INTERVAL)
+    trusted, overall = concurrently(spark, [per_series, all_series])
     margins = F.coalesce("quantiles", F.lit(overall).cast("array<double>"))
     scored = holdout.scored.select(*PANEL_ROW, "pred")
     return spread_join(scored, trusted, SERIES, unique="right").select(

@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# The jobs build long plans and run many alike: skip recording the Python line behind every
-# expression, and keep more compiled code than Spark's hundred classes.
 DEFAULTS = {
+    # The jobs build long plans, and recording the Python line behind each expression is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # They also run many plans alike, whose compiled code overflows Spark's cache of a hundred.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Spark drops the checkpoints of finished model fits.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -89,9 +89,11 @@ def stream_covariate_match(
             salt = one_slice([side.row_id], "_slices") if side is layout else every_slice("_slices")
             sliced = rows.join(F.broadcast(stores), "store_id", "left").fillna(1, ["_slices"])
             rows = sliced.withColumn(f"{side.table}_salt", salt).drop("_slices")
+        # The watermark starts at the epoch and would drop any row stamped then or earlier.
+        arrival = F.greatest(as_instant("received_at"), F.timestamp_seconds(F.lit(1)))
         return (
             rows.withColumnRenamed("is_holiday", f"{name}_holiday")
-            .withColumn(f"{name}_time", as_instant("received_at"))
+            .withColumn(f"{name}_time", arrival)
             .withColumnRenamed("received_at", f"{name}_clock")
             .withWatermark(f"{name}_time", disorder)
         )

@@ -136,6 +136,7 @@ STORES = [
 ]
 
 SALES_HEADER = "Store,Dept,Date,Weekly_Sales,IsHoliday"
+# Made up for the tests: good lines first, then lines broken on purpose in every way.
 DAMAGED_SALES = [
     *("1,1,2023-05-05,10.5,TRUE", "1,1,2023-05-05,10.5,TRUE", "1,1,2023-05-05,NA,yes"),
     *('"+1","02","2023-05-12","-.5E+2"," yes"', "1,2,2023-05-19,7.,Y", ",N/A,null,NULL,NaN"),

@@ -101,3 +101,12 @@ def test_a_stopped_weekly_run_resumes_without_redoing_finished_stages(
     with pytest.raises(InterruptedError):
         weekly_refresh_run(spark, changed, out)
     assert_same(read_published(spark, f"{out}/forecasts"), forecasts)
+
+
+def test_the_weekly_run_needs_no_optional_columns(spark, tmp_path):
+    tables = chain.awkward_tables()
+    kept = {"dept_sales": range(5), "store_covariates": range(3), "stores": range(1)}
+    bare = {name: chain.as_table(name, tables[name]).select(kept[name]) for name in kept}
+    hand_in(tmp_path / "files", "stores.csv", "Store\n5")
+    folder = chain.write_tables(tmp_path / "tables", bare)
+    assert weekly_refresh_run(spark, folder, files=str(tmp_path / "files")).count() > 0

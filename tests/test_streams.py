@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import chain
-from tests.support import assert_same, expected, rows_of
+from tests.support import assert_same, expected, rows_of, settings
 from tillcast.catalog import JOBS
 from tillcast.columns import LABEL, PANEL_ROW
 from tillcast.models.linear import LeastSquares, fit_linear
 from tillcast.models.persistence import predict
+from tillcast.operators.skew import HOT_ROWS_SETTING
 from tillcast.sources.batch_tables import AppendTable
 from tillcast.sources.storage import small_table
 from tillcast.streaming.champion import ChampionScorer, Policy
@@ -78,7 +79,8 @@ def test_stops_change_nothing(
     def run():
         return JOBS[name](spark, str(tmp_path), out, ONE_BY_ONE)
 
-    assert_same(run_with_stops(monkeypatch, arrive, run), expected(awkward_dir, name))
+    with settings(spark, {HOT_ROWS_SETTING: "40"}):
+        assert_same(run_with_stops(monkeypatch, arrive, run), expected(awkward_dir, name))
 
 
 def test_each_file_is_loaded_once(spark, awkward_dir, tmp_path, out, monkeypatch):
@@ -125,6 +127,21 @@ def test_partners_match_up_to_672_hours_apart_and_are_then_let_go(spark, tmp_pat
     assert rows_of(waiting.select("value.sale_id")) == [(1,)]
 
 
+def test_a_hot_store_keeps_its_slices_in_later_weeks_and_runs(spark, tmp_path, out):
+    def arrive(table, row_id, number, weeks):
+        at = {"store_id": 1, "received_at": datetime(2021, 1, 1)}
+        rows = [at | {row_id: 1000 * number + n, "week_date": day} for n, day in enumerate(weeks)]
+        deliver(chain.as_table(table, rows), tmp_path / f"{table}.parquet", number)
+
+    for number in (0, 1):
+        arrive("dept_sales", "sale_id", number, [chain.friday(number)] * 100 * (1 + number))
+        arrive("store_covariates", "reading_id", number, [chain.friday(1 - number)])
+        with settings(spark, {HOT_ROWS_SETTING: "40"}):
+            pairs = JOBS["stream_covariate_match"](spark, str(tmp_path), out)
+    assert pairs.count() == pairs.distinct().count() == 300
+    assert rows_of(spark.read.parquet(f"{out}/slicing")) == [(1, None, 3, None)]
+
+
 def test_a_stream_without_files_has_an_empty_table(spark, tmp_path, out, awkward_dir):
     (tmp_path / "dept_sales.parquet").mkdir()
     assert JOBS["stream_weekly_totals"](spark, str(tmp_path), out).count() == 0

@@ -97,14 +97,15 @@ def complete_rows(inputs: Inputs) -> DataFrame:
     return with_calendar(complete).select(*row_ids(panel), *SALES_KEY, LABEL, *FEATURES)
 
 
-def touched_history(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def touched_history(stored: DataFrame, arrivals: DataFrame, outline: DataFrame) -> DataFrame:
     """The rows whose lag and rolling features `arrivals` bring or change, with an `outcome`.
 
     Every arrival is 'inserted'. A stored row is 'updated' if an arrival lands among the rows that
     its features can reach. Series without arrivals are not sorted again.
     """
     changed = arrivals.select(*SERIES).distinct()
-    context = spread_join(stored.select(*SALES_ROW), changed, SERIES, "inner", unique="right")
+    old = stored.select(*SALES_ROW)
+    context = spread_join(old, changed, SERIES, "inner", unique="right", outline=outline)
     rows = context.withColumn("_new", F.lit(False)).unionByName(
         arrivals.select(*SALES_ROW, F.lit(True).alias("_new"))
     )
@@ -113,5 +114,5 @@ def touched_history(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         return {"_shifted": F.max("_new").over(window.rowsBetween(-HISTORY_ROWS, -1))}
 
     outcome = F.when(F.col("_new"), "inserted").otherwise("updated")
-    touched = with_history(rows, also=shifted).where("_new OR _shifted")
+    touched = with_history(rows, also=shifted, outline=outline).where("_new OR _shifted")
     return touched.select(*SALES_ROW, *HISTORY_FEATURES, outcome.alias("outcome"))

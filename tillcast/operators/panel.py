@@ -116,9 +116,9 @@ def medians_table(spark: SparkSession, medians: list[Median]) -> DataFrame:
     return small_table(spark, medians, schema)
 
 
-def read_medians(spark: SparkSession, path: str) -> list[Median]:
+def read_medians(table: DataFrame) -> list[Median]:
     """Medians from a stored `medians_table`."""
-    return [Median(*row) for row in spark.read.parquet(path).collect()]
+    return [Median(*row) for row in table.collect()]
 
 
 def impute(df: DataFrame, medians: list[Median]) -> DataFrame:

@@ -164,5 +164,6 @@ def incremental_feature_refresh(
         settled = with_history(sales.where(arrival <= covered).select(*SALES_ROW))
         table.upsert(settled.withColumn("outcome", F.lit("inserted")), covered)
     if covered < newest:
-        table.upsert(touched_history(table.read(), sales.where(arrival > covered)), newest)
+        arrivals = sales.where(arrival > covered)
+        table.upsert(touched_history(table.read(), arrivals, outline=sales), newest)
     return table.changes.read_batches([table.last_batch()]).drop("batch")

@@ -11,6 +11,7 @@ from tillcast.models.linear import solve
 from tillcast.models.moments import moments_of
 from tillcast.models.outlook import forecast_ahead, series_ends
 from tillcast.models.persistence import moments_table, read_moments, save_best_model
+from tillcast.operators.csv_parsing import absent_fields
 from tillcast.operators.panel import medians_table, read_medians
 from tillcast.plans.ingest import load_files, merge_files
 from tillcast.plans.preparation import build_features
@@ -26,7 +27,7 @@ from tillcast.sources.storage import (
     run_once,
     write_table,
 )
-from tillcast.sources.tables import Inputs, read_tables, require_paths, table_path
+from tillcast.sources.tables import Inputs, read_inputs, read_tables, require_paths, table_path
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,11 @@ class Refresh:
         return Inputs(*map(read, LAYOUTS))
 
     def features(self) -> None:
-        _, medians = build_features(self.merged(), self.run)
+        # A column that neither a table nor any file has must not make every row incomplete.
+        absent = set(absent_fields(self.spark.read.parquet(f"{self.run}/files/file_report")))
+        pairs = zip(self.merged(), read_inputs(self.spark, self.input_dir), strict=True)
+        inputs = Inputs(*(merged.drop(*absent - set(table.columns)) for merged, table in pairs))
+        _, medians = build_features(inputs, self.run)
         write_table(medians_table(self.spark, medians), f"{self.run}/fill_values")
 
     def fit(self) -> None:
@@ -70,7 +75,7 @@ class Refresh:
 
     def forecast(self) -> None:
         sales, covariates, _ = self.merged()
-        medians = read_medians(self.spark, f"{self.run}/fill_values")
+        medians = read_medians(self.spark.read.parquet(f"{self.run}/fill_values"))
         moments = read_moments(self.spark.read.parquet(f"{self.run}/moments"))
         ends = materialize(series_ends(sales, covariates))
         sizes = sales.groupBy(*SERIES).agg(F.count("*").alias("history_rows"))

@@ -92,6 +92,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table in `path`, built and stored first unless an earlier start has done so."""
+    return spark.read.parquet(path) if is_complete(spark, path) else write_table(build(), path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into scratch space. The copy prunes columns and outlives any executor."""
     return write_table(df, f"{scratch_folder(df.sparkSession)}/rows", mode="error")

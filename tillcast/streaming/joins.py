@@ -1,9 +1,9 @@
 """Streams that join sales to their covariates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.columns import CALENDAR, CARRIED, COVARIATES, PANEL_ROW, STORE_WEEK
+from tillcast.columns import CALENDAR, CARRIED, COVARIATES, PANEL_ROW, ROW_IDS, STORE_WEEK
 from tillcast.functions.calendar import as_instant
 from tillcast.functions.cleaning import all_present, merge_flags
 from tillcast.operators.features import with_calendar
@@ -18,11 +18,13 @@ from tillcast.operators.panel import (
 from tillcast.operators.skew import every_slice, hot_keys, one_slice, slice_counts
 from tillcast.sources.batch_tables import AppendTable
 from tillcast.sources.layouts import READINGS, SALES, Layout
-from tillcast.sources.storage import is_complete, output_folder, small_table, write_table
+from tillcast.sources.storage import output_folder, small_table, stored_once
 from tillcast.sources.tables import read_inputs, table_path
 from tillcast.streaming.runner import CATCH_UP, Pace, keeping_state, read_table_stream, run_batches
 
 MATCH_DAYS = 28
+SLICES = [f"{row_id}_slices" for row_id in ROW_IDS]
+SALTS = [f"{row_id}_salt" for row_id in ROW_IDS]
 
 
 def stream_enriched_sales(
@@ -35,11 +37,11 @@ def stream_enriched_sales(
     """
     folder = output_folder(spark, output_dir)
     inputs = read_inputs(spark, input_dir)
-    fill_values = f"{folder}/fill_values"
-    if not is_complete(spark, fill_values):
-        found = column_medians(inputs.sales, inputs.covariates)
-        write_table(medians_table(spark, found), fill_values)
-    medians = read_medians(spark, fill_values)
+
+    def find_medians() -> DataFrame:
+        return medians_table(spark, column_medians(inputs.sales, inputs.covariates))
+
+    medians = read_medians(stored_once(spark, f"{folder}/fill_values", find_medians))
     table = AppendTable(spark, f"{folder}/enriched_sales")
     columns = [*PANEL_ROW, *CALENDAR, "is_holiday", *COVARIATES, *CARRIED]
 
@@ -52,18 +54,64 @@ def stream_enriched_sales(
     return table.read()
 
 
-def _hot_stores(spark: SparkSession, input_dir: str, layout: Layout, folder: str) -> DataFrame:
-    """The stores with a hot week in one feed and the `_slices` they need, as at the first start.
+def _slicing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Into how many slices each feed's hot keys are dealt: at most MAX_HOT_KEYS rows per feed.
 
-    Rows wait for partners in the slice they were dealt to, so the numbers must never change.
+    A store whose sales alone are hot will be hot again, so its row has a null `week_date` and holds
+    for all weeks. Where readings are hot too, that would repeat too many rows.
     """
-    path = f"{folder}/hot_stores/{layout.table}"
-    if not is_complete(spark, path):
-        reader = spark.read.schema("store_id bigint, week_date date")
-        keys = reader.parquet(table_path(input_dir, layout.table)).where(all_present(STORE_WEEK))
-        hot = hot_keys(keys, STORE_WEEK) or small_table(spark, [], "store_id bigint, _rows bigint")
-        write_table(slice_counts(hot.groupBy("store_id").agg(F.max("_rows").alias("_rows"))), path)
-    return spark.read.schema("store_id bigint, _slices int").parquet(path)
+
+    def hot_in(layout: Layout) -> DataFrame:
+        schema = "store_id bigint, week_date date"
+        keys = spark.read.schema(schema).parquet(table_path(input_dir, layout.table)).dropna()
+        hot = hot_keys(keys, STORE_WEEK) or small_table(spark, [], f"{schema}, _rows bigint")
+        return slice_counts(hot, f"{layout.row_id}_slices")
+
+    readings_hot = F.max("reading_id_slices").over(Window.partitionBy("store_id")) > 1
+    return (
+        hot_in(SALES)
+        .join(hot_in(READINGS), list(STORE_WEEK), "full")
+        .withColumn("week_date", F.when(readings_hot, F.col("week_date")))
+        .groupBy(*STORE_WEEK)
+        .agg(*(F.max(name).alias(name) for name in SLICES))
+    )
+
+
+def _salted(feed: DataFrame, slicing: DataFrame) -> DataFrame:
+    """Put each row in one slice of its own feed and in every slice of the other."""
+    rules = slicing.withColumnsRenamed({"store_id": "hot_store", "week_date": "hot_week"})
+    applies = F.expr("store_id = hot_store AND (hot_week IS NULL OR week_date = hot_week)")
+    rows = feed.join(F.broadcast(rules), applies, "left").fillna(1, SLICES)
+    for row_id, slices, salt in zip(ROW_IDS, SLICES, SALTS, strict=True):
+        dealt = row_id in feed.columns
+        rows = rows.withColumn(salt, one_slice([row_id], slices) if dealt else every_slice(slices))
+    return rows.select(*feed.columns, *SALTS)
+
+
+def _watermarked(feed: DataFrame, side: str, disorder: str) -> DataFrame:
+    # The watermark starts at the epoch and would drop any row stamped then or earlier.
+    arrival = F.greatest(as_instant("received_at"), F.timestamp_seconds(F.lit(1)))
+    return (
+        feed.where(all_present(STORE_WEEK))
+        .withColumn(f"{side}_time", arrival)
+        .withColumnsRenamed({"is_holiday": f"{side}_holiday", "received_at": f"{side}_clock"})
+        .withWatermark(f"{side}_time", disorder)
+    )
+
+
+def _pairs(sales: DataFrame, readings: DataFrame, disorder: str) -> DataFrame:
+    # The bounds on the instants tell Spark when to let go. It adds days to them in the session's
+    # time zone, so they are a day too wide, and the exact test is on the zone-less times.
+    reach, sold = F.expr(f"INTERVAL {MATCH_DAYS + 1} DAYS"), F.col("sale_time")
+    keys = [name for name in (*STORE_WEEK, *SALTS) if name in sales.columns]
+    return (
+        _watermarked(sales, "sale", disorder)
+        .join(_watermarked(readings, "reading", disorder), keys)
+        .where((F.col("reading_time") >= sold - reach) & (F.col("reading_time") <= sold + reach))
+        .where(f"abs(reading_clock - sale_clock) <= INTERVAL {MATCH_DAYS} DAYS")
+        .withColumn("is_holiday", merge_flags("sale_holiday", "reading_holiday"))
+        .select(*PANEL_ROW, "is_holiday", *COVARIATES)
+    )
 
 
 def stream_covariate_match(
@@ -76,39 +124,16 @@ def stream_covariate_match(
     """Pair live sales with live readings of their store and date that arrive within 28 days.
 
     Each feed must come in order of `received_at`, give or take `disorder`. A row is let go once
-    both feeds have passed the last moment at which it could find a partner.
+    both feeds have passed the last moment at which it could find a partner. Until then it waits in
+    the slice it was dealt to, so the slicing of hot keys is fixed at the first start.
     """
     folder = output_folder(spark, output_dir)
-    table = AppendTable(spark, f"{folder}/matched_sales")
-    hot = {layout: _hot_stores(spark, input_dir, layout, folder) for layout in (SALES, READINGS)}
-    hot = {layout: stores for layout, stores in hot.items() if not stores.isEmpty()}
-
-    def feed(layout: Layout, name: str) -> DataFrame:
-        rows = read_table_stream(spark, input_dir, layout, pace).where(all_present(STORE_WEEK))
-        for side, stores in hot.items():
-            salt = one_slice([side.row_id], "_slices") if side is layout else every_slice("_slices")
-            sliced = rows.join(F.broadcast(stores), "store_id", "left").fillna(1, ["_slices"])
-            rows = sliced.withColumn(f"{side.table}_salt", salt).drop("_slices")
-        # The watermark starts at the epoch and would drop any row stamped then or earlier.
-        arrival = F.greatest(as_instant("received_at"), F.timestamp_seconds(F.lit(1)))
-        return (
-            rows.withColumnRenamed("is_holiday", f"{name}_holiday")
-            .withColumn(f"{name}_time", arrival)
-            .withColumnRenamed("received_at", f"{name}_clock")
-            .withWatermark(f"{name}_time", disorder)
-        )
+    feeds = [read_table_stream(spark, input_dir, layout, pace) for layout in (SALES, READINGS)]
+    slicing = stored_once(spark, f"{folder}/slicing", lambda: _slicing(spark, input_dir))
+    if not slicing.isEmpty():
+        feeds = [_salted(feed, slicing) for feed in feeds]
 
-    # The bounds on the instants tell Spark when to let go. It adds days to them in the session's
-    # time zone, so they are a day too wide, and the exact test is on the zone-less times.
-    reach, sold = F.expr(f"INTERVAL {MATCH_DAYS + 1} DAYS"), F.col("sale_time")
-    keys = [*STORE_WEEK, *(f"{side.table}_salt" for side in hot)]
-    pairs = (
-        feed(SALES, "sale")
-        .join(feed(READINGS, "reading"), keys)
-        .where((F.col("reading_time") >= sold - reach) & (F.col("reading_time") <= sold + reach))
-        .where(f"abs(reading_clock - sale_clock) <= INTERVAL {MATCH_DAYS} DAYS")
-        .withColumn("is_holiday", merge_flags("sale_holiday", "reading_holiday"))
-        .select(*PANEL_ROW, "is_holiday", *COVARIATES)
-    )
-    run_batches(pairs, keeping_state(table.append, table.has), f"{table.path}_checkpoint", pace)
+    table = AppendTable(spark, f"{folder}/matched_sales")
+    append = keeping_state(table.append, table.has)
+    run_batches(_pairs(*feeds, disorder), append, f"{table.path}_checkpoint", pace)
     return table.read()

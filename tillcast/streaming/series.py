@@ -66,8 +66,8 @@ def stream_series_features(
     return table.read().drop("latest")
 
 
-def _spikes(rows: DataFrame, deviations: float) -> DataFrame:
-    compared = with_history(rows, order=ARRIVAL_ORDER, lags=(), windows=[RECENT_ROWS])
+def _spikes(rows: DataFrame, new: DataFrame, deviations: float) -> DataFrame:
+    compared = with_history(rows, order=ARRIVAL_ORDER, lags=(), windows=[RECENT_ROWS], outline=new)
     mean, deviation = F.col(f"rolling_mean_{RECENT_ROWS}"), F.col(f"rolling_std_{RECENT_ROWS}")
     far = F.abs(F.col(LABEL) - mean) > deviations * deviation + HALF_A_CENT
     return compared.where(F.col("is_new") & far).select(
@@ -91,14 +91,14 @@ def stream_spike_alerts(
     recent = KeyedTable(spark, f"{folder}/recent_amounts", newest_wins(*SERIES))
 
     def inspect(batch: DataFrame, number: int) -> None:
-        rows = batch.where(all_present([*SERIES, LABEL])).withColumn("is_new", F.lit(True))
+        rows = new = batch.where(all_present([*SERIES, LABEL])).withColumn("is_new", F.lit(True))
         if recent.last_batch(before=number) is not None:
-            known = recent.read(before=number).join(rows.select(*SERIES).distinct(), list(SERIES))
+            known = recent.read(before=number).join(new.select(*SERIES).distinct(), list(SERIES))
             earlier = known.select(*SERIES, F.inline("latest"), F.lit(False).alias("is_new"))
-            rows = rows.unionByName(earlier, allowMissingColumns=True)
+            rows = new.unionByName(earlier, allowMissingColumns=True)
         latest = latest_rows(rows, SERIES, ARRIVAL_ORDER, LABEL, RECENT_ROWS)
         writes = [
-            lambda: alerts.append(_spikes(rows, deviations), number),
+            lambda: alerts.append(_spikes(rows, new, deviations), number),
             partial(recent.upsert, latest, number),
         ]
         concurrently(spark, writes)

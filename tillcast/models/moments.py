@@ -108,8 +108,8 @@ def partial_moments(
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, Moments] = {}
         for batch in batches:
-            groups, weights, *values = (a.to_numpy(zero_copy_only=False) for a in batch.columns)
-            values = np.column_stack(values).astype(float)
+            groups, weights = np.asarray(batch["group"]), np.asarray(batch["weight"])
+            values = np.asarray(batch["values"].flatten()).reshape(-1, len(columns))
             for key in np.unique(groups).tolist():
                 part = Moments.of(columns, values[groups == key], weights[groups == key])
                 found[key] = found[key] + part if key in found else part
@@ -121,8 +121,12 @@ def partial_moments(
         merged = Moments.merge(columns, parts["moments"].to_numpy())
         return parts.slice(0, 1).set_column(1, "moments", [[merged.pack()]])
 
-    weight = F.lit(1.0) if weight is None else weight
-    rows = df.select(group.cast("bigint").alias("_group"), weight.alias("_weight"), *columns)
+    # One array column reaches Python in half the time of separate columns.
+    rows = df.select(
+        group.cast("bigint").alias("group"),
+        (F.lit(1.0) if weight is None else weight).alias("weight"),
+        F.array(*columns).cast("array<double>").alias("values"),
+    )
     parts = rows.mapInArrow(summarize, schema).withColumn("part", F.spark_partition_id())
     count = rows.rdd.getNumPartitions()
     while count > FAN_IN:

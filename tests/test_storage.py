@@ -5,8 +5,15 @@ from pathlib import Path
 import pytest
 
 from tests.support import rows_of
+from tillcast.errors import TillcastError
 from tillcast.sources.batch_tables import AppendTable, KeyedTable, newest_wins
-from tillcast.sources.storage import materialize, publish, read_published, shared_folder
+from tillcast.sources.storage import (
+    materialize,
+    publish,
+    read_published,
+    shared_folder,
+    write_table,
+)
 
 
 def failing(spark):
@@ -18,6 +25,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_an_earlier_result_is_replaced_but_other_files_are_not(spark, tmp_path, out):
+    write_table(spark.range(1), out)
+    assert write_table(spark.range(2), out).count() == 2
+
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(TillcastError, match="not replacing"):
+            write_table(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_a_failed_publication_leaves_the_earlier_version(spark, out):
     publish(spark.range(1), out)
     with pytest.raises(Exception, match="cut short"):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.errors import MissingInput
 from tillcast.models.moments import Moments
-from tillcast.sources.storage import exists, small_table
+from tillcast.sources.storage import exists, require_replaceable, small_table
 from tillcast.sources.tables import require_columns
 
 
@@ -20,6 +20,7 @@ def model_path(folder: str, name: str) -> str:
 def save_best_model(model: PipelineModel, folder: str, name: str) -> str:
     """Save a model as `best_model_<name>`, in place of an earlier copy, and return its path."""
     path = model_path(folder, name)
+    require_replaceable(SparkSession.active(), path)
     model.write().overwrite().save(path)
     return path
 

@@ -16,6 +16,8 @@ from tillcast.session import is_local
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 MARKER = "_SUCCESS"
+# What Spark puts in the folder of a table or a saved model.
+OWN_FILE = re.compile(r"part-.*\.parquet|_temporary|metadata|stages")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -48,16 +50,25 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
-def numbered_children(spark: SparkSession, path: str, prefix: str = "") -> list[int]:
-    """The numbers N, ascending, for which `path/<prefix>N` exists."""
+def _children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (child.getPath().getName() for child in file_system.listStatus(location))
-    matches = (re.fullmatch(rf"{prefix}(-?\d+)", name) for name in names)
+    return [child.getPath().getName() for child in file_system.listStatus(location)]
+
+
+def numbered_children(spark: SparkSession, path: str, prefix: str = "") -> list[int]:
+    """The numbers N, ascending, for which `path/<prefix>N` exists."""
+    matches = (re.fullmatch(rf"{prefix}(-?\d+)", name) for name in _children(spark, path))
     return sorted(int(match[1]) for match in matches if match)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Stop unless `path` is free or holds an earlier table or model, whole or half-written."""
+    if not is_complete(spark, path) and not all(map(OWN_FILE.fullmatch, _children(spark, path))):
+        raise TillcastError(f"{path} holds files that are not a stored result; not replacing it")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, seen by every executor, that holds checkpoints and intermediate tables."""
     context = spark.sparkContext
@@ -87,6 +98,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Store `df` as Parquet, by default in place of an earlier result, and read it back."""
+    require_replaceable(df.sparkSession, path)
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(path, mode=mode)
     return df.sparkSession.read.schema(df.schema).parquet(path)

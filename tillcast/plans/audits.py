@@ -110,7 +110,10 @@ def input_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def drop_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count, per column, the panel rows in which it is missing and those that only it costs."""
+    """Count, per column, the panel rows in which it is missing and those that only it costs.
+
+    High `sole_rows` on a column that no model reads means training rows lost for nothing.
+    """
     inputs = read_inputs(spark, input_dir)
     # Only the presence of store attributes matters, so long texts stay out of the shuffle.
     attributes = inputs.stores.drop("store_id").columns
@@ -130,7 +133,10 @@ def drop_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def series_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile the length and the gaps of every series, to see which can be modelled."""
+    """Profile the length and the gaps of every series, to see which can be modelled.
+
+    Weeks end on Monday. `rows_past_warmup` counts the rows beyond the 52 that the lags use up.
+    """
     weeks = (
         in_weeks(read_sales(spark, input_dir), SERIES)
         .groupBy(*SERIES, "week")
@@ -157,7 +163,11 @@ def series_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def lag_reach_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count per store how often a lag of k rows reaches back less or more than k weeks."""
+    """Count per store how often a lag of k rows reaches back less or more than k weeks.
+
+    Gaps stretch a lag and repeats shorten it; either way `lag_52` is no longer the same week last
+    year.
+    """
     sales = read_sales(spark, input_dir).where(all_present(SALES_KEY))
 
     def earlier_dates(window: WindowSpec) -> dict[str, Column]:
@@ -181,7 +191,11 @@ def lag_reach_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show per store how late its sales arrive and how often it resends or corrects them."""
+    """Show per store how late its sales arrive and how often it resends or corrects them.
+
+    A row is late if it comes over a week after its date. A further row for the same department and
+    date is a resend if it repeats the amount before it, and otherwise a correction.
+    """
     sales = read_sales(spark, input_dir).where(all_present(SALES_KEY))
     require_columns(sales, ["received_at"], SALES.table)
 

@@ -32,7 +32,10 @@ MIN_SERIES_RESIDUALS = 20
 
 
 def naive_baseline_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score simple rules on the held-out weeks, as the yardstick that a model has to beat."""
+    """Score simple rules on the held-out weeks, as the yardstick that a model has to beat.
+
+    The rules predict the training mean, or one of the row's own lags or rolling means.
+    """
     split = read_split(spark, input_dir)
     test = split.test.withColumn("train_mean", split.train.agg(F.avg(LABEL)).scalar())
     scores = (
@@ -45,7 +48,10 @@ def naive_baseline_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def forecast_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Total actual and predicted held-out sales per date for the chain, each format, each store."""
+    """Total actual and predicted held-out sales per date for the chain, each format, each store.
+
+    `grain` names the level and `member` its unit. All three levels add up to the same totals.
+    """
     inputs = read_inputs(spark, input_dir)
     scored = linear_holdout(build_split(inputs)).scored
     stores = ensure_columns(inputs.stores, {"store_format": "string"})

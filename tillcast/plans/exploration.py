@@ -25,7 +25,10 @@ DRIFT = (
 
 
 def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show by how many training deviations each feature's mean moves in the test period."""
+    """Show by how many training deviations each feature's mean moves in the test period.
+
+    A large `mean_shift` warns that a model is tested on values unlike those it learned from.
+    """
     train, test = split_moments(read_split(spark, input_dir))
 
     def shift(name: str) -> float | None:
@@ -47,7 +50,10 @@ def feature_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def series_autocorrelation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure in each series how closely each of the six lags tracks the current amount."""
+    """Measure in each series how closely each of the six lags tracks the current amount.
+
+    The correlation is null with fewer than three pairs or when either side is constant.
+    """
     sales = read_sales(spark, input_dir).where(all_present(SERIES))
     pairs = {
         rows: {
@@ -69,7 +75,10 @@ def series_autocorrelation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def holiday_uplift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare each department's mean sales in holiday weeks with its other weeks."""
+    """Compare each department's mean sales in holiday weeks with its other weeks.
+
+    An `uplift` of 0.2 means that holiday weeks sell a fifth more.
+    """
     sales, covariates = read_tables(spark, input_dir, SALES, READINGS)
     holiday = F.col("is_holiday") != 0
     return (

@@ -54,7 +54,10 @@ def linear_holdout(split: Split) -> LinearHoldout:
 
 
 def linear_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Predict the held-out weeks with one least-squares model."""
+    """Predict the held-out weeks with one least-squares model.
+
+    Test rows use their true earlier amounts as lags, and predictions are not clipped at 0.
+    """
     return linear_holdout(read_split(spark, input_dir)).scored.select(*PANEL_ROW, "pred")
 
 
@@ -85,7 +88,10 @@ def histogram_boosting_forecast(
 
 
 def blended_forecast(spark: SparkSession, input_dir: str, trees: int = TREES) -> DataFrame:
-    """Put the four models' held-out predictions side by side, with their mean and their spread."""
+    """Put the four models' held-out predictions side by side, with their mean and their spread.
+
+    The mean often beats each model, and a wide spread marks a row on which they disagree.
+    """
     split = read_split(spark, input_dir)
     scored = split.test
     if split.test_rows:

@@ -80,13 +80,20 @@ def read_split(spark: SparkSession, input_dir: str) -> Split:
 
 
 def joined_panel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every sales row its covariates, its store's attributes and one holiday flag."""
+    """Give every sales row its covariates, its store's attributes and one holiday flag.
+
+    Several readings of one store and date multiply a sales row. A row without a reading, or of an
+    unlisted store, stays with nulls.
+    """
     panel = join_inputs(read_inputs(spark, input_dir))
     return ensure_columns(panel, CARRIED).select(*PANEL_COLUMNS)
 
 
 def covariate_medians(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the exact median of each covariate over the panel, the value that fills its gaps."""
+    """Find the exact median of each covariate over the panel, the value that fills its gaps.
+
+    A reading counts once for every sales row that it matches.
+    """
     return medians_table(spark, column_medians(*read_tables(spark, input_dir, SALES, READINGS)))
 
 
@@ -106,29 +113,46 @@ def calendar_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every sales row the amounts 1, 2, 3, 4, 12 and 52 rows back in its series."""
+    """Give every sales row the amounts 1, 2, 3, 4, 12 and 52 rows back in its series.
+
+    A series runs by date and then `sale_id`. Lags count rows: gaps stay and repeats take a place.
+    """
     return with_history(read_sales(spark, input_dir).select(*SALES_ROW), windows=())
 
 
 def rolling_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every sales row the mean and deviation of its series' last 3, 7 and 13 amounts."""
+    """Give every sales row the mean and deviation of its series' last 3, 7 and 13 amounts.
+
+    The row itself is left out, and a window is null unless all its rows have an amount.
+    """
     return with_history(read_sales(spark, input_dir).select(*SALES_ROW), lags=())
 
 
 def sort_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the panel as files in store, department and date order, and number its rows."""
+    """Export the panel as files in store, department and date order, and number its rows.
+
+    Read in name order, the files in `sorted_panel` follow `row_no`. Null keys come last.
+    """
     path = f"{output_folder(spark, output_dir)}/sorted_panel"
     numbered = number_rows(joined_panel(spark, input_dir), [*SALES_KEY, *ROW_IDS], path=path)
     return numbered.select("row_no", *PANEL_ROW)
 
 
 def feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the table that the models learn from: complete panel rows with their 24 features."""
+    """Build the table that the models learn from: complete panel rows with their 24 features.
+
+    Features are derived before any row is dropped, so a dropped row still serves as history. The
+    first 52 rows of a series never appear, as they have no `lag_52`.
+    """
     return build_split(read_inputs(spark, input_dir), output_dir).table
 
 
 def time_split(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the earliest 80% of the feature rows as `train` and the later ones as `test`."""
+    """Store the earliest 80% of the feature rows as `train` and the later ones as `test`.
+
+    The cutoff is taken over rows, not distinct dates, and a date is never divided. The result has
+    every row with its `subset`.
+    """
     folder = output_folder(spark, output_dir)
     split = read_split(spark, input_dir)
     sets = {"train": split.train, "test": split.test}

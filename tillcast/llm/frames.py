@@ -1,9 +1,11 @@
 """Moving corpus rows between Spark, Arrow and shared storage with bounded memory and disk."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -128,8 +130,40 @@ def map_groups(
     return df.groupBy(*keys).applyInArrow(run, schema)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of some batches as tuples."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def in_batches(rows: Iterable[tuple]) -> Iterator[Columns]:
+    """Rows as the columns of batches of about `BATCH_BYTES`."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size >= BATCH_BYTES:
+            yield list(zip(*held))
+            held, size = [], 0
+    yield list(zip(*held))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array end to end, and the offsets at which values start."""
     _, offsets, data = (values := values.cast(pa.large_binary())).buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as an array column, a list per row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
+    """An array column as a matrix at least `width` wide, in which short lists end in zeros."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    values = pc.list_flatten(lists).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=width)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix

@@ -23,6 +23,7 @@ from tillcast.llm.frames import (
     flat_bytes,
     map_batches,
     map_stream,
+    rows_of,
     store,
     text_key,
     text_or_empty,
@@ -220,8 +221,7 @@ def _merge_shards(contents: DataFrame, window: int) -> DataFrame:
     """The runs of each segment's windows that recur among the segments of its anchor."""
 
     def merge_transforms(batches):
-        segments = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for lot in _whole_anchors(segments):
+        for lot in _whole_anchors(rows_of(batches)):
             # Dealing in turn parts similar segments, which are the slowest to sort.
             count = min(-(-sum(len(data) for *_, data in lot) // SHARD_BYTES), len(lot))
             shards = [lot[first::count] for first in range(count)]

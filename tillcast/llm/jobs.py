@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.errors import MissingInput
-from tillcast.llm import bpe
+from tillcast.llm import bpe, capture_index, vantage, warc
+from tillcast.llm.embedding_dedup import embedding_duplicates
 from tillcast.llm.frames import read_table
+from tillcast.llm.minhash import near_duplicates
+from tillcast.llm.mixing import plan_mix
+from tillcast.llm.quality import fit_quality, score_quality
 from tillcast.llm.repeats import remove_repeats
+from tillcast.llm.surrogates import replace_pii
+from tillcast.llm.toxicity import fit_toxicity, score_toxicity
 from tillcast.llm.vocabulary import Vocabulary, load_vocabulary
+from tillcast.sources.storage import output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SECRET_SETTING = "spark.tillcast.surrogateSecret"
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def corpus_vocabulary(tokenizer: str | None = None) -> Vocabulary:
@@ -21,6 +30,27 @@ def corpus_vocabulary(tokenizer: str | None = None) -> Vocabulary:
     return load_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def surrogate_key(spark: SparkSession) -> str | None:
+    """The secret behind the surrogates, if the session has one."""
+    return spark.conf.get(SECRET_SETTING, None)
+
+
+def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive and index all pages, then look up every URL and report the records found."""
+    folder = f"{output_folder(spark, output_dir)}/archive"
+    captures = warc.write_archives(read_table(spark, input_dir, "pages"), folder)
+    capture_index.build_index(captures, folder)
+    found = capture_index.find_captures(captures.select("url"), folder)
+    return warc.read_records(found, folder).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha2(payload, 256) AS payload_digest",
+        "record_type",
+        "refers_to",
+        "url",
+    )
+
+
 def repeated_passages(spark: SparkSession, input_dir: str, min_bytes: int = 400) -> DataFrame:
     """Per document, how much goes when all repeated passages are cut, and a digest of the rest."""
     return remove_repeats(read_table(spark, input_dir, "documents"), min_bytes).selectExpr(
@@ -42,3 +72,62 @@ def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer: str | None =
     )
     decoded = bpe.decode(encoded, vocabulary)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def quality_scores(spark: SparkSession, input_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Per document, the probability that it is good prose, learned without any labels."""
+    docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    return score_quality(docs, fit_quality(docs), threshold).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Per document, the probability that it is toxic. A quarter of the labels is held out."""
+    held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
+    docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, read_table(spark, input_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        "if_ordinary",
+        "if_toxic",
+    )
+
+
+def source_mix(
+    spark: SparkSession, input_dir: str, budget: float = 1.0, max_copies: int = 3
+) -> DataFrame:
+    """Per document, the words that a mix takes in which the sources weigh 5, 2, 1, 5, 2, 1, ..."""
+    plan = plan_mix(read_table(spark, input_dir, "documents"), SOURCE_WEIGHTS, budget, max_copies)
+    return plan.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
+    )
+
+
+def nearest_neighbours(
+    spark: SparkSession, input_dir: str, k: int = 10, relaxation: float = vantage.RELAXATION
+) -> DataFrame:
+    """For each embedding whose id is divisible by 100, the `k` nearest among all the others."""
+    vectors = read_table(spark, input_dir, "embeddings")
+    queries = vectors.where("vec_id % 100 = 0")
+    return vantage.search(vantage.build_index(vectors), queries, k, relaxation)
+
+
+def near_duplicate_groups(
+    spark: SparkSession, input_dir: str, shingle_words: int = 3, threshold: float = 0.85
+) -> DataFrame:
+    """Per document, its group of near copies and whether it is the one to keep."""
+    return near_duplicates(read_table(spark, input_dir, "documents"), shingle_words, threshold)
+
+
+def pii_surrogates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and the kinds replaced."""
+    docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    replaced = replace_pii(docs, surrogate_key(spark))
+    return replaced.withColumn("n_replaced", F.size("replaced").cast("long"))
+
+
+def embedding_groups(spark: SparkSession, input_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Per embedding, its number of near copies, its group and whether it is the one to keep."""
+    return embedding_duplicates(read_table(spark, input_dir, "embeddings"), threshold)

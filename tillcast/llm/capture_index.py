@@ -88,14 +88,12 @@ def find_captures(urls: DataFrame, folder: str, match: str = "exact") -> DataFra
     subdomains. URLs with one key are asked once; null and unknown ones find nothing.
     """
     spark, key = urls.sparkSession, url_key("url")
-    site = F.substring_index(key, ")", 1)
-    bounds = {
-        "exact": (key, key),
-        "prefix": (key, F.concat(key, F.lit(LAST_CHARACTER))),
-        "domain": (F.concat(site, F.lit(")")), F.concat(site, F.lit(f",{LAST_CHARACTER}"))),
-    }
-    if match not in bounds:
-        raise ValueError(f"match must be one of {', '.join(bounds)}")
+    host = F.regexp_extract(key, "^[^):]*", 0)
+    # After a host comes its path, a subdomain or a port.
+    domain = F.explode(F.array(*(F.concat(host, F.lit(mark)) for mark in "),:")))
+    lows = {"exact": key, "prefix": key, "domain": domain}
+    if match not in lows:
+        raise ValueError(f"match must be one of {', '.join(lows)}")
     index = qualified(spark, f"{folder}/index")
     parts = sorted(map(tuple, spark.read.schema(ENTRY).parquet(f"{folder}/index_parts").collect()))
 
@@ -121,9 +119,10 @@ def find_captures(urls: DataFrame, folder: str, match: str = "exact") -> DataFra
                 for line in lines[bisect_left(keys, low) : bisect_right(keys, high)]
             )
 
-    spans = urls.where("url IS NOT NULL").select(*bounds[match]).toDF("low", "high").distinct()
+    asked = urls.where("url IS NOT NULL").select(lows[match].alias("low")).distinct()
+    high = F.concat("low", F.lit("" if match == "exact" else LAST_CHARACTER))
     blocks = map_stream(
-        spans.orderBy("low"),
+        asked.orderBy("low").withColumn("high", high),
         search_directories,
         "file string, offset long, length long, spans array<array<string>>",
     )

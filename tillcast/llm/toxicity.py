@@ -1,8 +1,8 @@
 """Toxicity as the likelihood ratio, per word, of a toxic and an ordinary language model.
 
 The models' vocabulary is the most frequent words and the *cues*: words and stems that one class
-uses far more than the other. A rare word counts as its stem if that is a cue, so it shares counts
-with its other forms; failing that, it is "any other word".
+uses far more than the other. A word counts as the strongest cue among itself and its stems, so
+that rare forms share counts; with none, it is "any other word".
 """
 
 from collections.abc import Iterator
@@ -34,7 +34,7 @@ START, INFREQUENT = 0, 1
 
 @dataclass(frozen=True)
 class Symbols:
-    """The vocabulary: the `frequent` words, then the cues. Any other word is symbol 0."""
+    """The vocabulary: the `frequent` words, then the cues, strongest first. Others are symbol 0."""
 
     units: pa.Array
     frequent: int
@@ -47,8 +47,8 @@ class Symbols:
     def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per word of the texts, its cell in a flat table of contexts by symbols, and its text."""
         forms, words, owners = _forms(texts)
-        known = pc.coalesce(*(pc.index_in(form, self.units) for form in forms), -1)
-        symbols = known.to_numpy()[words].astype(np.int64) + 1
+        known = pc.min_element_wise(*(pc.index_in(form, self.units) for form in forms))
+        symbols = known.fill_null(-1).to_numpy()[words].astype(np.int64) + 1
         before = np.roll(symbols, 1)
         contexts = np.where(before <= self.frequent, before + INFREQUENT, INFREQUENT)
         contexts[run_starts(owners)] = START

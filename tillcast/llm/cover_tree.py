@@ -12,7 +12,7 @@ from tillcast.llm.arrays import ranges, unite
 
 # At this level every point is a node of its own, even among copies.
 LAST_LEVEL = 10
-NODES_AT_ONCE = 256
+NODES_AT_ONCE = 128
 # Bounds on the rounding error of a cosine, and of a distance derived from one.
 COSINE_SLACK = 1e-12
 SLACK = 1e-5
@@ -115,13 +115,14 @@ class ThresholdJoin:
         we_end = self._left.nodes(level)[1][ours] == 1
         they_end = self._right.nodes(level)[1][theirs] == 1
         for columns in map(np.flatnonzero, (they_end, ~they_end)):
-            alive = live[:, columns]
+            alive = live.take(columns, axis=1)
             for kind in (we_end, ~we_end):
                 kind = np.flatnonzero(kind & alive.any(axis=1))
                 for first in range(0, len(kind), NODES_AT_ONCE):
                     rows = kind[first : first + NODES_AT_ONCE]
                     step = self._points if we_end[rows[0]] and they_end[columns[0]] else self._nodes
-                    step(level, ours[rows], theirs[columns], alive[rows])
+                    near = np.flatnonzero(alive[rows].any(axis=0))
+                    step(level, ours[rows], theirs[columns[near]], alive[rows].take(near, axis=1))
 
     def _cosines(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         self.pairs_measured += len(ours) * len(theirs)

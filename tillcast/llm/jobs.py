@@ -47,7 +47,6 @@ def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None
         "sha2(payload, 256) AS payload_digest",
         "record_type",
         "refers_to",
-        "url",
     )
 
 

@@ -2,9 +2,11 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,11 @@ from tillcast.errors import MissingInput, TillcastError
 from tillcast.session import is_local
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+SCOPE = "tillcast.scratchScope"
 MARKER = "_SUCCESS"
 # What Spark puts in the folder of a table or a saved model.
 OWN_FILE = re.compile(r"part-.*\.parquet|_temporary|metadata|stages")
+_CHOOSING_FOLDER = threading.Lock()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -78,25 +82,46 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder, seen by every executor, that holds checkpoints and intermediate tables."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise TillcastError(f"set {SHARED_FOLDER} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillcast-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+        if not folder:
+            if not is_local(spark):
+                raise TillcastError(f"set {SHARED_FOLDER} to a folder that all executors share")
+            folder = _new_folder(spark, Path(tempfile.gettempdir()).as_uri())
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage, which goes away when the Spark application ends."""
-    path = f"{shared_folder(spark)}/tillcast-{uuid.uuid4().hex}"
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent}/tillcast-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder on shared storage, which lasts for the `scratch_scope` or the application."""
+    scope = spark.sparkContext.getLocalProperty(SCOPE)
+    return f"{scope}/{uuid.uuid4().hex}" if scope else _new_folder(spark, shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, when the block ends, the scratch space that it and its concurrent steps have taken."""
+    context, folder = spark.sparkContext, _new_folder(spark, shared_folder(spark))
+    outer = context.getLocalProperty(SCOPE)
+    context.setLocalProperty(SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCOPE, outer)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job stores its results: the folder it was given, or else scratch space."""
     return output_dir or scratch_folder(spark)

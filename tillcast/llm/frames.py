@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillcast.session import default_settings
-from tillcast.sources.storage import materialize
+from tillcast.sources.storage import materialize, scratch_folder, scratch_scope, write_table
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -37,6 +37,13 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def store_only(spark: SparkSession, build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Store the result of `build`, and free the tables that it stored along the way."""
+    path = f"{scratch_folder(spark)}/rows"
+    with default_settings(spark, STORE_SETTINGS), scratch_scope(spark):
+        return write_table(build(*arguments), path, mode="error")
+
+
 def text_or_empty(text_col: str) -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(text_col), F.lit(""))

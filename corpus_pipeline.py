@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import bpe
-from tillcast.llm.frames import read_table, store, unpack_row
+from tillcast.llm.frames import read_table, store_only, unpack_row
 from tillcast.llm.jobs import SOURCE_WEIGHTS, corpus_vocabulary, surrogate_key
 from tillcast.llm.minhash import drop_near_duplicates
 from tillcast.llm.mixing import mix_sources
@@ -74,5 +74,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's `documents`, each result written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_only(spark, stage, spark, docs, sf_dir)
     return docs

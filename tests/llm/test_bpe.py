@@ -18,7 +18,7 @@ END = "<|endoftext|>"
 # Made up for the test: contractions, odd spaces, marks, and letters that are new to Unicode.
 FRAGMENTS = [
     *("it", "It", "'s", "'ll", "'S", "'", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0"),
-    *(" ", "　", "᠎", "​", "﻿", "\0", "12", "²", "٣", "é", "é"),
+    *("\u2028", "\u3000", "\u180e", "\u200b", "\ufeff", "\0", "12", "²", "٣", "é", "e\u0301"),
     *("漢字", "🙂", "\U0001e4d0", "\U00011f50", "\U00010d4a", "!?", "<|", "|>", END),
 ]
 
@@ -54,13 +54,17 @@ def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark, vocabulary, l
     dice = random.Random(4)
     lists = [dice.choices(range(dice.choice([256, 50_300])), k=n) for n in range(60)]
     lists += [[50_256], [], None, [72, None, 73]]
-    rows = small_table(spark, enumerate(lists), "row long, ids array<int>").selectExpr("*", "1 text")
+    rows = small_table(
+        spark, enumerate(lists), "row long, ids array<int>"
+    ).selectExpr("*", "1 text")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         decoded = bpe.decode(rows, vocabulary)
         assert "ShuffleQueryStage" not in plan_of(decoded)
         found = dict(decoded.collect())
     known = ([token for token in ids or [] if token is not None] for ids in lists)
-    assert found == {at: library.decode(ids, skip_special_tokens=False) for at, ids in enumerate(known)}
+    assert found == {
+        at: library.decode(ids, skip_special_tokens=False) for at, ids in enumerate(known)
+    }
 
 
 def test_no_documents(spark, vocabulary):

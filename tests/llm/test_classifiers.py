@@ -29,7 +29,9 @@ def junk(dice):
 
 def test_the_labellers_accuracies_are_recovered_from_their_agreement():
     dice = np.random.default_rng(0)
-    accuracy = {GOOD: np.array([0.95, 0.9, 0.8, 0.7, 0.6]), JUNK: np.array([0.9, 0.6, 0.85, 0.7, 0.5])}
+    accuracy = {
+        GOOD: np.array([0.95, 0.9, 0.8, 0.7, 0.6]), JUNK: np.array([0.9, 0.6, 0.85, 0.7, 0.5])
+    }
     truth = np.where(dice.random((60_000, 1)) < 0.7, GOOD, JUNK)
     right = dice.random((60_000, 5)) < np.where(truth == GOOD, accuracy[GOOD], accuracy[JUNK])
     votes = np.where(right, truth, -truth) * (dice.random((60_000, 5)) < 0.8)
@@ -38,7 +40,9 @@ def test_the_labellers_accuracies_are_recovered_from_their_agreement():
     for label in (GOOD, JUNK):
         np.testing.assert_allclose(model.accuracy[label], accuracy[label], atol=0.02)
     good = truth[:, 0] == GOOD
-    assert np.mean((model.posterior(votes) > 0.5) == good) > np.mean((votes.sum(axis=1) >= 0) == good)
+    assert np.mean(
+        (model.posterior(votes) > 0.5) == good
+    ) > np.mean((votes.sum(axis=1) >= 0) == good)
 
 
 def test_the_scorer_rejects_unseen_junk_and_keeps_unseen_prose(spark):
@@ -67,7 +71,9 @@ def test_kneser_ney_by_hand():
     # Word 0 follows two contexts and word 1 one; the second class has never seen word 0.
     common = 2.75 / 4.5
     continuation = 1.25 / 3 + 0.5 * common
-    np.testing.assert_allclose(models[0, ::2, 0], [2.25 / 4 + 0.375 * continuation, continuation], 1e-6)
+    np.testing.assert_allclose(
+        models[0, ::2, 0], [2.25 / 4 + 0.375 * continuation, continuation], 1e-6
+    )
     assert models[1, 0, 0] == pytest.approx(0.75 / 4 * 0.75 * common)
     pooled = kneser_ney.log_likelihoods(counts, np.ones((3, 2), bool))
     np.testing.assert_array_equal(pooled[0], pooled[1])

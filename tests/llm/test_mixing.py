@@ -41,7 +41,9 @@ def test_each_source_comes_near_its_target_on_any_partitioning(corpus):
 
     rows = plan.fillna("null", ["source"]).toPandas()
     rows["taken"] = rows["size"] * rows.copies
-    sources = rows.groupby("source").agg({"size": "sum", "taken": "sum", "target": "max", "rate": "max"})
+    sources = rows.groupby("source").agg(
+        {"size": "sum", "taken": "sum", "target": "max", "rate": "max"}
+    )
     share = (rows["size"].sum() - 3 * sources["size"]["Z"]) / 6
     wanted = {"Z": 3 * sources["size"]["Z"], "a": 2 * share, "b": share, "empty": 0, "é": 2 * share}
     assert sources.target.to_dict() == pytest.approx(wanted | {"null": share})
@@ -55,12 +57,16 @@ def test_each_source_comes_near_its_target_on_any_partitioning(corpus):
 def test_a_further_constraint_tilts_all_sources_alike(corpus):
     german = F.col("lang") == "de"
     plan = plan_mix(corpus, {"a": 1, "b": 1}, budget=0.3, means=[(german, 0.5)])
-    cells = plan.groupBy("source", german.eqNullSafe(True)).agg(F.expr("sum(size * rate)"), F.max("rate"))
+    cells = plan.groupBy("source", german.eqNullSafe(True)).agg(
+        F.expr("sum(size * rate)"), F.max("rate")
+    )
     words, rates = ({row[:2]: row[at] for row in cells.collect()} for at in (2, 3))
     half = sum(words.values()) / 2
     assert words["a", True] + words["a", False] == pytest.approx(half)
     assert words["a", True] + words["b", True] == pytest.approx(half)
-    assert rates["a", True] / rates["a", False] == pytest.approx(rates["b", True] / rates["b", False])
+    assert rates["a", True] / rates["a", False] == pytest.approx(
+        rates["b", True] / rates["b", False]
+    )
 
 
 def test_constraints_that_cannot_be_met_are_refused(corpus):

@@ -52,7 +52,9 @@ def test_the_default_relaxation_keeps_recall_and_its_bound(spark, dimensions):
 
     found = rows_of(vantage.search(index, queries))
     assert recall(found) >= 0.95 > recall(rows_of(vantage.search(index, queries, relaxation=200)))
-    assert all(got[3] <= vantage.RELAXATION * true[3] for got, true in zip(found, wanted, strict=True))
+    assert all(
+        got[3] <= vantage.RELAXATION * true[3] for got, true in zip(found, wanted, strict=True)
+    )
 
 
 def test_a_search_among_odd_rows(spark):
@@ -83,7 +85,9 @@ def test_a_traversal_is_exact_and_measures_few_pairs(threshold):
     left, right = map(planted, np.split(clustered(3, 2400, 3, 12, 0.1), 2))
     links = true_links(np.vstack([left.points, right.points]), threshold)
     across = cover_tree.ThresholdJoin(left, right, threshold)
-    assert list(across.n_links) == [*links[:1200, 1200:].sum(axis=1), *links[1200:, :1200].sum(axis=1)]
+    assert list(across.n_links) == [
+        *links[:1200, 1200:].sum(axis=1), *links[1200:, :1200].sum(axis=1)
+    ]
     assert across.pairs_measured < 1200**2
     within = cover_tree.ThresholdJoin(left, left, threshold)
     assert list(within.n_links) == list(links[:1200, :1200].sum(axis=1))
@@ -97,7 +101,9 @@ def test_groups_match_all_pairs_with_a_third_in_one_crowd(spark, dimensions, spr
     )
     links = true_links(points, 0.9)
     lowest = smallest_reachable(range(len(points)), np.argwhere(links).tolist())
-    found = embedding_duplicates(embeddings(spark, enumerate(points.tolist())), shard_rows=shard_rows)
+    found = embedding_duplicates(
+        embeddings(spark, enumerate(points.tolist())), shard_rows=shard_rows
+    )
     assert rows_of(found) == [(at, links[at].sum(), low, at == low) for at, low in lowest.items()]
 
 

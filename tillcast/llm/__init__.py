@@ -1,4 +1,4 @@
-"""Preparing text corpora for training language models: archive, deduplicate, filter, mix, encode."""
+"""Preparing text corpora for language models: archive, deduplicate, filter, mix, encode."""
 
 import sys
 

@@ -1,4 +1,4 @@
-"""Tasks' access to archive files, which are runs of gzip members, on any store that Arrow reaches."""
+"""Files of gzip members, which tasks write and read on any store that Arrow reaches."""
 
 import gzip
 import uuid

@@ -32,7 +32,10 @@ DIRECTORY_KEY_CHARS = 200
 ENTRY = "first string, last string, file string, offset long, length long"
 LAST_CHARACTER = "\U0010ffff"
 # The host, port, path and query of a URL.
-URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)\.?(:\d*)?(?=[/?#]|\z)/?([^?#]*)\??([^#]*)"
+URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?"
+    r"([^/?#]*?)\.?(:\d*)?(?=[/?#]|\z)/?([^?#]*)\??([^#]*)"
+)
 
 
 def url_key(url: Column | str) -> Column:
@@ -75,7 +78,9 @@ def build_index(
             yield from in_batches([(directory[0][0], directory[-1][1], *place)])
 
     order = ("key", "file", "offset")
-    keyed = captures.select(url_key("url"), *order[1:], F.to_json(F.struct("*"))).toDF(*order, "line")
+    keyed = captures.select(
+        url_key("url"), *order[1:], F.to_json(F.struct("*"))
+    ).toDF(*order, "line")
     ordered = keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     entries = map_stream(ordered.select("key", "line"), write_blocks, ENTRY)
     write_table(entries, f"{folder}/index_parts", mode="error")
@@ -129,7 +134,9 @@ def find_captures(urls: DataFrame, folder: str, match: str = "exact") -> DataFra
     # One prefix may cover any number of blocks, so they are dealt out anew.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = map_stream(
-        blocks.repartition(tasks, "file", "offset"), search_blocks, "asked string, key string, line string"
+        blocks.repartition(
+            tasks, "file", "offset"
+        ), search_blocks, "asked string, key string, line string"
     )
     return found.withColumn("line", F.from_json("line", CAPTURE)).select("asked", "key", "line.*")
 

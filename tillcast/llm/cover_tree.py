@@ -1,8 +1,8 @@
 """Cover trees over directions (Beygelzimer et al., 2006), and the traversal of two at once.
 
-On the unit sphere, a cosine of at least c is a distance of at most sqrt(2 - 2c). The root covers the
-sphere with radius 2, and each level halves the radius. A node is its own first child, so a tree is
-stored as an order of its points with the level at which each becomes a centre: a node is the run
+On the unit sphere, a cosine of at least c is a distance of at most sqrt(2 - 2c). The root covers
+the sphere with radius 2, and each level halves the radius. A node is its own first child, so a tree
+is stored as an order of its points with the level at which each becomes a centre: a node is the run
 from its centre to the next centre of its level.
 """
 
@@ -52,12 +52,14 @@ def build(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         firsts = start + np.cumsum(sizes) - sizes
         levels[firsts[1:]] = level
         if level + 1 < LAST_LEVEL:
-            nodes += [(first, first + size, level + 1) for first, size in zip(firsts, sizes) if size > 1]
+            nodes += [
+                (first, first + size, level + 1) for first, size in zip(firsts, sizes) if size > 1
+            ]
     return order, levels
 
 
 def _net(points: np.ndarray, radius: float) -> np.ndarray:
-    """Each point's centre, where a point is a centre unless an earlier centre is within `radius`."""
+    """Each point's centre, being one itself unless an earlier centre is within `radius`."""
     centres = np.full(len(points), -1)
     while len(open_points := np.flatnonzero(centres < 0)):
         leading = open_points[:NODES_AT_ONCE]
@@ -129,7 +131,7 @@ class ThresholdJoin:
         return self._left.points[ours] @ self._right.points[theirs].T
 
     def _nodes(self, level: int, ours: np.ndarray, theirs: np.ndarray, live: np.ndarray) -> None:
-        """By covering radii, drop pairs wholly apart and link those wholly near; refine the rest."""
+        """By covering radii, drop pairs wholly apart, link those wholly near, refine the rest."""
         a, a_sizes, a_radii = (values[ours] for values in self._left.nodes(level))
         b, b_sizes, b_radii = (values[theirs] for values in self._right.nodes(level))
         beyond = chord(self._cosines(a, b)) - chord(self._threshold)
@@ -147,8 +149,9 @@ class ThresholdJoin:
         a, b = self._left.nodes(level)[0][ours], self._right.nodes(level)[0][theirs]
         cosines = self._cosines(a, b)
         linked = live & (cosines >= self._threshold - COSINE_SLACK)
+        certain = self._threshold + COSINE_SLACK
         for row in np.flatnonzero(linked.any(axis=1)):
-            if len(close := np.flatnonzero(linked[row] & (cosines[row] < self._threshold + COSINE_SLACK))):
+            if len(close := np.flatnonzero(linked[row] & (cosines[row] < certain))):
                 x, y = self._left.vectors[a[row]], self._right.vectors[b[close]]
                 exact = (x * y).sum(axis=1) / np.sqrt((x * x).sum() * (y * y).sum(axis=1))
                 linked[row, close] = exact >= self._threshold

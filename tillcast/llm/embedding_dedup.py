@@ -1,10 +1,10 @@
 """Groups of near-duplicate embeddings, found exactly by traversing pairs of cover trees.
 
-The top of the tree is drawn from a sample, and parts all vectors into *cells*. Covering radii settle
-a pair of cells that is wholly apart or wholly linked without moving a vector, which takes care of
-a huge group of copies. Cells are cut into shards with a tree each, and every pair of shards that
-remains is one task's traversal. Vectors spread evenly in many dimensions leave little to prune,
-and then the work is quadratic, as for any exact method.
+The top of the tree is drawn from a sample, and parts all vectors into *cells*. Covering radii
+settle a pair of cells that is wholly apart or wholly linked without moving a vector, which takes
+care of a huge group of copies. Cells are cut into shards with a tree each, and every pair of shards
+that remains is one task's traversal. Vectors spread evenly in many dimensions leave little to
+prune, and then the work is quadratic, as for any exact method.
 """
 
 import numpy as np
@@ -44,7 +44,9 @@ def embedding_duplicates(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be between -1 and 1")
-    placed = _placed_in_cells(store(usable_vectors(vectors, id_col, vector_col)), threshold, shard_rows)
+    placed = _placed_in_cells(
+        store(usable_vectors(vectors, id_col, vector_col)), threshold, shard_rows
+    )
     cells = _cell_plan(placed, threshold, shard_rows)
     settled = placed.join(F.broadcast(cells.select("cell", "n_links", "root")), "cell")
     found = _traverse(placed, cells, threshold).union(settled.select("id", "n_links", "root"))
@@ -61,12 +63,16 @@ def embedding_duplicates(
     )
 
 
-def _crowded_nodes(sample: np.ndarray, threshold: float, least: float) -> list[tuple[int, np.ndarray]]:
+def _crowded_nodes(
+    sample: np.ndarray, threshold: float, least: float
+) -> list[tuple[int, np.ndarray]]:
     """Per level of the sample's tree, the centres of nodes with `least` points beyond deeper cells."""
     order, levels = cover_tree.build(directions(sample))
     tree, unclaimed, found = CoverTree(sample[order], levels), np.ones(len(sample), np.int64), []
     # Below the first level whose nodes are wholly linked, nothing is gained.
-    useful = sum(2 * level_radius(level) > chord(threshold) for level in range(cover_tree.LAST_LEVEL))
+    useful = sum(
+        2 * level_radius(level) > chord(threshold) for level in range(cover_tree.LAST_LEVEL)
+    )
     for level in range(useful, -1, -1):
         centres, sizes, _ = tree.nodes(level)
         crowded = np.add.reduceat(unclaimed, centres) >= (least if level else 0)
@@ -91,7 +97,8 @@ def _placed_in_cells(rows: DataFrame, threshold: float, shard_rows: int) -> Data
             cosines = points @ centres.T
             distances = chord(cosines.max(axis=1))
             covered = distances <= level_radius(level) + SLACK
-            cells[covered], away[covered] = first + cosines.argmax(axis=1)[covered], distances[covered]
+            cells[covered] = first + cosines.argmax(axis=1)[covered]
+            away[covered] = distances[covered]
             first += len(centres)
         return ids, vectors, cells, away
 
@@ -139,7 +146,8 @@ def _traverse(placed: DataFrame, cells: DataFrame, threshold: float) -> DataFram
 
     def traverse_trees(tile: pa.Table):
         tile = tile.sort_by([("shard", "ascending"), ("slot", "ascending")])
-        ids, vectors, levels = tile["id"].to_numpy(), as_matrix(tile["vector"]), tile["level"].to_numpy()
+        ids, levels = tile["id"].to_numpy(), tile["level"].to_numpy()
+        vectors = as_matrix(tile["vector"])
         second_root = np.flatnonzero(levels == 0)[1:]
         trees = list(map(CoverTree, np.split(vectors, second_root), np.split(levels, second_root)))
         join = ThresholdJoin(trees[0], trees[-1], threshold)
@@ -154,7 +162,11 @@ def _traverse(placed: DataFrame, cells: DataFrame, threshold: float) -> DataFram
         store(map_groups(dealt, ["shard"], plant_tree, schema))
         .join(F.broadcast(cells.select("cell", "partners")), "cell")
         .selectExpr("shard", "id", "vector", "slot", "level", "inline(partners)")
-        .selectExpr("* EXCEPT (first, count)", "explode(sequence(first, first + count - 1)) AS other")
-        .selectExpr("* EXCEPT (other)", "least(shard, other) AS low", "greatest(shard, other) AS high")
+        .selectExpr(
+            "* EXCEPT (first, count)", "explode(sequence(first, first + count - 1)) AS other"
+        )
+        .selectExpr(
+            "* EXCEPT (other)", "least(shard, other) AS low", "greatest(shard, other) AS high"
+        )
     )
     return map_groups(tiles, ["low", "high"], traverse_trees, "id long, n_links long, root long")

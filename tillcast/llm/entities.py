@@ -17,8 +17,12 @@ GIVEN_NAMES = {
         "James Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel "
         "Nicolas Paul Peter Philippe Pierre Richard Robert Stefan Steven Thomas William Wolfgang"
     ).split(),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей".split(),
+    ("Cyrillic", "female"): (
+        "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна"
+    ).split(),
+    ("Cyrillic", "male"): (
+        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей"
+    ).split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
@@ -33,7 +37,7 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 
 class Rule(NamedTuple):
-    """A mention is a `lead`, the `value` that identifies someone, and a `tail`, as Java patterns."""
+    """A mention is a `lead`, the identifying `value` and a `tail`, as Java patterns."""
 
     kind: str
     lead: str
@@ -56,7 +60,8 @@ RULES = (
     Rule("secret", "AKIA|ASIA", "[A-Z0-9]{16}", r"(?!\w)"),
     Rule(
         "secret",
-        r"""(?i:password|passwd|secret|token|api[_-]?key)["']?(?: ?= ?|: ?(?=\p{L}*+[\d"']))["']?""",
+        "(?i:password|passwd|secret|token|api[_-]?key)"
+        r"""["']?(?: ?= ?|: ?(?=\p{L}*+[\d"']))["']?""",
         r"""[^\s"',;]{6,}+""",
         "",
     ),
@@ -86,7 +91,9 @@ def luhn_sum(digits: Column) -> Column:
         value = digit.try_cast("int") * (1 + place % 2)
         return F.when(value > 9, value - 9).otherwise(value)
 
-    return F.aggregate(F.transform(characters(F.reverse(digits)), weighted), F.lit(0), lambda a, b: a + b)
+    return F.aggregate(
+        F.transform(characters(F.reverse(digits)), weighted), F.lit(0), lambda a, b: a + b
+    )
 
 
 def parse_mention(mention: Column) -> Column:
@@ -101,7 +108,7 @@ def parse_mention(mention: Column) -> Column:
 
 
 def entity_of(kind: Column, value: Column) -> Column:
-    """A value in the one spelling that all its mentions share; null for a number that is no card."""
+    """A value in the one spelling that its mentions share; null for a number that is no card."""
     digits = F.regexp_replace(value, r"\D", "")
     return (
         F.when(kind == "card", F.when(luhn_sum(digits) % 10 == 0, digits))

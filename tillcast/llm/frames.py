@@ -74,7 +74,8 @@ def whole_row() -> Column:
 
 def unpack_row(df: DataFrame, **outputs: Column) -> DataFrame:
     """The columns inside `row` and the `outputs`, which replace input columns of their names."""
-    inputs = {name.lower(): F.col("row")[name].alias(name) for name in df.schema["row"].dataType.names}
+    names = df.schema["row"].dataType.names
+    inputs = {name.lower(): F.col("row")[name].alias(name) for name in names}
     added = {name.lower(): column.alias(name) for name, column in outputs.items()}
     return df.select(*(inputs | added).values())
 

@@ -35,7 +35,9 @@ def surrogate_key(spark: SparkSession) -> str | None:
     return spark.conf.get(SECRET_SETTING, None)
 
 
-def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def warc_round_trip(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Archive and index all pages, then look up every URL and report the records found."""
     folder = f"{output_folder(spark, output_dir)}/archive"
     captures = warc.write_archives(read_table(spark, input_dir, "pages"), folder)
@@ -62,7 +64,7 @@ def repeated_passages(spark: SparkSession, input_dir: str, min_bytes: int = 400)
 
 
 def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Per document, its number of tokens, and digests of their ids and of the text they decode to."""
+    """Per document, its number of tokens, and digests of their ids and of the decoded text."""
     vocabulary = corpus_vocabulary(tokenizer)
     encoded = bpe.encode(read_table(spark, input_dir, "documents"), vocabulary).selectExpr(
         "*",
@@ -100,7 +102,14 @@ def source_mix(
     """Per document, the words that a mix takes in which the sources weigh 5, 2, 1, 5, 2, 1, ..."""
     plan = plan_mix(read_table(spark, input_dir, "documents"), SOURCE_WEIGHTS, budget, max_copies)
     return plan.selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "size * copies AS taken",
+        "source",
+        "rate",
+        "copies",
     )
 
 

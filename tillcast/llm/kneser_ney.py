@@ -1,4 +1,4 @@
-"""A pair of interpolated Kneser-Ney bigram models, one per class, that back off to shared counts."""
+"""Interpolated Kneser-Ney bigram models, one per class, that back off to shared counts."""
 
 import numpy as np
 

@@ -180,13 +180,17 @@ def _components(leaders: DataFrame, texts: DataFrame, rule: _Rule, block: int) -
     pairs = store(entries.where("id != pivot").select("id", "pivot").distinct())
     words = range(odd_sketch.SKETCH_BITS // 64)
     differing = sum(F.expr(f"bit_count(own[{word}] ^ other[{word}])") for word in words)
-    screened = _side_by_side(pairs, members.select("id", "sketch")).where(differing <= rule.most_bits)
+    screened = _side_by_side(
+        pairs, members.select("id", "sketch")
+    ).where(differing <= rule.most_bits)
     pairs = store(screened.select("id", "pivot"))
     links = map_batches(_side_by_side(pairs, texts), rule.confirm_pairs, "id long, pivot long")
     roots = connected_components(links)
 
     members = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    suspects = store(map_groups(_tiles(entries, members, block), TILE, rule.screen_tile, TILE_SCHEMA))
+    suspects = store(
+        map_groups(_tiles(entries, members, block), TILE, rule.screen_tile, TILE_SCHEMA)
+    )
     if suspects.isEmpty():
         return roots
     links = map_groups(suspects.join(texts, "id"), TILE, rule.confirm_tile, "id long, root long")
@@ -195,7 +199,9 @@ def _components(leaders: DataFrame, texts: DataFrame, rule: _Rule, block: int) -
 
 def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Each pair with the value of its `id`, `own`, and that of its `pivot`, `other`."""
-    with_pivot = spread_join(pairs, values.toDF("pivot", "other"), ["pivot"], "inner", unique="right")
+    with_pivot = spread_join(
+        pairs, values.toDF("pivot", "other"), ["pivot"], "inner", unique="right"
+    )
     return with_pivot.join(values.toDF("id", "own"), "id").select("id", "pivot", "own", "other")
 
 

@@ -33,7 +33,7 @@ DRAW_BUCKETS = 1024
 
 
 def source_targets(sizes: np.ndarray, weights: np.ndarray, total: float, cap: float) -> np.ndarray:
-    """Share `total` by weight; what would take a source past `cap` times its size goes to others."""
+    """Share `total` by weight; what exceeds `cap` times a source's size goes to the others."""
     limits, full = cap * sizes.astype(float), np.zeros(len(sizes), bool)
     while True:
         left, open_weight = total - limits[full].sum(), weights[~full].sum()
@@ -119,7 +119,9 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: every row, unchanged, as many times as `plan_mix` gives it copies."""
     traits = [f"trait_{at}" for at in range(len(means))]
-    inputs = docs.select(whole_row(), id_col, text_col, source_col, *(column for column, _ in means))
+    inputs = docs.select(
+        whole_row(), id_col, text_col, source_col, *(column for column, _ in means)
+    )
     plan = plan_mix(
         inputs.toDF("original", "doc_id", "text", "source", *traits),
         weights,
@@ -172,7 +174,9 @@ def _solve_dual(
             break
         levels[free] += np.log1p(stride) / stride * level_step
         tilts += np.log1p(stride) / stride * tilt_step
-    raise TillcastError("no rates meet all constraints of the mix; loosen them or allow more copies")
+    raise TillcastError(
+        "no rates meet all constraints of the mix; loosen them or allow more copies"
+    )
 
 
 def _fraction() -> Column:

@@ -98,7 +98,9 @@ def _repeated_runs(texts: DataFrame, window: int, anchor: int, crowded_bytes: in
     """Per text key, ranges `start` to `stop` that together cover just its repeated windows."""
     segments = store(_segments(texts, window, anchor))
     shared = segments.groupBy("anchor").agg(F.sum("anchors").alias("seen")).where("seen > 1")
-    segments = store(spread_join(segments, shared.drop("seen"), ["anchor"], "inner", unique="right"))
+    segments = store(
+        spread_join(segments, shared.drop("seen"), ["anchor"], "inner", unique="right")
+    )
 
     example = (F.first(name).alias(name) for name in (*TEXT_KEY, "offset", "length"))
     distinct = store(segments.groupBy(SEGMENT_KEY).agg(F.count("*").alias("copies"), *example))

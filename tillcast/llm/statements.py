@@ -1,4 +1,4 @@
-"""Brute-force statements, in DuckDB's SQL, of what some corpus jobs return; tests compare the two."""
+"""Brute-force statements, in DuckDB's SQL, of what some corpus jobs return, for the tests."""
 
 WARC_ROUND_TRIP = """
 WITH payloads AS (
@@ -23,7 +23,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))
+        array_to_string(words[i:i + 2], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 2, 1))
     ]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS MATERIALIZED (

@@ -89,7 +89,9 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
     for attempt in range(MAX_ATTEMPTS):
         seed = F.sha2(F.concat_ws("\n", F.lit(secret.hex()), F.lit(attempt), *ENTITY), 256)
         drawn = waiting.withColumn("seed", seed).select(*ENTITY, _draw(attempt).alias("surrogate"))
-        changes_gender = (F.col("kind") == "person") & F.col("surrogate").rlike(f"({GENDERED_ENDING})$")
+        changes_gender = (
+            F.col("kind") == "person"
+        ) & F.col("surrogate").rlike(f"({GENDERED_ENDING})$")
         free = store(drawn).where(~changes_gender).join(taken, taken.columns, "left_anti")
         settled.append(store(free.groupBy(taken.columns).agg(F.min("entity").alias("entity"))))
         left -= settled[-1].count()
@@ -154,7 +156,8 @@ def _respelled() -> Column:
 
     def digit(character: Column, place: Column) -> Column:
         number = F.regexp_count(F.left(value, place + 1), F.lit(r"\d"))
-        return F.when(character.between("0", "9"), surrogate.substr(number, F.lit(1))).otherwise(character)
+        drawn = surrogate.substr(number, F.lit(1))
+        return F.when(character.between("0", "9"), drawn).otherwise(character)
 
     def cased(character: Column, place: Column) -> Column:
         return _in_case_of(value.substr(place + 1, F.lit(1)), character)
@@ -178,28 +181,35 @@ def _given_name_swaps(secret: bytes) -> Column:
 def _edits(mentions: DataFrame, secret: bytes) -> DataFrame:
     """Per text, what each match becomes, in order, and the `surnames` that it has given in full."""
     swaps = _given_name_swaps(secret)
-    lead = F.array_join(F.transform(F.split("lead", " "), lambda word: F.coalesce(swaps[word], word)), " ")
+    lead = F.array_join(
+        F.transform(F.split("lead", " "), lambda word: F.coalesce(swaps[word], word)), " "
+    )
     found = F.col("surrogate").isNotNull()
     edit = F.struct(
         "position",
-        F.when(found, F.concat(lead, _respelled(), "tail")).otherwise(F.col("mention")).alias("text"),
+        F.when(
+            found, F.concat(lead, _respelled(), "tail")
+        ).otherwise(F.col("mention")).alias("text"),
         F.when(found, F.col("kind")).alias("kind"),
     )
     surname = F.struct(F.concat("value", "tail"), F.concat("surrogate", "tail"))
     return mentions.groupBy(TEXT_KEY).agg(
         F.sort_array(F.collect_set(edit)).alias("edits"),
-        F.map_from_entries(F.collect_set(F.when(F.col("kind") == "person", surname))).alias("surnames"),
+        F.map_from_entries(
+            F.collect_set(F.when(F.col("kind") == "person", surname))
+        ).alias("surnames"),
     )
 
 
 def _rewritten(text: Column) -> Column:
     """The stretches between a text's matches, interleaved with its `edits`."""
 
-    def renamed(stretch: Column) -> Column:
-        words = F.transform(F.split(stretch, WORD_EDGE), lambda word: F.coalesce(F.col("surnames")[word], word))
-        return F.when(F.size("surnames") == 0, stretch).otherwise(F.array_join(words, ""))
+    def surname(word: Column) -> Column:
+        return F.coalesce(F.col("surnames")[word], word)
 
-    pieces = F.zip_with(
-        F.split(text, MENTION), "edits", lambda stretch, edit: F.concat_ws("", renamed(stretch), edit["text"])
-    )
-    return F.array_join(pieces, "")
+    def piece(stretch: Column, edit: Column) -> Column:
+        renamed = F.array_join(F.transform(F.split(stretch, WORD_EDGE), surname), "")
+        stretch = F.when(F.size("surnames") == 0, stretch).otherwise(renamed)
+        return F.concat_ws("", stretch, edit["text"])
+
+    return F.array_join(F.zip_with(F.split(text, MENTION), "edits", piece), "")

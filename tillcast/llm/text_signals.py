@@ -1,4 +1,4 @@
-"""What the quality filter sees of a text: the votes of simple heuristics, and hashed word shapes."""
+"""What the quality filter sees of a text: the votes of heuristics, and hashed word shapes."""
 
 from typing import NamedTuple
 
@@ -31,7 +31,10 @@ CHARACTERS = {
     SEPARATOR: b"|/\\<>[]{}",
 }
 KIND_OF_BYTE = np.array(
-    [next((kind for kind, own in CHARACTERS.items() if byte in own), LETTER) for byte in range(256)],
+    [
+        next((kind for kind, own in CHARACTERS.items() if byte in own), LETTER)
+        for byte in range(256)
+    ],
     np.uint8,
 )
 # A short text's features shrink as though it had this many further, featureless words.

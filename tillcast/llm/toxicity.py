@@ -28,7 +28,7 @@ SIGNIFICANT = 15.0
 # A cue is in at least this many times the share of documents in one class as in the other.
 CUE_RATIO = 6.0
 RIDGE = 0.1
-# The first context stands for the start of a text, and the second for every word but a frequent one.
+# The first context is the start of a text, and the second any word but a frequent one.
 START, INFREQUENT = 0, 1
 
 
@@ -86,7 +86,9 @@ def _forms(texts: pa.Array) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
     return [bare, *stems], words[spoken], owners[spoken]
 
 
-def _class_counts(items: np.ndarray, owners: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+def _class_counts(
+    items: np.ndarray, owners: np.ndarray, labels: np.ndarray, size: int
+) -> np.ndarray:
     """Per item, its occurrences in either class and then the texts of either class that hold it."""
     pairs = np.sort(owners * size + items)
     cells = labels[pairs // size] * size + pairs % size
@@ -124,7 +126,9 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame
     return examples, dict(chosen.groupBy("label").count().collect())
 
 
-def _choose_symbols(examples: DataFrame, sizes: dict[int, int], frequent: int, cues: int) -> Symbols:
+def _choose_symbols(
+    examples: DataFrame, sizes: dict[int, int], frequent: int, cues: int
+) -> Symbols:
     def count_units(texts, labels):
         forms, words, owners = _forms(texts)
         units = pa.concat_arrays(forms).dictionary_encode()
@@ -144,7 +148,9 @@ def _choose_symbols(examples: DataFrame, sizes: dict[int, int], frequent: int, c
     return Symbols(pa.array(words + telling, pa.string()), len(words))
 
 
-def _fit_language_models(examples: DataFrame, sizes: dict[int, int], symbols: Symbols) -> np.ndarray:
+def _fit_language_models(
+    examples: DataFrame, sizes: dict[int, int], symbols: Symbols
+) -> np.ndarray:
     def count_bigrams(texts, labels):
         cells, owners = symbols.bigrams(texts)
         cells = pa.array(cells).dictionary_encode()
@@ -200,7 +206,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Add the whole text's mean log-likelihoods `if_ordinary` and `if_toxic`, and a `score` in 0..1.
+    """Add a whole text's mean log-likelihoods `if_ordinary` and `if_toxic`, and `score`, 0 to 1.
 
     A text that is null or has no words gives no evidence, and scores like the usual ordinary text.
     Only the text counts, so repeated rows score alike. Input columns with the names of the added

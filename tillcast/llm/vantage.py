@@ -92,7 +92,9 @@ def search(
         found = walk.nearest != NOBODY
         return np.repeat(ids[size:], found.sum(axis=1)), walk.nearest[found], walk.distances[found]
 
-    found = map_groups(tiles, ["shard", "block"], search_tree, "query_id long, id long, score double")
+    found = map_groups(
+        tiles, ["shard", "block"], search_tree, "query_id long, id long, score double"
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
@@ -126,7 +128,8 @@ class _Walk:
     """A block of queries going down one tree together."""
 
     def __init__(self, ids, points, query_ids, queries, k: int):
-        self.ids, self.points, self.query_ids, self.queries, self.k = ids, points, query_ids, queries, k
+        self.ids, self.points = ids, points
+        self.query_ids, self.queries, self.k = query_ids, queries, k
         self.distances = np.full((len(queries), k), np.inf)
         self.nearest = np.full((len(queries), k), NOBODY)
 
@@ -139,7 +142,9 @@ class _Walk:
                 reach = 0 if homeward else self.distances[asking, -1] * (1 + ROUNDING) / relaxation
                 asking, floors = asking[floors <= reach], floors[floors <= reach]
                 is_leaf = stop - start <= LEAF_ROWS
-                self._offer(asking[(floors == 0) == homeward], start, stop if is_leaf else start + 1)
+                self._offer(
+                    asking[(floors == 0) == homeward], start, stop if is_leaf else start + 1
+                )
                 if len(asking) and not is_leaf:
                     outside = _distances(self.queries[asking], self.points[start]) - radii[start]
                     middle = _middle(start, stop)
@@ -160,9 +165,13 @@ class _Walk:
     def _admit(self, rows: np.ndarray, slots: np.ndarray) -> None:
         touched = rows[run_starts(rows)]
         owners = np.append(rows, np.repeat(touched, self.k))
-        away = np.append(_distances(self.queries[rows], self.points[slots]), self.distances[touched])
+        away = np.append(
+            _distances(self.queries[rows], self.points[slots]), self.distances[touched]
+        )
         ids = np.append(self.ids[slots], self.nearest[touched])
         order = np.lexsort((ids, away, owners))
-        best = order[ranges(np.flatnonzero(run_starts(owners[order])), np.full(len(touched), self.k))]
+        best = order[
+            ranges(np.flatnonzero(run_starts(owners[order])), np.full(len(touched), self.k))
+        ]
         self.distances[touched] = away[best].reshape(-1, self.k)
         self.nearest[touched] = ids[best].reshape(-1, self.k)

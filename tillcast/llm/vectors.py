@@ -13,4 +13,5 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vector = F.col(vector_col) if single else F.col(vector_col).cast("array<double>")
     rows = df.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
     finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
-    return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).distinct()
+    not_zero = F.exists("vector", lambda x: x != 0)
+    return rows.where(F.col("id").isNotNull() & finite & not_zero).distinct()

@@ -25,10 +25,11 @@ WRITTEN = (
     " file string, offset long, length long"
 )
 CAPTURE = f"{WRITTEN}, payload_file string, payload_offset long, payload_length long"
-# Values fixed by the WARC standard.
+# Values fixed by the WARC and HTTP standards.
 VERSION = "WARC/1.1"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BLANK_LINE = b"\r\n\r\n"
+HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
 def format_record(fields: dict[str, object], block: bytes) -> bytes:
@@ -59,8 +60,8 @@ def write_archives(
     """Write a record for each row of `page_id`, `url` and `html` into a folder without an archive.
 
     Of equal payloads of `min_revisit_bytes` or more, the smallest id is a response and the others
-    are revisits of it. The files go to `records/`, and the table `captures`, which is returned, says
-    where each record and its payload lie. Files that it does not name are from failed tasks.
+    are revisits of it. The files go to `records/`, and the table `captures`, which is returned,
+    says where each record and its payload lie. Files that it does not name are from failed tasks.
 
     Null html is an empty payload. A null or empty url becomes `urn:page:<id>`, and spaces and
     control characters in one are percent-encoded. A null id is never referred to, repeated rows
@@ -70,7 +71,9 @@ def write_archives(
     if exists(spark, f"{folder}/captures"):
         raise TillcastError(f"{folder} already holds an archive")
     rows = pages.selectExpr("bigint(page_id)", "string(url)", "binary(coalesce(html, ''))")
-    rows = rows.toDF("page_id", "url", "payload").withColumn("payload_digest", F.sha2("payload", 256))
+    rows = rows.toDF("page_id", "url", "payload").withColumn(
+        "payload_digest", F.sha2("payload", 256)
+    )
     digests = store(rows.select("page_id", "payload_digest", F.length("payload").alias("size")))
     originals = store(
         digests.where(F.col("size") >= min_revisit_bytes)
@@ -85,9 +88,13 @@ def write_archives(
 
     link = ["payload_digest", "refers_to"]
     responses = written.where("record_type = 'response'").join(originals, "payload_digest", "semi")
-    responses = responses.select("payload_digest", "page_id", *LOCATION).toDF(*link, *PAYLOAD_LOCATION)
+    responses = responses.select(
+        "payload_digest", "page_id", *LOCATION
+    ).toDF(*link, *PAYLOAD_LOCATION)
     revisits = spread_join(
-        written.where("record_type = 'revisit'"), responses.dropDuplicates(link), link, unique="right"
+        written.where(
+            "record_type = 'revisit'"
+        ), responses.dropDuplicates(link), link, unique="right"
     )
     own = written.where("record_type = 'response'").select("*", *LOCATION)
     captures = revisits.select(*written.columns, *PAYLOAD_LOCATION).union(own)
@@ -109,7 +116,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
             if fields["WARC-Type"] == "revisit":
                 _, block = parse_record(read(*place[3:]))
             own, original = (
-                int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID")
+                int(fields[name]) if name in fields else None for name in (
+                    "Page-ID", "Refers-To-Page-ID"
+                )
             )
             payload = block.partition(BLANK_LINE)[2]
             yield own, fields["WARC-Target-URI"], fields["WARC-Type"], original, payload
@@ -130,7 +139,9 @@ def _record_id(*identity: object) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr(identity)).urn}>"
 
 
-def _page_record(date: str, page_id, url, payload: bytes, digest: str, original) -> tuple[dict, bytes]:
+def _page_record(
+    date: str, page_id, url, payload: bytes, digest: str, original
+) -> tuple[dict, bytes]:
     target = re.sub(r"[\x00-\x20\x7f]", lambda odd: quote(odd[0]), url or f"urn:page:{page_id}")
     fields = {
         "WARC-Type": "response",
@@ -141,16 +152,15 @@ def _page_record(date: str, page_id, url, payload: bytes, digest: str, original)
         "Page-ID": page_id,
         "Content-Type": "application/http;msgtype=response",
     }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
     if original is None:
-        return fields, http % len(payload) + payload
+        return fields, HTTP % len(payload) + payload
     revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(date, original, digest),
         "Refers-To-Page-ID": original,
     }
-    return fields | revisit, http % len(payload)
+    return fields | revisit, HTTP % len(payload)
 
 
 def _write(planned: DataFrame, records: str, moment: datetime, file_bytes: int) -> DataFrame:
@@ -170,7 +180,8 @@ def _write(planned: DataFrame, records: str, moment: datetime, file_bytes: int)
                     fields, block = _page_record(date, *page)
                     _, offset, _ = place = append(format_record(fields, block))
                     page_id, _, _, digest, original = page
-                    yield page_id, fields["WARC-Target-URI"], fields["WARC-Type"], original, digest, *place
+                    url, kind = fields["WARC-Target-URI"], fields["WARC-Type"]
+                    yield page_id, url, kind, original, digest, *place
                     if offset >= file_bytes:
                         break
 

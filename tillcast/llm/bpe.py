@@ -5,28 +5,29 @@ from array import array
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.frames import (
-    TEXT_KEY,
     about,
     flat_bytes,
     map_batches,
     map_stream,
     store,
-    text_key,
+    store_only,
     text_or_empty,
     type_of,
-    with_findings,
 )
 from tillcast.llm.vocabulary import Vocabulary, word_pattern
 from tillcast.operators.skew import spread_join
 from tillcast.sources.storage import small_table
 
-COMMON_WORDS = 1 << 18
+COMMON_WORDS = 1 << 19
+MAX_COMMON_WORDS = 1 << 20
 COMMON_WORD_BYTES = 32
-PROBED_DOCUMENTS = 20_000
+PROBED_DOCUMENTS = 50_000
+TOKENS_ABREAST = 16
 
 
 def split_words(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -34,17 +35,19 @@ def split_words(text: Column | str, vocabulary: Vocabulary) -> Column:
     return F.regexp_extract_all(text, F.lit(word_pattern(vocabulary)), 0)
 
 
-def _id_type(vocabulary: Vocabulary) -> str:
-    return "H" if max(vocabulary.pieces) < 1 << 16 else "I"
+def _packing(vocabulary: Vocabulary) -> tuple[str, int]:
+    """The unsigned type in which a word's ids are packed, and the unused id that ends them."""
+    word_end = max(vocabulary.pieces) + 1
+    return "H" if word_end < 1 << 16 else "I", word_end
 
 
 def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each `word` of a table of distinct words, with its ids `packed` as unsigned integers."""
-    id_type = _id_type(vocabulary)
+    """Each `word` of a table of distinct words, with its ids `packed`."""
+    id_type, word_end = _packing(vocabulary)
 
     def encode_words(words):
-        ids = map(vocabulary.encode_word, words.to_pylist())
-        return words, [array(id_type, own).tobytes() for own in ids]
+        ids = map(vocabulary.encode_word, words.to_numpy(zero_copy_only=False))
+        return words, [array(id_type, [*own, word_end]).tobytes() for own in ids]
 
     return map_batches(words.select("word"), encode_words, "word string, packed binary")
 
@@ -65,44 +68,87 @@ def encode(
     A null text is empty and has no tokens. Ids may be null or repeat, a repeated row gives a
     repeated result, and other columns are ignored.
     """
-    texts = docs.select(
-        F.col(id_col).alias("id"), *text_key(id_col, text_col), text_or_empty(text_col).alias("text")
-    )
-    words = split_words("text", vocabulary)
+    if common_words > MAX_COMMON_WORDS:
+        raise ValueError(f"common_words must be at most {MAX_COMMON_WORDS}")
+    spark, (id_type, word_end) = docs.sparkSession, _packing(vocabulary)
+    worded = docs.select(
+        id_col, split_words(text_or_empty(text_col), vocabulary)
+    ).toDF("id", "words")
+    common = spark.sparkContext.broadcast(_common_table(worded, vocabulary, common_words))
+    outlines = store(_outlines(worded, common).withColumn("text", F.monotonically_increasing_id()))
+    rare_ids = store_only(spark, _rare_ids, outlines, vocabulary)
+
+    def join_ids(ids, outlines, rare_ids):
+        known = common.value["packed"]
+        slots = [_unpack_slots(outline) for outline in outlines.to_pylist()]
+        rare = flat_bytes(rare_ids)[0].view(id_type)
+        ends = np.append(0, np.flatnonzero(rare == word_end) + 1) * rare.itemsize
+        buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(rare)]
+        rare = pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+
+        rows = np.concatenate(slots) - 1
+        rows[rows < 0] = len(known) + np.arange(len(rare))
+        tokens = flat_bytes(pa.concat_arrays([*known.chunks, rare]).take(rows))[0].view(id_type)
+        so_far = np.append(0, np.flatnonzero(tokens == word_end) - np.arange(len(rows)))
+        firsts = so_far[np.cumsum([0, *map(len, slots)])]
+        return ids, pa.ListArray.from_arrays(firsts, tokens[tokens != word_end].astype(np.int32))
+
+    joined = outlines.join(rare_ids.hint("shuffle_hash"), "text", "left")
+    schema = f"`{id_col}` {type_of(docs, id_col)}, ids array<int>"
+    return map_batches(joined.select("id", "outline", "rare_ids"), join_ids, schema)
+
+
+def _common_table(worded: DataFrame, vocabulary: Vocabulary, size: int) -> pa.Table:
+    """The broadcast part of the word table, most frequent word first."""
     counts = (
-        about(texts, PROBED_DOCUMENTS, docs.count(), "id")
-        .select(F.explode(words).alias("word"))
+        about(worded, PROBED_DOCUMENTS, worded.count(), "id")
+        .select(F.explode_outer("words").alias("word"))
         .where(F.octet_length("word") <= COMMON_WORD_BYTES)
         .groupBy("word")
         .count()
     )
-    common = counts.orderBy(F.desc("count"), F.length("word"), "word").limit(common_words)
-    common = store(word_table(common, vocabulary))
-
-    placed = texts.select(*TEXT_KEY, F.posexplode(words).alias("position", "word"))
-    rare = store(placed.join(F.broadcast(common.select("word")), "word", "left_anti"))
-    table = store(word_table(rare.select("word").distinct(), vocabulary))
-    in_order = F.sort_array(F.collect_set(F.struct("position", "packed")))["packed"]
-    rare = spread_join(rare, table, ["word"], "inner", unique="right")
-    rare = store(rare.groupBy(TEXT_KEY).agg(in_order.alias("rare")))
-
-    resident, id_type = docs.sparkSession.sparkContext.broadcast(common.toArrow()), _id_type(vocabulary)
-
-    def join_ids(ids, words, rare):
-        known = resident.value
-        rows = pc.index_in(words.flatten(), known["word"]).fill_null(-1).to_numpy().copy()
-        rare = rare.flatten()
-        rows[rows < 0] = known.num_rows + np.arange(len(rare))
-        packed, bounds = flat_bytes(pa.concat_arrays([*known["packed"].chunks, rare]).take(rows))
-        tokens = packed.view(id_type)
-        firsts = bounds[np.append(0, np.cumsum(words.value_lengths()))] // tokens.itemsize
-        return ids, pa.ListArray.from_arrays(firsts, tokens.astype(np.int32))
-
-    return map_batches(
-        with_findings(texts, rare).select("id", words.alias("words"), "rare"),
-        join_ids,
-        f"`{id_col}` {type_of(docs, id_col)}, ids array<int>",
-    )
+    ranked = store(counts.orderBy(F.desc("count"), F.length("word"), "word").limit(size))
+    spread = ranked.repartition(worded.sparkSession.sparkContext.defaultParallelism)
+    table = word_table(spread, vocabulary).toArrow()
+    return table.take(pc.index_in(ranked.toArrow()["word"], table["word"])).combine_chunks()
+
+
+def _pack_slots(slots: np.ndarray) -> bytes:
+    """Small numbers in few bytes, the way that UTF-8 writes code points."""
+    return str(slots.astype("<i4"), "utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+
+
+def _unpack_slots(packed: bytes) -> np.ndarray:
+    code_points = packed.decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass")
+    return np.frombuffer(code_points, "<i4")
+
+
+def _outlines(worded: DataFrame, common: Broadcast) -> DataFrame:
+    """Each text as its `rare` words and an `outline`: per word, its rank if common and else 0."""
+
+    def join_common(ids, words):
+        slots = pc.index_in(words.flatten(), common.value["word"]).fill_null(-1).to_numpy() + 1
+        firsts = np.append(0, np.cumsum(words.value_lengths()))
+        rare_firsts = np.append(0, np.cumsum(slots == 0))[firsts]
+        rare = pa.ListArray.from_arrays(rare_firsts, words.flatten().filter(slots == 0))
+        return ids, list(map(_pack_slots, np.split(slots, firsts[1:-1]))), rare
+
+    schema = f"id {type_of(worded, 'id')}, outline binary, rare array<string>"
+    return map_batches(worded, join_common, schema)
+
+
+def _rare_ids(outlines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per text, the packed ids of its rare words, in the order of their positions."""
+
+    def looked_up() -> DataFrame:
+        placed = outlines.select("text", F.posexplode("rare").alias("position", "word"))
+        table = store(word_table(placed.select("word").distinct(), vocabulary))
+        return spread_join(placed, table, ["word"], "inner", unique="right").drop("word")
+
+    in_order = F.sort_array(F.collect_list(F.struct("position", "packed")))["packed"]
+    rare_ids = F.concat_ws("", in_order.cast("array<string>")).cast("binary").alias("rare_ids")
+    placed = store_only(outlines.sparkSession, looked_up)
+    return placed.repartition("text").groupBy("text").agg(rare_ids)
 
 
 def decode(
@@ -110,24 +156,32 @@ def decode(
 ) -> DataFrame:
     """Replace a column of token ids by the text that they spell.
 
-    Tokens are joined to the broadcast table of pieces, which keeps their order, so nothing is
-    shuffled. Null and unknown ids spell nothing, a null list is the empty text, and bytes that are
-    not UTF-8 become U+FFFD. Other columns are kept, except one that is already named `text_col`.
+    Tokens are joined, several to a row, to the broadcast table of pieces. That keeps their order,
+    so nothing is shuffled. Null and unknown ids spell nothing, a null list is the empty text, and
+    bytes that are not UTF-8 become U+FFFD. Other columns are kept, but for one named `text_col`.
     """
     replaced = (ids_col.lower(), text_col.lower())
     kept = [name for name in encoded.columns if name.lower() not in replaced]
     fields = (F.col(f"`{name}`").alias(f"kept_{at}") for at, name in enumerate(kept))
-    # Only the first token of a text carries its row, which thereby marks where the text begins.
-    row = F.array(F.struct(F.lit(True).alias("opens"), *fields)).alias("row")
-    ids = F.coalesce(F.col(ids_col), F.array()).alias("id")
-    pieces = small_table(encoded.sparkSession, vocabulary.pieces.items(), "id int, piece binary")
-    tokens = encoded.select(F.inline(F.arrays_zip(row, ids))).toDF("row", "id")
-    spelled = tokens.join(F.broadcast(pieces), "id", "left").select("row", "piece")
+    lanes, ids = range(TOKENS_ABREAST), F.col(ids_col)
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size(ids) - 1, F.lit(0)), F.lit(len(lanes)))
+    runs = F.transform(starts, lambda start: F.array(*(F.get(ids, start + lane) for lane in lanes)))
+    # Only the first run of a text carries its row, which thereby marks where the text begins.
+    row = F.array(F.struct(F.lit(True).alias("opens"), *fields))
+    tokens = encoded.select(F.inline(F.arrays_zip(row, runs))).toDF("row", "run")
 
-    def glue_pieces(batches):
+    pieces = small_table(encoded.sparkSession, vocabulary.pieces.items(), "id int, piece binary")
+    pieces = F.broadcast(store(pieces.coalesce(1)))
+    for lane in lanes:
+        own = pieces.toDF(f"id_{lane}", f"piece_{lane}")
+        tokens = tokens.join(own, F.col("run")[lane] == F.col(f"id_{lane}"), "left")
+    spelling = F.concat(*(F.coalesce(f"piece_{lane}", F.lit(b"")) for lane in lanes))
+    spelled = tokens.select("row", spelling.alias("spelling"))
+
+    def glue_runs(batches):
         open_row, open_text = [], bytearray()
         for batch in batches:
-            data, bounds = flat_bytes(batch["piece"])
+            data, bounds = flat_bytes(batch["spelling"])
             opening = np.flatnonzero(batch["row"].is_valid())
             rest, *texts = np.split(data, bounds[opening])
             open_text += rest.data
@@ -139,6 +193,6 @@ def decode(
         for last in open_row:
             yield last, [str(open_text, "utf-8", "replace")]
 
-    glued = map_stream(spelled, glue_pieces, f"row {type_of(spelled, 'row')}, text string")
+    glued = map_stream(spelled, glue_runs, f"row {type_of(spelled, 'row')}, text string")
     restored = (F.col(f"row.kept_{at}").alias(name) for at, name in enumerate(kept))
     return glued.select(*restored, F.col("text").alias(text_col))

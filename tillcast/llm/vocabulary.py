@@ -14,14 +14,14 @@ from tillcast.errors import TillcastError
 # Bytes that a vocabulary file writes as themselves; the others count on from U+0100.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Unicode's white space.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 # The planes that hold letters and digits, without ASCII and the surrogates.
 CODE_POINTS = (range(0x80, 0xD800), range(0xF900, 0x40000))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`merges` gives, for two neighbouring ids, the rank of their merge and the id that it makes."""
+    """`merges` gives, for two neighbouring ids, the rank of their merge and its result."""
 
     pieces: dict[int, bytes]
     byte_ids: list[int]
@@ -34,7 +34,9 @@ class Vocabulary:
             return [self.added[word]]
         ids, merge_of = [*(self.byte_ids[byte] for byte in word.encode()), None], self.merges.get
         before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        queue = [(merge, at) for at, pair in enumerate(zip(ids, ids[1:])) if (merge := merge_of(pair))]
+        queue = [
+            (merge, at) for at, pair in enumerate(zip(ids, ids[1:])) if (merge := merge_of(pair))
+        ]
         heapq.heapify(queue)
         while queue:
             merge, at = heapq.heappop(queue)
@@ -98,8 +100,11 @@ def word_pattern(vocabulary: Vocabulary) -> str:
     """
     letter, digit = _unicode_class("L", "a"), _unicode_class("N", "1")
     added = "|".join(map(re.escape, sorted(vocabulary.added, key=len, reverse=True))) or "(?!)"
+    # The branches for Latin letters and for a lone stop or comma are only quicker ways to a match.
+    latin = "".join(filter(str.isalpha, map(chr, range(256))))
     return (
-        rf"{added}| ?[a-z{letter}]++|'(?:s|t|re|ve|m|ll|d)| ?[{digit}]++"
+        rf"{added}| ?(?>[{latin}]+)(?![^\x00-\xff])|[.,](?= )"
+        rf"| ?[{letter}]++|'(?:s|t|re|ve|m|ll|d)| ?[{digit}]++"
         rf"| ?(?:(?!{added})[^{SPACE}{letter}{digit}])++"
         rf"|[{SPACE}]+(?={added}|[{SPACE}]|\z)|[{SPACE}]"
     )

@@ -45,7 +45,8 @@ def test_the_classifiers_agree_with_labels_that_they_have_not_seen(spark, sample
     quality = jobs.quality_scores(spark, folder).join(labels, "doc_id").toPandas()
     assert quality.kept[quality.quality == 1].mean() > 0.99
     assert quality.kept[quality.quality == 0].mean() < 0.05
-    toxicity = jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = jobs.toxicity_scores(spark, folder).where("held_out")
+    toxicity = held_out.join(labels, "doc_id").toPandas()
     assert toxicity.predicted[toxicity.toxic == 1].mean() > 0.7
     assert toxicity.predicted[toxicity.toxic == 0].mean() < 0.03
 

@@ -66,7 +66,7 @@ def embedding_duplicates(
 def _crowded_nodes(
     sample: np.ndarray, threshold: float, least: float
 ) -> list[tuple[int, np.ndarray]]:
-    """Per level of the sample's tree, the centres of nodes with `least` points beyond deeper cells."""
+    """Per level of the sample's tree, the centres with `least` points beyond deeper cells."""
     order, levels = cover_tree.build(directions(sample))
     tree, unclaimed, found = CoverTree(sample[order], levels), np.ones(len(sample), np.int64), []
     # Below the first level whose nodes are wholly linked, nothing is gained.

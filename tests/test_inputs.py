@@ -1,17 +1,18 @@
 """Reading the input tables: what is required, what is optional and how values are cleaned."""
 
 import math
+import random
 from datetime import date
 
 import pyarrow as pa
 import pytest
 
 from tests import chain
-from tests.support import expected, rows_of
+from tests.support import assert_same, expected, rows_of
 from tillcast.columns import COVARIATES
 from tillcast.errors import MissingInput
 from tillcast.operators.panel import join_covariates
-from tillcast.plans.preparation import feature_table, joined_panel
+from tillcast.plans.preparation import feature_table, joined_panel, lag_features
 from tillcast.sources.layouts import READINGS, SALES
 from tillcast.sources.tables import conform, read_inputs
 
@@ -82,3 +83,17 @@ def test_a_gap_in_an_unknown_column_drops_the_row(spark, tmp_path):
     tables["stores"] = pa.table({"store_id": [1, 2, 3], "rent": [None, math.nan, 5.0]})
     features = feature_table(spark, chain.write_tables(tmp_path, tables))
     assert rows_of(features.select("store_id").distinct()) == [(3,)]
+
+
+def test_text_keys_and_rows_without_numbers_give_the_same_features(spark, tmp_path):
+    rows = [chain.sale(random.Random(week), 1, dept, week) for dept in (1, 2) for week in range(60)]
+    tables = {"store_covariates": [], "stores": pa.table({"store_id": [1]})}
+    tables["dept_sales"] = [row | {"sale_id": number} for number, row in enumerate(rows)]
+    wanted = expected(chain.write_tables(tmp_path / "numbered", tables), "lag_features")
+
+    as_text = [row | {"store_id": "S1", "dept_id": "0" * row["dept_id"]} for row in rows]
+    found = lag_features(
+        spark, chain.write_tables(tmp_path, {"dept_sales": pa.Table.from_pylist(as_text)})
+    )
+    assert rows_of(found.select("store_id", "dept_id").distinct()) == [("S1", "0"), ("S1", "00")]
+    assert_same(found.select(wanted.column_names[3:]), wanted.select(wanted.column_names[3:]))

@@ -1,16 +1,19 @@
 """Published and batch-wise tables stay whole when a write fails or is repeated."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import rows_of
 from tillcast.errors import TillcastError
+from tillcast.session import concurrently
 from tillcast.sources.batch_tables import AppendTable, KeyedTable, newest_wins
 from tillcast.sources.storage import (
     materialize,
     publish,
     read_published,
+    scratch_scope,
     shared_folder,
     write_table,
 )
@@ -66,3 +69,14 @@ def test_a_keyed_table_reads_the_same_through_its_snapshots(spark, out):
     assert sorted(path.name for path in Path(out, "snapshots").iterdir()) == ["batch=1", "batch=3"]
     for before in range(1, 6):
         assert dict(rows_of(table.read(before))) == states[before]
+
+
+def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *concurrently(spark, [stored_file])]
+        assert all(map(Path.exists, inside))
+    assert before.exists() and stored_file().exists() and not any(map(Path.exists, inside))

@@ -15,6 +15,8 @@ HISTORY_ROWS = max(*LAGS, *WINDOWS)
 WEEKS_PER_YEAR = 52
 
 CALENDAR = ("year", "month", "weekofyear", "dayofweek", "is_month_start", "is_month_end", "quarter")
+# The calendar features by which the feature table is partitioned.
+PERIOD = ("year", "quarter")
 COVARIATES = ("temperature", "fuel_price", "cpi", "unemployment")
 LAG_FEATURES = tuple(f"lag_{rows}" for rows in LAGS)
 ROLLING_FEATURES = tuple(f"rolling_{stat}_{rows}" for stat in ("mean", "std") for rows in WINDOWS)

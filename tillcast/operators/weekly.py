@@ -21,6 +21,16 @@ def date_totals(sales: DataFrame, by: Sequence[str] = (), value: str = LABEL) ->
     return sales.where(all_present(keys)).groupBy(*keys).agg(*sales_totals(value))
 
 
+def on_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows whose `week_date`, null included, is in a one-column table of dates.
+
+    The calendar bounds the distinct dates, so they are gathered and the test reaches the scan.
+    """
+    days = [day for (day,) in dates.toDF("day").distinct().selectExpr("unix_date(day)").collect()]
+    listed = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
+    return df.where(f"week_date IN ({listed or 'NULL'}) OR {None in days} AND week_date IS NULL")
+
+
 def in_weeks(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     """The dated rows of the non-null groups, with the number of their Monday-ending `week`."""
     return sales.where(all_present([*by, "week_date"])).withColumn("week", week_number("week_date"))

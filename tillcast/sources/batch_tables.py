@@ -30,6 +30,15 @@ class AppendTable:
         if not self.has(batch):
             write_table(rows, f"{self.path}/batch={batch}")
 
+    def append_unseen(self, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Add as the next batch the rows whose `identity` the table does not hold yet."""
+        last = self.last_batch()
+        if last is not None:
+            seen = self.read().select(F.struct(*identity).alias("_seen")).distinct()
+            rows = rows.join(seen, F.struct(*identity) == F.col("_seen"), "left_anti")
+        if last is None or not rows.isEmpty():
+            self.append(rows, 0 if last is None else last + 1)
+
     def _started(self, after: int | None, before: int | None) -> list[int]:
         return [
             batch
@@ -89,8 +98,8 @@ class KeyedTable:
         found = (self.changes.last_batch(before), self.snapshots.last_batch(before))
         return max((batch for batch in found if batch is not None), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a batch."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was before a batch. With `keys`, only those are combined."""
         snapshot = self.snapshots.last_batch(before)
         pending = self.changes.batches(snapshot, before)
         if snapshot is None:
@@ -99,6 +108,8 @@ class KeyedTable:
             rows, parts = self.snapshots.read_batches([snapshot]), 1 + len(pending)
             if pending:
                 rows = rows.unionByName(self.changes.read_batches(pending))
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
         return rows.drop("batch") if parts == 1 else self.combine(rows)
 
 

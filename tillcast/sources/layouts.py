@@ -43,7 +43,7 @@ class Layout:
     def table_fields(self) -> tuple[Field, ...]:
         if self.row_id is None:
             return self.fields
-        return (Field(self.row_id, "bigint", required=True), *self.fields, RECEIVED_AT)
+        return (Field(self.row_id, "bigint"), *self.fields, RECEIVED_AT)
 
 
 STORE = Field("store_id", "bigint", ("Store",), required=True)

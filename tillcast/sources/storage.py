@@ -19,8 +19,8 @@ from tillcast.session import is_local
 SHARED_FOLDER = "spark.checkpoint.dir"
 SCOPE = "tillcast.scratchScope"
 MARKER = "_SUCCESS"
-# What Spark puts in the folder of a table or a saved model.
-OWN_FILE = re.compile(r"part-.*\.parquet|_temporary|metadata|stages")
+# What Spark puts in the folder of a table.
+OWN_FILE = re.compile(r"part-.*\.parquet|_temporary|year=\d+")
 _CHOOSING_FOLDER = threading.Lock()
 
 
@@ -41,6 +41,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another name, which must be free."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise TillcastError(f"could not move {source} to {target}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to the end."""
     return exists(spark, f"{path}/{MARKER}")
@@ -74,7 +81,7 @@ def numbered_children(spark: SparkSession, path: str, prefix: str = "") -> list[
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Stop unless `path` is free or holds an earlier table or model, whole or half-written."""
+    """Stop unless `path` is free or holds an earlier table, whole or half-written."""
     if not is_complete(spark, path) and not all(map(OWN_FILE.fullmatch, _children(spark, path))):
         raise TillcastError(f"{path} holds files that are not a stored result; not replacing it")
 
@@ -127,12 +134,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_table(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Store `df` as Parquet, by default in place of an earlier result, and read it back."""
-    require_replaceable(df.sparkSession, path)
+    spark = df.sparkSession
+    require_replaceable(spark, path)
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode=mode)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+    stored = spark.read.schema(df.schema).parquet(path)
+    if not partition_by:
+        return stored
+    if not any("=" in name for name in _children(spark, path)):
+        # Without rows there is no partition, and so no file that records the schema.
+        return write_table(df.limit(0), path, "append")
+    return stored.select(df.columns)
 
 
 def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The input tables: `<input folder>/<table>.parquet`, each one Parquet file or a folder of them."""
+"""The input tables: `<input folder>/<table>.parquet`, each one Parquet file or a folder of them.
+
+A folder into which files have been merged serves as an input folder too, with its newest versions.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,12 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.columns import SERIES
 from tillcast.errors import MissingInput
 from tillcast.functions.cleaning import as_flag, nan_to_null
 from tillcast.session import concurrently
 from tillcast.sources.layouts import LAYOUTS, SALES, Field, Layout
+from tillcast.sources.parted_tables import PartedTable
 from tillcast.sources.storage import exists
 
+# What a merge notes about each row; none of it describes sales, readings or stores.
+MERGE_NOTES = {"file_id", "outcome"}
+
 
 class Inputs(NamedTuple):
     """The three tables that a forecast is made from."""
@@ -27,6 +35,19 @@ def table_path(input_dir: str, table: str) -> str:
     return f"{input_dir}/{table}.parquet"
 
 
+def merged_table(spark: SparkSession, folder: str, layout: Layout) -> PartedTable:
+    """The table that the merges into `folder` maintain."""
+    return PartedTable(spark, f"{folder}/merged/{layout.table}")
+
+
+def table_location(spark: SparkSession, input_dir: str, layout: Layout) -> str:
+    """An input's `table_path` or, if only merges have made it, the record of its newest version."""
+    path = table_path(input_dir, layout.table)
+    if exists(spark, path):
+        return path
+    return merged_table(spark, input_dir, layout).latest_path() or path
+
+
 def require_paths(spark: SparkSession, paths: Sequence[str]) -> None:
     """Stop, naming all of them, if any of `paths` is missing."""
     missing = [path for path in paths if not exists(spark, path)]
@@ -59,6 +80,8 @@ def _typed(field: Field, stored_type: str) -> Column:
     column = F.col(field.name)
     if field.dtype == "flag":
         return as_flag(column, stored_type)
+    if field.name in SERIES and stored_type == "string":
+        return column
     column = column.cast(field.dtype)
     return nan_to_null(column) if field.dtype == "double" else column
 
@@ -66,23 +89,33 @@ def _typed(field: Field, stored_type: str) -> Column:
 def conform(df: DataFrame, layout: Layout) -> DataFrame:
     """Check a table against its layout and give its known columns their names and types.
 
-    NaN becomes null and flags become integers. Unknown columns pass unchanged.
+    NaN becomes null and flags become integers. Stores and departments that are stored as text stay
+    text. Rows without a number get a hash of their values. Unknown columns pass unchanged.
     """
     fields = layout.table_fields
+    if MERGE_NOTES <= set(df.columns):
+        df = df.drop(*{*MERGE_NOTES, "received_at"} - {field.name for field in fields})
     df = normalize_columns(df, fields)
     require_columns(df, [field.name for field in fields if field.required], layout.table)
     stored = dict(df.dtypes)
-    return df.withColumns(
-        {field.name: _typed(field, stored[field.name]) for field in fields if field.name in stored}
-    )
+    typed = {f.name: _typed(f, stored[f.name]) for f in fields if f.name in stored}
+    if layout.row_id and layout.row_id not in stored:
+        typed[layout.row_id] = F.xxhash64(*typed.values())
+    return df.withColumns(typed)
 
 
 def read_tables(spark: SparkSession, input_dir: str, *layouts: Layout) -> list[DataFrame]:
     """Read some of the inputs, checking first that all of them are there."""
-    paths = [table_path(input_dir, layout.table) for layout in layouts]
-    require_paths(spark, paths)
-    tables = concurrently(spark, (partial(spark.read.parquet, path) for path in paths))
-    return [conform(table, layout) for table, layout in zip(tables, layouts, strict=True)]
+    paths = {layout: table_location(spark, input_dir, layout) for layout in layouts}
+    require_paths(spark, list(paths.values()))
+
+    def read(layout: Layout) -> DataFrame:
+        if paths[layout] == table_path(input_dir, layout.table):
+            return conform(spark.read.parquet(paths[layout]), layout)
+        merged = merged_table(spark, input_dir, layout)
+        return conform(merged.read(merged.version(paths[layout])), layout)
+
+    return concurrently(spark, (partial(read, layout) for layout in layouts))
 
 
 def read_sales(spark: SparkSession, input_dir: str) -> DataFrame:

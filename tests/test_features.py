@@ -116,3 +116,18 @@ def test_refreshes_leave_the_table_that_a_rebuild_gives(spark, awkward_dir, tmp_
     assert_same(incremental_feature_refresh(spark, awkward_dir, out), touched)
     stored = history_table(spark, out).read().drop("outcome")
     assert_same(stored, expected(awkward_dir, "sales_history"))
+
+
+def test_rows_loaded_later_count_whenever_they_are_stamped(spark, awkward_dir, tmp_path, out):
+    incremental_feature_refresh(spark, awkward_dir, out)
+    sales = chain.awkward_tables()["dept_sales"]
+    last = max(row["received_at"] for row in sales)
+    sales += [
+        row | {"sale_id": -row["sale_id"], "received_at": last + timedelta(hours=hours)}
+        for row, hours in zip(sales, (-9000, -1, 0, 1))
+    ]
+    folder = chain.write_tables(tmp_path, {"dept_sales": sales})
+    assert incremental_feature_refresh(spark, folder, out).where(
+        "outcome = 'inserted'"
+    ).count() == 4
+    assert_same(history_table(spark, out).read().drop("outcome"), expected(folder, "sales_history"))

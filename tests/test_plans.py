@@ -1,13 +1,16 @@
 """The physical plans keep the shapes that let the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tests.support import plan_of, settings
 from tillcast.catalog import JOBS
+from tillcast.operators import panel, skew
 from tillcast.operators.csv_parsing import check_files, parse_lines, rejected_lines
 from tillcast.operators.features import complete_rows
+from tillcast.plans.preparation import build_split
 from tillcast.sources.deliveries import read_deliveries
 from tillcast.sources.layouts import LAYOUTS
 from tillcast.sources.storage import materialize
@@ -46,6 +49,29 @@ def test_all_features_come_from_one_shuffle_and_one_window(spark, awkward_dir):
     assert "PushedFilters: [IsNotNull(store_id), IsNotNull(dept_id), IsNotNull(week_date)]" in plan
 
 
+def test_without_broadcasts_each_input_is_searched_for_hot_keys_once(
+    spark, awkward_dir, monkeypatch
+):
+    searched, thinned = [], skew.thinned
+
+    def watched(outline, *limit):
+        searched.extend(Path(file).stem for file in outline.inputFiles() if "awkward" in file)
+        return thinned(outline, *limit)
+
+    for module in (skew, panel):
+        monkeypatch.setattr(module, "thinned", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        JOBS["feature_table"](spark, awkward_dir)
+        assert sorted(searched) == ["dept_sales", "store_covariates"]
+        plan = plan_of(complete_rows(read_inputs(spark, awkward_dir)))
+    assert (shuffles(plan), plan.count("Window ["), plan.count("FileScan")) == (4, 1, 3)
+
+
+def test_a_test_set_reads_only_its_quarters(spark, awkward_dir, out):
+    plan = plan_of(build_split(read_inputs(spark, awkward_dir), out).test)
+    assert re.search(r"PartitionFilters: \[[^]]*year", plan)
+
+
 def test_scans_read_only_the_columns_in_use(spark, awkward_dir):
     plan = plan_of(JOBS["dept_trend"](spark, awkward_dir))
     assert "ReadSchema: struct<dept_id:bigint,week_date:date,weekly_sales:double>" in plan

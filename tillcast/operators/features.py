@@ -22,7 +22,7 @@ from tillcast.functions.calendar import calendar_columns
 from tillcast.functions.cleaning import all_present
 from tillcast.functions.history import history_columns
 from tillcast.operators.ordering import look_back
-from tillcast.operators.panel import join_covariates, join_stores, panel_outline
+from tillcast.operators.panel import Outlines, join_covariates, join_stores, outlines_of
 from tillcast.operators.skew import spread_join
 from tillcast.sources.tables import Inputs
 
@@ -81,7 +81,7 @@ def drop_incomplete(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     return df.dropna(subset=[name for name in df.columns if name not in ignore])
 
 
-def complete_rows(inputs: Inputs) -> DataFrame:
+def complete_rows(inputs: Inputs, outlines: Outlines | None = None) -> DataFrame:
     """The panel rows that miss nothing but covariates, with their keys, label and 24 features.
 
     Two kinds of rows go before the window, since no surviving row can look back at them: those
@@ -90,9 +90,10 @@ def complete_rows(inputs: Inputs) -> DataFrame:
     """
     sales = inputs.sales.where(all_present(SALES_KEY))
     described = drop_incomplete(inputs.stores).select("store_id")
-    outline = panel_outline(sales, inputs.covariates)
-    panel = join_stores(join_covariates(sales, inputs.covariates), described, "inner", outline)
-    warmed_up = with_history(panel, complete_only=True, outline=outline)
+    outlines = outlines or outlines_of(sales, inputs.covariates)
+    informed = join_covariates(sales, inputs.covariates, outlines)
+    panel = join_stores(informed, described, "inner", outlines.panel)
+    warmed_up = with_history(panel, complete_only=True, outline=outlines.panel.dropna())
     complete = drop_incomplete(warmed_up, ignore=[*ROW_IDS, *COVARIATES, *HISTORY_FEATURES])
     return with_calendar(complete).select(*row_ids(panel), *SALES_KEY, LABEL, *FEATURES)
 

@@ -6,16 +6,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import COVARIATES, STORE_WEEK
+from tillcast.columns import COVARIATES, SALES_KEY, STORE_WEEK
 from tillcast.functions.cleaning import merge_flags
 from tillcast.operators.quantiles import exact_quantiles
-from tillcast.operators.skew import fits_broadcast, hot_keys, join_on, spread_join
+from tillcast.operators.skew import (
+    fits_broadcast,
+    hot_keys,
+    hot_rows,
+    join_on,
+    spread_join,
+    thinned,
+)
 from tillcast.sources.storage import materialize, small_table
 from tillcast.sources.tables import Inputs
 
 FLAG = {"is_holiday": "int"}
 MEASURES = dict.fromkeys(COVARIATES, "double")
 MANY_READINGS = 1_000
+MEDIAN = "covariate string, n_values bigint, n_missing bigint, fill_value double"
 
 
 class Median(NamedTuple):
@@ -44,30 +52,63 @@ def _suffixed(
     )
 
 
-def join_covariates(sales: DataFrame, covariates: DataFrame) -> DataFrame:
+class Outlines(NamedTuple):
+    """Stand-ins for the sales, the readings and their join when looking for hot keys."""
+
+    sales: DataFrame | None = None
+    readings: DataFrame | None = None
+    panel: DataFrame | None = None
+
+
+NO_OUTLINES = Outlines()
+
+
+def repeated_readings(covariates: DataFrame) -> DataFrame:
+    """An outline of the readings: just the stores and dates that have very many."""
+    above = min(MANY_READINGS, hot_rows(covariates.sparkSession))
+    none = covariates.selectExpr(*STORE_WEEK, "1L").limit(0)
+    return (hot_keys(covariates, STORE_WEEK, above) or none).toDF(*STORE_WEEK, "_stands_for")
+
+
+def outlines_of(
+    sales: DataFrame, covariates: DataFrame, repeated: DataFrame | None = None
+) -> Outlines:
+    """Outlines from one look at each input, so that no later step scans or joins to find hot keys.
+
+    The panel's is the sales rows, weighted where a much `repeated` reading will multiply them.
+    """
+    repeated = repeated or repeated_readings(covariates)
+    rows = join_on(sales.select(*SALES_KEY), F.broadcast(repeated), STORE_WEEK, "left", True)
+    rows = rows.fillna(1, ["_stands_for"]).withColumn("_readings", F.col("_stands_for"))
+    if not fits_broadcast(covariates):
+        rows = materialize(thinned(rows))
+    unjoined = rows.withColumn("_stands_for", F.expr("_stands_for div _readings"))
+    return Outlines(unjoined, repeated, rows)
+
+
+def join_covariates(
+    sales: DataFrame,
+    covariates: DataFrame,
+    outlines: Outlines = NO_OUTLINES,
+    keys: tuple[str, ...] = STORE_WEEK,
+) -> DataFrame:
     """One row per sales row and reading of its store and date; a row without any stays once.
 
     A null key matches a null key. A week is a holiday if either side says so.
     """
     left = ensure_columns(sales.drop("received_at"), FLAG)
     right = ensure_columns(covariates.drop("received_at"), FLAG | MEASURES)
-    joined = spread_join(*_suffixed(left, right, STORE_WEEK), STORE_WEEK, match_nulls=True)
+    joined = spread_join(
+        *_suffixed(left, right, keys),
+        keys,
+        match_nulls=True,
+        outline=outlines.sales,
+        right_outline=outlines.readings,
+    )
     flags = ("is_holiday_x", "is_holiday_y")
     return joined.withColumn("is_holiday", merge_flags(*flags)).drop(*flags)
 
 
-def panel_outline(sales: DataFrame, covariates: DataFrame) -> DataFrame:
-    """A stand-in for the panel when looking for hot keys, so that no join has to run twice.
-
-    It is the sales rows, weighted where a much repeated reading will multiply them.
-    """
-    repeated = hot_keys(covariates, STORE_WEEK, MANY_READINGS)
-    if repeated is None:
-        return sales
-    weights = F.broadcast(repeated.withColumnRenamed("_rows", "_stands_for"))
-    return join_on(sales, weights, STORE_WEEK, "left", match_nulls=True).fillna(1, ["_stands_for"])
-
-
 def join_stores(
     df: DataFrame, stores: DataFrame, how: str = "left", outline: DataFrame | None = None
 ) -> DataFrame:
@@ -76,28 +117,39 @@ def join_stores(
     return spread_join(*_suffixed(df, stores, key), key, how, unique="right", outline=outline)
 
 
-def join_inputs(inputs: Inputs, outline: DataFrame | None = None) -> DataFrame:
+def join_inputs(inputs: Inputs, outlines: Outlines = NO_OUTLINES) -> DataFrame:
     """The panel: every sales row with its readings and its store's attributes."""
     sales, covariates, stores = inputs
-    if outline is None and not fits_broadcast(stores):
-        outline = panel_outline(sales, covariates)
-    return join_stores(join_covariates(sales, covariates), stores, outline=outline)
+    if outlines is NO_OUTLINES and not fits_broadcast(stores):
+        outlines = outlines_of(sales, covariates)
+    return join_stores(join_covariates(sales, covariates, outlines), stores, outline=outlines.panel)
 
 
-def weighted_readings(sales: DataFrame, covariates: DataFrame) -> DataFrame:
+def weighted_readings(
+    sales: DataFrame, covariates: DataFrame, outlines: Outlines = NO_OUTLINES
+) -> DataFrame:
     """The panel's covariates in short: each row stands for `weight` panel rows.
 
     Sales are counted per store and date first, so repeated keys on both sides never multiply.
     """
     counts = sales.groupBy(*STORE_WEEK).agg(F.count("*").alias("weight"))
     readings = ensure_columns(covariates, MEASURES).select(*STORE_WEEK, *COVARIATES)
-    return spread_join(counts, readings, STORE_WEEK, unique="left", match_nulls=True)
+    return spread_join(
+        counts,
+        readings,
+        STORE_WEEK,
+        unique="left",
+        match_nulls=True,
+        right_outline=outlines.readings,
+    )
 
 
-def column_medians(sales: DataFrame, covariates: DataFrame) -> list[Median]:
+def column_medians(
+    sales: DataFrame, covariates: DataFrame, outlines: Outlines = NO_OUTLINES
+) -> list[Median]:
     """The exact median of each covariate over the panel, or 0 where it has no values."""
     histogram = materialize(
-        weighted_readings(sales, covariates)
+        weighted_readings(sales, covariates, outlines)
         .unpivot("weight", list(COVARIATES), "covariate", "value")
         .groupBy("covariate", "value")
         .agg(F.sum("weight").alias("weight"))
@@ -112,8 +164,7 @@ def column_medians(sales: DataFrame, covariates: DataFrame) -> list[Median]:
 
 def medians_table(spark: SparkSession, medians: list[Median]) -> DataFrame:
     """Medians as a table, to report them or to keep them for a later run."""
-    schema = "covariate string, n_values bigint, n_missing bigint, fill_value double"
-    return small_table(spark, medians, schema)
+    return small_table(spark, medians, MEDIAN)
 
 
 def read_medians(table: DataFrame) -> list[Median]:

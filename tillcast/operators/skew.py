@@ -29,19 +29,24 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def thinned(outline: DataFrame, above: int | None = None) -> DataFrame:
+    """A thin share of an outline that still shows which keys have over about `above` rows."""
+    step = max((above or hot_rows(outline.sparkSession)) // PROBES, 1)
+    weight = "_stands_for" if "_stands_for" in outline.columns else "1"
+    kept = outline.where(f"rand(0) * {step} < {weight}")
+    return kept.withColumn("_stands_for", F.expr(f"greatest({weight}, {step})"))
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], above: int | None = None) -> DataFrame | None:
     """The keys with over about `above` rows, each with its estimated `_rows`; None if none has.
 
     This reads only the key columns and counts only a thin share of them, so it shuffles little.
     """
     above = above or hot_rows(df.sparkSession)
-    step = max(above // PROBES, 1)
-    weight = "_stands_for" if "_stands_for" in df.columns else "1"
     found = (
-        df.select(*keys, F.expr(f"{weight} AS _rows"))
-        .where(f"rand(0) * {step} < _rows")
+        thinned(df.select(*keys, *{"_stands_for"} & set(df.columns)), above)
         .groupBy(*keys)
-        .agg(F.expr(f"sum(greatest(_rows, {step})) AS _rows"))
+        .agg(F.sum("_stands_for").alias("_rows"))
         .where(f"_rows > {above}")
         .orderBy(F.desc("_rows"))
         .limit(MAX_HOT_KEYS)
@@ -115,12 +120,14 @@ def spread_join(
     unique: str | None = None,
     match_nulls: bool = False,
     outline: DataFrame | None = None,
+    right_outline: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which no key's rows pile up in one task.
 
     A right side that is small enough is broadcast. Otherwise the rows of a key that is hot on one
     side are dealt into slices, and its rows on the other side are repeated for every slice.
     `unique` names a side, "left" or "right", known to hold each key once, to save counting it.
+    A `right_outline` must hold no key that the right side lacks.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"only inner and left joins can be spread, not {how!r}")
@@ -130,7 +137,7 @@ def spread_join(
     if not match_nulls:
         right = right.dropna(subset=list(keys))
     hot_left = None if unique == "left" else hot_keys(outline or left, keys)
-    hot_right = None if unique == "right" else hot_keys(right, keys)
+    hot_right = None if unique == "right" else hot_keys(right_outline or right, keys)
     salts = []
     if hot_left is not None:
         left, right = _salted(left, right, hot_left, keys, "_left_salt")

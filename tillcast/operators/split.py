@@ -5,11 +5,15 @@ import math
 from bisect import bisect_right
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.columns import PERIOD
+from tillcast.operators.panel import Median
+
 TRAIN_SHARE = 0.8
 
 
@@ -54,11 +58,15 @@ class Timeline:
 
 @dataclass(frozen=True)
 class Split:
-    """A table with its cutoff. All rows of a date fall on one side, so `test` can be empty."""
+    """A table with its cutoff. All rows of a date fall on one side, so `test` can be empty.
+
+    Where known, `medians` are the values that filled the table's gaps.
+    """
 
     table: DataFrame
     timeline: Timeline
     cutoff: datetime.date | None
+    medians: list[Median] | None = None
 
     @property
     def cutoff_date(self) -> Column:
@@ -73,12 +81,20 @@ class Split:
         return F.when(self.in_train, "train").otherwise("test")
 
     @property
+    def _quarters_past_cutoff(self) -> Column:
+        """Lets a table that is partitioned by `PERIOD` skip the other set's folders."""
+        if not set(PERIOD) <= set(self.table.columns):
+            return F.lit(0)
+        years = F.col("year") - F.year(self.cutoff_date)
+        return 4 * years + F.col("quarter") - F.quarter(self.cutoff_date)
+
+    @cached_property
     def train(self) -> DataFrame:
-        return self.table.where(self.in_train)
+        return self.table.where(self.in_train & (self._quarters_past_cutoff <= 0))
 
     @property
     def test(self) -> DataFrame:
-        return self.table.where(~self.in_train)
+        return self.table.where(~self.in_train & (self._quarters_past_cutoff >= 0))
 
     @property
     def train_rows(self) -> int:

@@ -22,7 +22,7 @@ from tillcast.operators.panel import (
     FLAG,
     ensure_columns,
     join_inputs,
-    panel_outline,
+    outlines_of,
     weighted_readings,
 )
 from tillcast.operators.skew import join_on
@@ -118,8 +118,9 @@ def drop_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     # Only the presence of store attributes matters, so long texts stay out of the shuffle.
     attributes = inputs.stores.drop("store_id").columns
     stores = inputs.stores.withColumns({a: F.when(F.col(a).isNotNull(), True) for a in attributes})
-    outline = panel_outline(inputs.sales, inputs.covariates)
-    panel = with_history(join_inputs(inputs._replace(stores=stores), outline), outline=outline)
+    outlines = outlines_of(inputs.sales, inputs.covariates)
+    joined = join_inputs(inputs._replace(stores=stores), outlines)
+    panel = with_history(joined, outline=outlines.panel)
 
     names = (*SALES_KEY, LABEL, *CARRIED, *HISTORY_FEATURES)
     gaps = {name: F.isnull(name) if name in panel.columns else F.lit(False) for name in names}

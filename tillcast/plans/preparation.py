@@ -1,6 +1,7 @@
 """From the three inputs to the feature table and its train and test sets."""
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tillcast.columns import (
     COVARIATES,
     FEATURES,
     PANEL_ROW,
+    PERIOD,
     ROW_IDS,
     SALES_KEY,
     SALES_ROW,
@@ -27,13 +29,21 @@ from tillcast.operators.panel import (
     join_covariates,
     join_inputs,
     medians_table,
+    outlines_of,
 )
 from tillcast.operators.split import Split, split_in_time
 from tillcast.session import concurrently
 from tillcast.sources.batch_tables import KeyedTable, newest_wins
 from tillcast.sources.layouts import READINGS, SALES
 from tillcast.sources.storage import materialize, output_folder, write_table
-from tillcast.sources.tables import Inputs, read_inputs, read_sales, read_tables, require_columns
+from tillcast.sources.tables import (
+    Inputs,
+    read_inputs,
+    read_sales,
+    read_tables,
+    require_columns,
+    table_location,
+)
 
 log = logging.getLogger(__name__)
 
@@ -44,24 +54,27 @@ MICROSECONDS_PER_DAY = 86_400_000_000
 def build_features(inputs: Inputs, folder: str | None = None) -> tuple[DataFrame, list[Median]]:
     """Compute the feature table once; return it with the medians that fill its gaps.
 
-    With a `folder` it is stored there as `feature_table`. Without, the rows go to scratch space
-    while the medians are still being found, and are filled as they are read.
+    With a `folder` it is stored there as `feature_table`, partitioned by year and quarter. Without,
+    the rows go to scratch space while the medians are being found, and are filled as they are read.
     """
+    outlines = outlines_of(inputs.sales, inputs.covariates)
 
     def find_rows() -> DataFrame:
-        rows = complete_rows(inputs)
+        rows = complete_rows(inputs, outlines)
         return rows if folder else materialize(rows)
 
-    find_medians = partial(column_medians, inputs.sales, inputs.covariates)
+    find_medians = partial(column_medians, inputs.sales, inputs.covariates, outlines)
     rows, medians = concurrently(inputs.sales.sparkSession, [find_rows, find_medians])
     features = impute(rows, medians)
-    return write_table(features, f"{folder}/feature_table") if folder else features, medians
+    if folder:
+        features = write_table(features, f"{folder}/feature_table", partition_by=PERIOD)
+    return features, medians
 
 
 def build_split(inputs: Inputs, folder: str | None = None) -> Split:
     """Build the feature table, split it in time and report the row counts."""
     features, medians = build_features(inputs, folder)
-    split = split_in_time(features)
+    split = replace(split_in_time(features), medians=medians)
     panel_rows = medians[0].n_values + medians[0].n_missing
     log.info(
         "dropped %d of %d rows as incomplete; %d features, %d train rows, %d test rows",
@@ -144,7 +157,7 @@ def feature_table(spark: SparkSession, input_dir: str, output_dir: str | None =
     Features are derived before any row is dropped, so a dropped row still serves as history. The
     first 52 rows of a series never appear, as they have no `lag_52`.
     """
-    return build_split(read_inputs(spark, input_dir), output_dir).table
+    return build_split(read_inputs(spark, input_dir), output_folder(spark, output_dir)).table
 
 
 def time_split(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -172,22 +185,24 @@ def incremental_feature_refresh(
 ) -> DataFrame:
     """Bring stored lag and rolling features up to date and return the rows that this touched.
 
-    Each batch of the table is numbered by the last arrival time that it covers, so a run takes in
-    exactly what came since the one before and a repeated run changes nothing. The first run founds
-    the table on the rows older than `recent_days`.
+    A run takes in every row whose `sale_id` is not stored yet, whenever it is said to have arrived.
+    Without any, it changes nothing and returns what the last run did. The first run founds the
+    table on the rows received more than `recent_days` before the newest.
     """
     table = history_table(spark, output_folder(spark, output_dir))
     sales = read_sales(spark, input_dir)
-    require_columns(sales, ["received_at"], SALES.table)
-    arrival = F.unix_micros(as_instant("received_at"))
-    newest = sales.agg(F.max(arrival)).first()[0] or 0
-
-    covered = table.last_batch()
-    if covered is None:
-        covered = newest - recent_days * MICROSECONDS_PER_DAY
-        settled = with_history(sales.where(arrival <= covered).select(*SALES_ROW))
-        table.upsert(settled.withColumn("outcome", F.lit("inserted")), covered)
-    if covered < newest:
-        arrivals = sales.where(arrival > covered)
-        table.upsert(touched_history(table.read(), arrivals, outline=sales), newest)
+    # Rows are told apart by their numbers, so a hash of their values cannot stand in.
+    as_stored = spark.read.parquet(table_location(spark, input_dir, SALES))
+    require_columns(as_stored, ["sale_id", "received_at"], SALES.table)
+
+    if table.last_batch() is None:
+        arrival = F.unix_micros(as_instant("received_at"))
+        newest = sales.agg(F.max(arrival)).first()[0] or 0
+        old = sales.where(arrival <= newest - recent_days * MICROSECONDS_PER_DAY)
+        settled = with_history(old.select(*SALES_ROW))
+        table.upsert(settled.withColumn("outcome", F.lit("inserted")), 0)
+    stored = table.read()
+    arrivals = materialize(sales.select(*SALES_ROW).join(stored, "sale_id", "left_anti"))
+    if not arrivals.isEmpty():
+        table.upsert(touched_history(stored, arrivals, outline=sales), table.last_batch() + 1)
     return table.changes.read_batches([table.last_batch()]).drop("batch")

@@ -1,12 +1,16 @@
 """The tree models, judged by their settings and by held-out accuracy."""
 
+from collections import Counter
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from tests.support import assert_same, expected, rmse_of, rows_of, train_and_test
 from tillcast.columns import FEATURES, HISTORY_FEATURES, LABEL, PANEL_ROW, ROW_IDS
 from tillcast.models import trees
-from tillcast.models.binning import TailBins
+from tillcast.models.binning import tail_bins, tail_quantiles
 from tillcast.models.persistence import load_model, predict
 from tillcast.plans import holdout
 from tillcast.plans.model_studies import forest_depth_tuning, forest_feature_importance
@@ -59,12 +63,18 @@ def test_a_later_tree_adds_the_learning_rate_times_its_mean_residual(spark, mode
 
 
 def test_bins_keep_order_and_part_the_tails_and_rare_values(spark):
-    rows = spark.range(10_000).selectExpr("id - 100 AS x", "int(id < 50) AS rare", "2022 AS fixed")
-    binned = TailBins(rows.columns, 32).fit(rows).transform(rows).toPandas().sort_values("x")
+    rare = (
+        "int(id < 50) AS rare", "int(id < 10) AS rarer", "5 + int(id = 7) - int(id = 9) AS lone"
+    )
+    rows = spark.range(10_000).selectExpr("id - 100 AS x", *rare, "2022 AS fixed")
+    binned = tail_bins(
+        tail_quantiles(rows, rows.columns), 32
+    ).transform(rows).toPandas().sort_values("x")
     sizes = binned.groupby("x_bin").size()
     assert binned.x_bin.is_monotonic_increasing and len(sizes) == 32
     assert max(sizes.iloc[0], sizes.iloc[-1]) < 30 and sizes.max() < 500
     assert (binned.rare_bin.nunique(), binned.fixed_bin.nunique()) == (2, 1)
+    assert (binned.rarer_bin.nunique(), binned.lone_bin.nunique()) == (2, 3)
 
 
 def test_a_forest_on_two_rows_stays_between_their_labels(spark):
@@ -73,15 +83,37 @@ def test_a_forest_on_two_rows_stays_between_their_labels(spark):
     assert all(1000 <= row.pred <= 1001 for row in scored.collect())
 
 
-def test_a_forest_does_not_depend_on_how_its_input_is_partitioned(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(trees, "FOREST_TASK_ROWS", 100)
+def test_a_forest_depends_on_neither_partitions_nor_cores(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(trees, "FIRST_TASK_ROWS", 50)
     rows = spark.createDataFrame(expected(awkward_dir, "feature_table"))
 
-    def scores(partitions):
-        model = trees.random_forest(3, 4).fit(rows.repartition(partitions))
+    def scores(partitions, cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = trees.random_forest(3, trees.TreeSizes(4)).fit(rows.repartition(partitions))
         return predict(model, rows).select(*ROW_IDS, "pred")
 
-    assert_same(scores(2), scores(5))
+    assert_same(scores(2, cores=2), scores(5, cores=8))
+
+
+def test_the_models_keep_their_limits_and_share_their_encoded_rows(spark, monkeypatch):
+    values = np.random.default_rng(0).normal(size=(3000, 2))
+    rows = np.column_stack([values, np.sin(3 * values).sum(axis=1)]).tolist()
+    rows = small_table(spark, rows, f"a double, b double, {LABEL} double")
+    monkeypatch.setattr(trees, "checkpoint", Mock(wraps=trees.checkpoint))
+    monkeypatch.setattr(trees, "tail_quantiles", Mock(wraps=trees.tail_quantiles))
+    kinds = (trees.random_forest, trees.boosted_trees, trees.histogram_boosting)
+    models = [kind(3, trees.TreeSizes(9, 16, 255), ["a", "b"]).fit(rows) for kind in kinds]
+    assert (trees.tail_quantiles.call_count, trees.checkpoint.call_count) == (1, 2)
+
+    forest, boosted, histogram = map(trees.ensemble_of, models)
+    depths = [[tree.depth for tree in model.trees] for model in (forest, boosted, histogram)]
+    assert depths == [[9] * 3, [6] * 3, [5] * 3]
+    assert (forest.getMaxBins(), histogram.getMaxBins()) == (16, 255)
+    histogram.setLeafCol("leaves")
+    for leaves in zip(*(row.leaves for row in models[2].transform(rows).collect())):
+        assert len(set(leaves)) <= 32 and min(Counter(leaves).values()) >= 20
+    full_size = [kind().regressor for kind in kinds]
+    assert [full_size[0].getNumTrees(), *(own.getMaxIter() for own in full_size[1:])] == [100] * 3
 
 
 def test_depth_is_chosen_on_validation_and_tested_once(spark, sample_dir, out):

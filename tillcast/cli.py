@@ -4,17 +4,19 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from tillcast.catalog import JOBS, Job
 from tillcast.errors import TillcastError
+from tillcast.models.trees import SIZES, TreeSizes
 from tillcast.session import build_session
 from tillcast.sources.deliveries import Folders
 from tillcast.sources.storage import write_table
 from tillcast.streaming.runner import Pace
 
 # Parameters of a job that the command line fills in itself; any other becomes an option.
-SUPPLIED = ("spark", "input_dir", "output_dir", "strict", "pace")
+SUPPLIED = ("spark", "input_dir", "output_dir", "strict", "pace", "sizes")
 
 
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
@@ -28,6 +30,10 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     if "pace" in parameters:
         command.add_argument("--interval", help='keep running; poll this often, as in "1 minute"')
         command.add_argument("--files-per-batch", type=int, help="most files to read at a time")
+    if "sizes" in parameters:
+        for size, default in asdict(SIZES).items():
+            flag = f"--{size.replace('_', '-')}"
+            command.add_argument(flag, type=int, default=default, help=f"default: {default}")
     for option in parameters.values():
         if option.name not in SUPPLIED:
             required = option.default is option.empty
@@ -40,30 +46,31 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with a subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tillcast", description="Retail sales forecasting jobs.")
+    parser = argparse.ArgumentParser(prog="tillcast", description="Run one Spark job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job. A job that stores nothing itself has its result stored under its name."""
-    given = vars(build_parser().parse_args(argv))
+    given = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
 
     name = given["job"]
-    parameters = inspect.signature(JOBS[name]).parameters
+    parameters = inspect.signature(jobs[name]).parameters
     given |= {
         "spark": build_session(f"tillcast {name}"),
         "strict": True,
         "pace": Pace(given.get("interval"), given.get("files_per_batch")),
+        "sizes": TreeSizes(**{size: given[size] for size in asdict(SIZES) if size in given}),
     }
     try:
-        result = JOBS[name](**{parameter: given[parameter] for parameter in parameters})
+        result = jobs[name](**{parameter: given[parameter] for parameter in parameters})
         if "output_dir" not in parameters:
             result = write_table(result, f"{given['output_dir']}/{name}")
     except TillcastError as failure:

@@ -3,26 +3,59 @@
 A model is a Spark ML pipeline whose first stage reads all its features and which adds `pred`.
 """
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.errors import MissingInput
 from tillcast.models.moments import Moments
-from tillcast.sources.storage import exists, require_replaceable, small_table
+from tillcast.operators.panel import MEDIAN, Median
+from tillcast.sources.storage import exists, move, next_version, small_table, write_table
 from tillcast.sources.tables import require_columns
 
+CARD = f"name string, rmse double, medians array<struct<{MEDIAN}>>"
+
+
+class Winner(NamedTuple):
+    """A saved model with its name, its test error and the values that filled its features' gaps."""
+
+    model: PipelineModel
+    name: str
+    rmse: float | None
+    medians: list[Median]
+
 
 def model_path(folder: str, name: str) -> str:
     """Where the winner called `name` is saved."""
     return f"{folder}/best_model_{name}"
 
 
-def save_best_model(model: PipelineModel, folder: str, name: str) -> str:
-    """Save a model as `best_model_<name>`, in place of an earlier copy, and return its path."""
-    path = model_path(folder, name)
-    require_replaceable(SparkSession.active(), path)
-    model.write().overwrite().save(path)
-    return path
+def save_best_model(
+    model: PipelineModel,
+    folder: str,
+    name: str,
+    rmse: float | None = None,
+    medians: list[Median] | None = None,
+    rivals: Iterable[str] = (),
+) -> str:
+    """Save a model as `best_model_<name>` and return its path.
+
+    It takes the place of an earlier copy, and of any of its `rivals`, only once it is fully
+    written. Those are kept under `earlier_models`. With `medians`, it can be loaded as a `Winner`.
+    """
+    spark, shelf = SparkSession.active(), f"{folder}/earlier_models"
+    aside = f"{shelf}/v{next_version(spark, shelf)}"
+    model.save(f"{aside}/incoming")
+    if medians is not None:
+        card = small_table(spark, [(name, rmse, [median._asdict() for median in medians])], CARD)
+        write_table(card, f"{aside}/incoming/card")
+    for earlier in {name, *rivals}:
+        if exists(spark, f"{model_path(folder, earlier)}/metadata"):
+            move(spark, model_path(folder, earlier), model_path(aside, earlier))
+    move(spark, f"{aside}/incoming", model_path(folder, name))
+    return model_path(folder, name)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
@@ -32,6 +65,15 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def load_winner(spark: SparkSession, path: str) -> Winner:
+    """Load a model with all that it needs to score raw inputs."""
+    model = load_model(spark, path)
+    if not exists(spark, f"{path}/card"):
+        raise MissingInput(f"the model in {path} was saved without its fill values")
+    name, rmse, medians = spark.read.parquet(f"{path}/card").first()
+    return Winner(model, name, rmse, [Median(*median) for median in medians])
+
+
 def predict(model: PipelineModel, df: DataFrame, name: str = "pred") -> DataFrame:
     """Add the model's value as column `name`. Features are found by name, in any order."""
     require_columns(df, model.stages[0].getInputCols(), "the table to score")

@@ -15,7 +15,14 @@ from tillcast.models.contest import standard_candidates
 from tillcast.models.linear import LinearFit, solve
 from tillcast.models.moments import Moments, moments_by
 from tillcast.models.persistence import load_model, predict, save_best_model
-from tillcast.models.trees import TREES, boosted_trees, histogram_boosting, random_forest
+from tillcast.models.trees import (
+    SIZES,
+    TREES,
+    TreeSizes,
+    boosted_trees,
+    histogram_boosting,
+    random_forest,
+)
 from tillcast.operators.split import Split, split_in_time
 from tillcast.plans.preparation import build_split, read_split
 from tillcast.session import concurrently
@@ -34,10 +41,11 @@ def split_moments(split: Split) -> tuple[Moments, Moments]:
 
 
 class LinearHoldout(NamedTuple):
-    """A split with the least-squares model of its train rows."""
+    """A split with the least-squares model of its train rows, and that model's test error."""
 
     split: Split
     fit: LinearFit
+    rmse: float | None
 
     @property
     def scored(self) -> DataFrame:
@@ -50,7 +58,7 @@ def linear_holdout(split: Split) -> LinearHoldout:
     train, test = split_moments(split)
     fit = solve(train)
     log.info("model linear has test RMSE %s", fit.rmse(test))
-    return LinearHoldout(split, fit)
+    return LinearHoldout(split, fit, fit.rmse(test))
 
 
 def linear_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,33 +69,41 @@ def linear_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     return linear_holdout(read_split(spark, input_dir)).scored.select(*PANEL_ROW, "pred")
 
 
-def _tree_forecast(split: Split, model: Callable[[int], Estimator], trees: int) -> DataFrame:
+def _tree_forecast(
+    split: Split, model: Callable[[int, TreeSizes], Estimator], trees: int, sizes: TreeSizes
+) -> DataFrame:
     if not split.test_rows:
         return split.test.select(*PANEL_ROW, F.lit(None).cast("double").alias("pred"))
-    fitted = model(trees).fit(split.train)
+    fitted = model(trees, sizes).fit(split.train)
     scored = materialize(predict(fitted, split.test).select(*PANEL_ROW, "pred"))
     log.info("model %s has test RMSE %s", model.__name__, scored.agg(rmse()).first()[0])
     return scored
 
 
-def random_forest_forecast(spark: SparkSession, input_dir: str, trees: int = TREES) -> DataFrame:
+def random_forest_forecast(
+    spark: SparkSession, input_dir: str, trees: int = TREES, sizes: TreeSizes = SIZES
+) -> DataFrame:
     """Predict the held-out weeks with one random forest."""
-    return _tree_forecast(read_split(spark, input_dir), random_forest, trees)
+    return _tree_forecast(read_split(spark, input_dir), random_forest, trees, sizes)
 
 
-def boosted_trees_forecast(spark: SparkSession, input_dir: str, trees: int = TREES) -> DataFrame:
+def boosted_trees_forecast(
+    spark: SparkSession, input_dir: str, trees: int = TREES, sizes: TreeSizes = SIZES
+) -> DataFrame:
     """Predict the held-out weeks with one gradient-boosted tree model."""
-    return _tree_forecast(read_split(spark, input_dir), boosted_trees, trees)
+    return _tree_forecast(read_split(spark, input_dir), boosted_trees, trees, sizes)
 
 
 def histogram_boosting_forecast(
-    spark: SparkSession, input_dir: str, trees: int = TREES
+    spark: SparkSession, input_dir: str, trees: int = TREES, sizes: TreeSizes = SIZES
 ) -> DataFrame:
     """Predict the held-out weeks with one boosted model of small steps and well-filled leaves."""
-    return _tree_forecast(read_split(spark, input_dir), histogram_boosting, trees)
+    return _tree_forecast(read_split(spark, input_dir), histogram_boosting, trees, sizes)
 
 
-def blended_forecast(spark: SparkSession, input_dir: str, trees: int = TREES) -> DataFrame:
+def blended_forecast(
+    spark: SparkSession, input_dir: str, trees: int = TREES, sizes: TreeSizes = SIZES
+) -> DataFrame:
     """Put the four models' held-out predictions side by side, with their mean and their spread.
 
     The mean often beats each model, and a wide spread marks a row on which they disagree.
@@ -95,7 +111,7 @@ def blended_forecast(spark: SparkSession, input_dir: str, trees: int = TREES) ->
     split = read_split(spark, input_dir)
     scored = split.test
     if split.test_rows:
-        candidates = standard_candidates(trees).values()
+        candidates = standard_candidates(trees, sizes).values()
         fits = (partial(estimator.fit, split.train) for estimator in candidates)
         for name, model in zip(BLENDED, concurrently(spark, fits), strict=True):
             scored = predict(model, scored, name)
@@ -128,6 +144,6 @@ def saved_model_scoring(
 ) -> DataFrame:
     """Fit and save the linear model, then score every feature row from the saved copy alone."""
     folder = output_folder(spark, output_dir)
-    fit = linear_holdout(build_split(read_inputs(spark, input_dir), folder)).fit
-    saved = save_best_model(fit.as_model(), folder, "linear")
+    split, fit, error = linear_holdout(build_split(read_inputs(spark, input_dir), folder))
+    saved = save_best_model(fit.as_model(), folder, "linear", error, split.medians)
     return score_feature_table(spark, folder, folder, model=saved)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import WEEKS_PER_YEAR
+from tillcast.errors import TrainingFailed
 from tillcast.functions.calendar import week_number
 from tillcast.session import concurrently
 
@@ -20,7 +21,10 @@ MIN_LENGTH = 0.01
 # Unit-length profiles that lie this close together are the same profile.
 SAME_PROFILE = 1e-9
 STARTS = 3
+START_STEPS = 20
 MAX_STEPS = 300
+# Clusters count as settled once at most this share of the profiles is nearer to another's mean.
+MAX_MISPLACED = 0.01
 
 
 def _length(vector: Column) -> Column:
@@ -49,25 +53,26 @@ def _distances(centers: Centers) -> Column:
     return F.transform(listed, lambda to: _length(F.zip_with("profile", to, lambda a, b: a - b)))
 
 
-def _assign(profiles: DataFrame, centers: Centers) -> DataFrame:
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return (
-        profiles.withColumn("distances", _distances(centers))
-        .withColumns({"cluster_id": nearest.cast("int"), "distance": F.array_min("distances")})
-        .drop("distances")
-    )
-
+def _clustered(
+    profiles: DataFrame, keys: Sequence[str], centers: Centers
+) -> tuple[DataFrame, Centers]:
+    """Group the profiles by their nearest center, and measure them against the groups' true means.
 
-def _means(assigned: DataFrame, keys: Sequence[str]) -> Centers:
-    """The mean of each non-empty cluster, in order of the clusters' least keys."""
+    Groups are numbered in order of their least keys. `nearest` is the distance to any group's mean.
+    """
+    group = F.expr("array_position(distances, array_min(distances))")
+    grouped = profiles.withColumn("distances", _distances(centers)).withColumn("group", group)
     mean = vector_to_array(Summarizer.mean(array_to_vector("profile")))
-    clusters = assigned.groupBy("cluster_id").agg(F.min(F.struct(*keys)), mean).drop("cluster_id")
-    return [center for _, center in sorted(clusters.collect())]
-
-
-def _settled(old: Centers, new: Centers) -> bool:
-    moves = (abs(a - b) for before, after in zip(old, new) for a, b in zip(before, after))
-    return len(old) == len(new) and max(moves) < SAME_PROFILE
+    found = grouped.groupBy("group").agg(F.min(F.struct(*keys)).alias("first"), mean.alias("mean"))
+    found = sorted(found.collect(), key=lambda row: row.first)
+    groups, means = [row.group for row in found], [row.mean for row in found]
+    number = F.array_position(F.lit(groups).cast("array<bigint>"), F.col("group")) - 1
+    members = (
+        grouped.withColumns({"cluster_id": number.cast("int"), "distances": _distances(means)})
+        .selectExpr("*", "distances[cluster_id] AS distance", "array_min(distances) AS nearest")
+        .drop("group", "distances")
+    )
+    return members, means
 
 
 def cluster_profiles(
@@ -75,28 +80,26 @@ def cluster_profiles(
 ) -> tuple[DataFrame, Centers]:
     """Give each profile its `cluster_id` and its `distance` to the mean; also return the means.
 
-    The best of a few k-means starts is kept. K-means can leave a cluster empty; the farthest
-    profile then founds a new one, for as long as there are distinct profiles left to do so.
+    The best of a few short k-means starts is carried on until 99% of the profiles have no nearer
+    mean than their own. K-means can leave a cluster empty; the farthest profile then founds a new
+    one, for as long as there are distinct profiles left to do so.
     """
     if profiles.isEmpty():
-        return _assign(profiles, []), []
+        return profiles.selectExpr("*", "0 AS cluster_id", "0D AS distance"), []
     points = profiles.select(array_to_vector("profile").alias("features"))
-    starts = (
-        KMeans(k=clusters, seed=seed, initSteps=5, maxIter=MAX_STEPS, tol=0.0)
-        for seed in range(STARTS)
-    )
+    starts = (KMeans(k=clusters, seed=n, initSteps=5, maxIter=START_STEPS) for n in range(STARTS))
     models = concurrently(profiles.sparkSession, (partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     centers = [center.tolist() for center in best.clusterCenters()]
 
+    misplaced = F.avg((F.col("distance") > F.col("nearest")).cast("int"))
     for _ in range(MAX_STEPS):
-        assigned = _assign(profiles, centers)
-        means = _means(assigned, keys)
-        if len(means) < clusters:
-            farthest = _assign(profiles, means).orderBy(F.desc("distance"), *keys).first()
-            if farthest.distance > SAME_PROFILE:
-                means.append(farthest.profile)
-        if _settled(centers, means):
-            break
-        centers = means
-    return _assign(profiles, centers), centers
+        members, centers = _clustered(profiles, keys, centers)
+        if len(centers) < clusters:
+            farthest = members.orderBy(F.desc("nearest"), *keys).first()
+            if farthest.nearest > SAME_PROFILE:
+                centers.append(farthest.profile)
+                continue
+        if members.agg(misplaced).first()[0] <= MAX_MISPLACED:
+            return members.drop("nearest"), centers
+    raise TrainingFailed(f"the clusters did not settle in {MAX_STEPS} steps")

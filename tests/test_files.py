@@ -74,6 +74,43 @@ def test_files_can_be_merged_bit_by_bit_in_any_order_and_again(spark, awkward_di
     assert set_aside.where("file_id IS NOT NULL").count() == 1
 
 
+def test_later_hand_ins_rewrite_only_their_quarters_and_lose_nothing(
+    spark, awkward_dir, tmp_path, out
+):
+    for name, day in (("a", "2021-02-05"), ("b", "2022-11-04")):
+        lines = ["Store,Dept,Date,Weekly_Sales", f"1,1,{day},0.25", f",1,{day},1", f"broken {name}"]
+        hand_in(tmp_path / name, "train.csv", "\n".join(lines), modified=1_000_000)
+    merges = [ingest.upsert_sales_files(spark, awkward_dir, out, str(tmp_path / n)) for n in "aba"]
+    assert_same(merges[2], merges[1])
+    assert merges[2].count() == merges[0].count()
+    assert merges[2].where("weekly_sales = 0.25").select("file_id").distinct().count() == 2
+    rewritten = Path(out, "merged/dept_sales/rows").glob("v[23]/part=*")
+    assert sorted(path.name for path in rewritten) == ["part=20211", "part=20224"]
+
+    quarantine = spark.read.parquet(f"{out}/loaded/dept_sales/quarantine")
+    assert rows_of(quarantine.select("line_text")) == [("broken a",), ("broken b",)]
+    assert spark.read.parquet(f"{out}/null_keys/dept_sales").dropna(subset="file_id").count() == 2
+
+
+def test_a_scan_reads_and_reports_only_its_own_kind_of_file(spark, awkward_dir, out):
+    ingest.scan_sales_csv(spark, awkward_dir, out)
+    report = spark.read.parquet(f"{out}/file_report")
+    assert rows_of(report.select("file_name").distinct()) == [("train.csv",)]
+
+
+def test_a_resumed_weekly_run_is_not_changed_by_a_run_in_between(
+    spark, awkward_dir, tmp_path, out, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Refresh, "features", None)
+        weekly_refresh_run(spark, awkward_dir, out)
+    hand_in(tmp_path / "other", "train.csv", "Store,Dept,Date,Weekly_Sales\n20,1,2023-05-05,99999")
+    weekly_refresh_run(spark, awkward_dir, out, files=str(tmp_path / "other"))
+
+    wanted = expected(chain.write_merged_tables(awkward_dir, tmp_path), "next_week_forecast")
+    assert_same(weekly_refresh_run(spark, awkward_dir, out).drop("history_rows"), wanted)
+
+
 def test_a_stopped_weekly_run_resumes_without_redoing_finished_stages(
     spark, awkward_dir, tmp_path, out, monkeypatch
 ):

@@ -4,11 +4,12 @@ import logging
 from pathlib import Path
 
 import pytest
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import functions as F
 
 from tests import chain
 from tests.support import assert_same, expected, rows_of
+from tests.test_files import hand_in
 from tillcast.cli import build_parser, main
 from tillcast.errors import MissingInput, TrainingFailed
 from tillcast.functions.metrics import rmse
@@ -16,7 +17,7 @@ from tillcast.models.contest import best_model, compare_models
 from tillcast.models.linear import LeastSquares, LinearFit
 from tillcast.models.persistence import load_model, predict, save_best_model
 from tillcast.operators.split import split_in_time
-from tillcast.plans import training
+from tillcast.plans import ingest, training
 
 MODELS = ["linear", "random_forest", "boosted_trees", "histogram_boosting"]
 
@@ -49,7 +50,7 @@ def test_it_is_an_error_if_every_model_fails(split):
 
 
 def test_the_saved_winner_reproduces_its_error_in_a_separate_step(spark, awkward_dir, out):
-    assert main(["forecast_training_run", awkward_dir, out, "--trees", "2"]) == 0
+    assert main(["forecast_training_run", awkward_dir, out, "--trees=2", "--forest-depth=5"]) == 0
     board = spark.read.parquet(f"{out}/leaderboard").orderBy("model_no").collect()
     (linear,) = expected(awkward_dir, "stream_model_refresh").to_pylist()
     (winner,) = (row for row in board if row.is_best)
@@ -73,7 +74,7 @@ def test_the_dashboard_survives_a_failed_model_save_and_decomposition(
     spark, awkward_dir, monkeypatch, caplog
 ):
     models = {"linear": LeastSquares(), "broken": Broken(), "calendar": LeastSquares(["month"])}
-    monkeypatch.setattr(training, "standard_candidates", lambda trees: models)
+    monkeypatch.setattr(training, "standard_candidates", lambda trees, sizes: models)
     monkeypatch.setattr(training, "save_best_model", refuse)
     monkeypatch.setattr(training, "national_decomposition", refuse)
     with caplog.at_level(logging.WARNING):
@@ -115,6 +116,50 @@ def test_one_plain_folder_without_optional_columns_is_enough(spark, tmp_path, ou
     assert rows_of(board.select("train_rows", "test_rows", "error")) == [(16, 4, None)] * 4
 
 
+def test_text_keys_and_month_first_dates_with_a_column_that_one_folder_lacks(
+    spark, tmp_path, out, caplog
+):
+    days = [f"{day.month}/{day.day}/{day.year}" for day in map(chain.friday, range(72))]
+    for store, column in (("S1", "Promo_Spend"), ("s1", "CPI")):
+        files = {
+            "train.csv": [
+                "Store,Dept,Date,Weekly_Sales", *(f"{store},x,{day},{day[0]}" for day in days)
+            ],
+            "features.csv": [f"Store,Date,{column}", *(f"{store},{day},1" for day in days)],
+            "stores.csv": ["Store", store],
+        }
+        for name, lines in files.items():
+            hand_in(tmp_path / "in" / store, name, "\n".join(lines))
+    options = ["--trees=1", "--key-type=string", "--date-formats=M/d/yyyy"]
+    assert main(["csv_forecast_run", str(tmp_path / "in"), out, *options]) == 0
+    features = spark.read.parquet(f"{out}/feature_table").groupBy("store_id")
+    assert rows_of(features.agg(F.count("*"), F.max("week_date"))) == [("S1", 20, chain.friday(71))]
+    assert "only some folders have promo_spend, which costs 72 sales rows" in caplog.text
+
+
+def test_the_dashboard_of_all_four_models_on_merged_tables(spark, awkward_dir, tmp_path, out):
+    for merge in (
+        ingest.upsert_sales_files, ingest.upsert_covariate_files, ingest.upsert_store_files
+    ):
+        merge(spark, awkward_dir, out)
+    totals = training.dashboard_tables(spark, out, trees=1)
+    assert rows_of(totals.select("model").distinct()) == sorted(zip(MODELS))
+    wanted = expected(chain.write_merged_tables(awkward_dir, tmp_path), "stream_forecast_errors")
+    wanted = wanted.drop_columns("rmse")
+    assert_same(totals.where("model = 'linear'").select(wanted.column_names), wanted, 1e-4)
+
+
+def test_a_new_winner_displaces_its_rivals_only_once_it_is_saved(spark, out, monkeypatch):
+    model = LinearFit(0.0, {"a": 1.0}).as_model()
+    earlier = save_best_model(model, out, "linear")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(PipelineModel, "save", refuse)
+        save_best_model(model, out, "linear", rivals=MODELS)
+    assert len(load_model(spark, earlier).stages) == 2
+    save_best_model(model, out, "boosted_trees", rivals=MODELS)
+    assert [path.name for path in Path(out).glob("best_model_*")] == ["best_model_boosted_trees"]
+
+
 def test_a_saved_model_is_replaced_and_finds_its_features_by_name(spark, out):
     save_best_model(LinearFit(0.0, {"a": 0.0}).as_model(), out, "linear")
     path = save_best_model(LinearFit(-1.5, {"a": 2.0, "b": -1e-20}).as_model(), out, "linear")

@@ -1,5 +1,6 @@
 """The weekly routine, from handed-in files to published forecasts."""
 
+import zlib
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +14,7 @@ from tillcast.models.outlook import forecast_ahead, series_ends
 from tillcast.models.persistence import moments_table, read_moments, save_best_model
 from tillcast.operators.csv_parsing import absent_fields
 from tillcast.operators.panel import medians_table, read_medians
-from tillcast.plans.ingest import load_files, merge_files
+from tillcast.plans.ingest import load_files, merge_files, table_dialect
 from tillcast.plans.preparation import build_features
 from tillcast.session import concurrently
 from tillcast.sources.deliveries import delivery_paths
@@ -23,18 +24,26 @@ from tillcast.sources.storage import (
     materialize,
     output_folder,
     publish,
-    read_published,
     run_once,
+    small_table,
     write_table,
 )
-from tillcast.sources.tables import Inputs, read_inputs, read_tables, require_paths, table_path
+from tillcast.sources.tables import (
+    Inputs,
+    merged_table,
+    read_inputs,
+    read_sales,
+    require_paths,
+    table_location,
+)
 
 
 @dataclass(frozen=True)
 class Refresh:
     """The stages of one refresh. Each reads only what earlier ones stored, so any can be resumed.
 
-    Merged tables and forecasts are published in `folder`; the rest goes to the `run` folder.
+    Merged tables and forecasts are published in `folder`, which other runs share. The rest goes to
+    the `run` folder, including a note of which merged versions are this run's own.
     """
 
     spark: SparkSession
@@ -43,20 +52,23 @@ class Refresh:
     folder: str
     run: str
 
-    def load(self) -> None:
-        load_files(self.spark, self.files, LAYOUTS, f"{self.run}/files")
+    def load(self, date_formats: str) -> None:
+        dialect = table_dialect(read_sales(self.spark, self.input_dir), date_formats)
+        load_files(self.spark, self.files, LAYOUTS, f"{self.run}/files", dialect)
 
     def merge(self, layout: Layout) -> None:
-        (table,) = read_tables(self.spark, self.input_dir, layout)
         file_rows = self.spark.read.parquet(f"{self.run}/files/{layout.table}")
-        merge_files(table, file_rows, layout, self.folder)
+        version = merge_files(self.input_dir, file_rows, layout, self.folder)
+        note = small_table(self.spark, [(version.path,)], "path string")
+        write_table(note, f"{self.run}/versions/{layout.table}")
 
     def merged(self) -> Inputs:
         def read(layout: Layout) -> DataFrame:
-            table = read_published(self.spark, f"{self.folder}/merged/{layout.table}")
-            return table.select(layout.names)
+            (path,) = self.spark.read.parquet(f"{self.run}/versions/{layout.table}").first()
+            table = merged_table(self.spark, self.folder, layout)
+            return table.read(table.version(path)).select(layout.names)
 
-        return Inputs(*map(read, LAYOUTS))
+        return Inputs(*concurrently(self.spark, (partial(read, layout) for layout in LAYOUTS)))
 
     def features(self) -> None:
         # A column that neither a table nor any file has must not make every row incomplete.
@@ -71,7 +83,8 @@ class Refresh:
         moments = moments_of(features, [*FEATURES, LABEL])
         write_table(moments_table(self.spark, moments), f"{self.run}/moments")
         if moments.rows:
-            save_best_model(solve(moments).as_model(), self.run, "linear")
+            medians = read_medians(self.spark.read.parquet(f"{self.run}/fill_values"))
+            save_best_model(solve(moments).as_model(), self.run, "linear", medians=medians)
 
     def forecast(self) -> None:
         sales, covariates, _ = self.merged()
@@ -85,25 +98,29 @@ class Refresh:
             .join(sizes, list(SERIES))
             .select(*SERIES, "history_rows", "forecast_date", "pred")
         )
-        publish(forecasts, f"{self.folder}/forecasts")
+        publish(write_table(forecasts, f"{self.run}/forecasts"), f"{self.folder}/forecasts")
 
 
 def weekly_refresh_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    files: str | None = None,
+    date_formats: str = "",
 ) -> DataFrame:
     """Merge the new files, rebuild the features, refit and publish next week's forecasts.
 
-    A run is named after the state of its input files. Started again on the same files, it skips
-    the stages that it finished; on changed files, it is a new run.
+    A run is named after the state of its input files. Started again on the same files, it skips the
+    stages that it finished; on changed files, it is a new run. Runs in between do not change it.
     """
     folder, files = output_folder(spark, output_dir), files or input_dir
-    tables = [table_path(input_dir, layout.table) for layout in LAYOUTS]
+    tables = [table_location(spark, input_dir, layout) for layout in LAYOUTS]
     sources = [*tables, *delivery_paths(spark, files)]
     require_paths(spark, sources)
-    run = f"{folder}/runs/{fingerprint(spark, sources)}"
+    run = f"{folder}/runs/{fingerprint(spark, sources)}-{zlib.crc32(date_formats.encode()):X}"
     refresh = Refresh(spark, input_dir, files, folder, run)
 
-    run_once(spark, f"{run}/done/load", refresh.load)
+    run_once(spark, f"{run}/done/load", partial(refresh.load, date_formats))
     merges = (
         partial(run_once, spark, f"{run}/done/{layout.table}", partial(refresh.merge, layout))
         for layout in LAYOUTS
@@ -112,4 +129,4 @@ def weekly_refresh_run(
     run_once(spark, f"{run}/done/features", refresh.features)
     run_once(spark, f"{run}/done/fit", refresh.fit)
     run_once(spark, f"{run}/done/forecast", refresh.forecast)
-    return read_published(spark, f"{folder}/forecasts")
+    return spark.read.parquet(f"{run}/forecasts")

@@ -4,6 +4,8 @@ import os
 import threading
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,15 +13,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import chain
-from tests.support import assert_same, expected, rows_of, settings
+from tests.support import AS_IF_HUGE, assert_same, expected, rows_of, settings
 from tillcast.catalog import JOBS
 from tillcast.columns import LABEL, PANEL_ROW
+from tillcast.errors import MissingInput
 from tillcast.models.linear import LeastSquares, fit_linear
 from tillcast.models.persistence import predict
+from tillcast.operators import skew
 from tillcast.operators.skew import HOT_ROWS_SETTING
 from tillcast.sources.batch_tables import AppendTable
-from tillcast.sources.storage import small_table
+from tillcast.sources.storage import shared_folder, small_table, write_table
 from tillcast.streaming.champion import ChampionScorer, Policy
+from tillcast.streaming.joins import waiting_table
 from tillcast.streaming.runner import Pace, read_stream
 from tillcast.streaming.scoring import learn_from_stream, refreshed_model, score_stream
 
@@ -123,23 +128,90 @@ def test_partners_match_up_to_672_hours_apart_and_are_then_let_go(spark, tmp_pat
 
     pairs = JOBS["stream_covariate_match"](spark, folder, out)
     assert rows_of(pairs.select("sale_id", "reading_id")) == [(0, 1), (0, 2)]
-    waiting = spark.read.load(f"{out}/matched_sales_checkpoint", "statestore", joinSide="left")
-    assert rows_of(waiting.select("value.sale_id")) == [(1,)]
+    waiting = waiting_table(spark, out)
+    assert rows_of(waiting.combine(waiting.read()).where("is_sale").select("sale_id")) == [(1,)]
 
 
-def test_a_hot_store_keeps_its_slices_in_later_weeks_and_runs(spark, tmp_path, out):
+def test_a_store_that_turns_hot_after_the_start_is_split(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(skew, "slice_counts", Mock(wraps=skew.slice_counts))
+
     def arrive(table, row_id, number, weeks):
         at = {"store_id": 1, "received_at": datetime(2021, 1, 1)}
         rows = [at | {row_id: 1000 * number + n, "week_date": day} for n, day in enumerate(weeks)]
         deliver(chain.as_table(table, rows), tmp_path / f"{table}.parquet", number)
 
     for number in (0, 1):
-        arrive("dept_sales", "sale_id", number, [chain.friday(number)] * 100 * (1 + number))
+        arrive("dept_sales", "sale_id", number, [chain.friday(number)] * (10 + 280 * number))
         arrive("store_covariates", "reading_id", number, [chain.friday(1 - number)])
-        with settings(spark, {HOT_ROWS_SETTING: "40"}):
+        with settings(spark, AS_IF_HUGE):
             pairs = JOBS["stream_covariate_match"](spark, str(tmp_path), out)
+        assert skew.slice_counts.called == bool(number)
     assert pairs.count() == pairs.distinct().count() == 300
-    assert rows_of(spark.read.parquet(f"{out}/slicing")) == [(1, None, 3, None)]
+    assert rows_of(skew.slice_counts.call_args.args[0]) == [(1, chain.friday(1), 290)]
+
+
+def newest_first(awkward_dir, tmp_path, *names):
+    for name in names:
+        table = pq.read_table(
+            f"{awkward_dir}/{name}.parquet"
+        ).sort_by([("received_at", "descending")])
+        for part in range(PARTS):
+            deliver_part(table, tmp_path / f"{name}.parquet", part)
+    return str(tmp_path)
+
+
+def test_feeds_out_of_order_are_reported_and_lose_no_pair(
+    spark, awkward_dir, tmp_path, out, caplog
+):
+    folder = newest_first(awkward_dir, tmp_path, "dept_sales", "store_covariates")
+    pairs = JOBS["stream_covariate_match"](spark, folder, out, ONE_BY_ONE)
+    assert_same(pairs, expected(awkward_dir, "stream_covariate_match"))
+    assert "rows are out of order" in caplog.text
+
+
+def test_alerts_set_aside_what_they_cannot_judge_and_keep_no_scratch(
+    spark, awkward_dir, tmp_path, out, caplog
+):
+    folder = newest_first(awkward_dir, tmp_path, "dept_sales")
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+    with settings(spark, {HOT_ROWS_SETTING: "40"}):
+        alerts = JOBS["stream_spike_alerts"](spark, folder, out, ONE_BY_ONE)
+    assert set(scratch.iterdir()) == before
+    unjudged = AppendTable(spark, f"{out}/out_of_order").read()
+    reported = {row.sale_id for rows in (alerts, unjudged) for row in rows.collect()}
+    wanted = expected(awkward_dir, "stream_spike_alerts")["sale_id"].to_pylist()
+    first_file = pq.read_table(f"{folder}/dept_sales.parquet/0.parquet")["sale_id"].to_pylist()
+    assert set(wanted) - set(first_file) <= reported and "not judged" in caplog.text
+
+
+def test_streams_check_and_clean_their_input_as_batch_jobs_do(spark, awkward_dir, tmp_path):
+    sales = pq.read_table(f"{awkward_dir}/dept_sales.parquet")
+    respelled = sales.set_column(5, "IsHoliday", sales["is_holiday"].cast("int32")).rename_columns(
+        {"store_id": "Store", "dept_id": "Dept", "week_date": "Date"}
+    )
+    folder = chain.write_tables(tmp_path / "respelled", {"dept_sales": respelled})
+    for name in ("stream_weekly_totals", "stream_latest_sales"):
+        assert_same(JOBS[name](spark, folder), expected(awkward_dir, name))
+    for name, column in (("stream_weekly_totals", LABEL), ("stream_spike_alerts", "received_at")):
+        folder = chain.write_tables(tmp_path / column, {"dept_sales": sales.drop_columns(column)})
+        with pytest.raises(MissingInput, match=column):
+            JOBS[name](spark, folder)
+
+
+def test_enriched_sales_survive_a_crash(spark, awkward_dir, tmp_path, out, monkeypatch):
+    tables = chain.awkward_tables()
+    sales = chain.as_table("dept_sales", tables.pop("dept_sales"))
+    folder = chain.write_tables(tmp_path, tables)
+    write_table(
+        spark.createDataFrame(expected(awkward_dir, "covariate_medians")), f"{out}/fill_values"
+    )
+    enriched = run_with_stops(
+        monkeypatch,
+        lambda part: deliver_part(sales, tmp_path / "dept_sales.parquet", part),
+        lambda: JOBS["stream_enriched_sales"](spark, folder, out, ONE_BY_ONE),
+    )
+    assert_same(enriched, expected(awkward_dir, "stream_enriched_sales"))
 
 
 def test_a_stream_without_files_has_an_empty_table(spark, tmp_path, out, awkward_dir):
@@ -233,9 +305,33 @@ def test_a_worse_champion_is_replaced_while_scoring_goes_on(spark, tmp_path, out
     assert rows_of(scored) == [("on_a", 4 * 86), ("on_b", 4)]
 
 
-def test_the_champions_score_every_held_out_row_once(spark, sample_dir):
-    errors = JOBS["stream_champion_retraining"](spark, sample_dir, trees=1, tolerance=0.0)
-    names = ["week_date", "n_rows", "actual"]
-    assert_same(errors.select(names), expected(sample_dir, "stream_forecast_errors").select(names))
-    versions = [version for _, version in rows_of(errors.select("week_date", "version"))]
-    assert versions == sorted(versions) and set(versions) == {1, 2}
+def test_the_next_champion_has_learned_from_the_weeks_that_unseated_the_last(spark, tmp_path, out):
+    def weeks(numbers, promotion):
+        """Rows in which a promotion, unknown to the first hundred weeks, adds to the amount."""
+        rows = [
+            (chain.friday(week), 10.0 * n, spent, 10 * n + 9 * spent + n % 3)
+            for week in numbers
+            for n, spent in enumerate([0.0, promotion] * 3)
+        ]
+        return small_table(spark, rows, f"week_date date, a double, b double, {LABEL} double")
+
+    history, feed = weeks(range(100), 0.0), str(tmp_path / "feed")
+    scorer = ChampionScorer(history, out, {"linear": LeastSquares(["a", "b"])}, Policy())
+    for number, numbers in enumerate([range(100, 113), range(113, 115)]):
+        deliver(weeks(numbers, 5.0).toArrow(), feed, number)
+        scorer.run(read_stream(spark, feed, history.schema, ONE_BY_ONE))
+    (_, before), (_, after) = rows_of(scorer.errors.read().groupBy("version").avg("rmse"))
+    assert after < 1 and before > 30
+
+
+def test_a_saved_winner_is_watched_until_a_contest_replaces_it(spark, sample_dir, tmp_path, out):
+    JOBS["saved_model_scoring"](spark, sample_dir, str(tmp_path))
+    options = {"model": f"{tmp_path}/best_model_linear", "trees": 1, "tolerance": 0.0}
+    errors = JOBS["stream_champion_retraining"](spark, sample_dir, out, **options)
+    wanted = expected(sample_dir, "stream_forecast_errors")
+    assert_same(errors.where("version = 1").select(wanted.column_names), wanted, tolerance=1e-3)
+
+    deliver(spark.read.parquet(f"{out}/test").limit(5).toArrow(), f"{out}/test", 0)
+    errors = JOBS["stream_champion_retraining"](spark, sample_dir, out, **options)
+    held_out = sum(wanted["n_rows"].to_pylist())
+    assert rows_of(errors.groupBy("version").sum("n_rows")) == [(1, held_out), (2, 5)]

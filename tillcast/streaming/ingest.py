@@ -13,10 +13,10 @@ from tillcast.operators.csv_parsing import accepted_rows, check_files, parse_lin
 from tillcast.operators.weekly import in_weeks
 from tillcast.session import concurrently
 from tillcast.sources.batch_tables import AppendTable, KeyedTable, newest_wins
-from tillcast.sources.deliveries import FILE_SCHEMA, FILE_TABLE, from_file_table
+from tillcast.sources.deliveries import FILE_COLUMNS, FILE_SCHEMA, FILE_TABLE, from_file_table
 from tillcast.sources.layouts import LAYOUTS, SALES
-from tillcast.sources.storage import cached, output_folder
-from tillcast.sources.tables import table_path
+from tillcast.sources.storage import cached, materialize, output_folder
+from tillcast.sources.tables import require_columns, table_path
 from tillcast.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -24,6 +24,7 @@ from tillcast.streaming.runner import (
     read_stream,
     read_table_stream,
     run_batches,
+    stored_schema,
 )
 
 
@@ -36,6 +37,11 @@ def _ledger_entries(checked: DataFrame, parsed: DataFrame) -> DataFrame:
     return files.join(counts, "file_id", "left").fillna(0, ["accepted_rows", "rejected_rows"])
 
 
+def ledger_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The ledger that `stream_csv_ingest` keeps. A file enters once, so nothing needs combining."""
+    return KeyedTable(spark, f"{output_dir}/ledger", lambda entries: entries.drop("batch"))
+
+
 def stream_csv_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -45,12 +51,13 @@ def stream_csv_ingest(
     is delivered again.
     """
     folder = output_folder(spark, output_dir)
-    ledger = AppendTable(spark, f"{folder}/ledger")
+    ledger = ledger_table(spark, folder)
 
     def load(batch: DataFrame, number: int) -> None:
         files, lines = from_file_table(batch)
         if ledger.last_batch(before=number) is not None:
-            files = files.join(ledger.read(before=number), "file_id", "left_anti")
+            loaded = ledger.read(number, keys=materialize(batch.select("file_id").distinct()))
+            files = files.join(loaded, "file_id", "left_anti")
         with cached(check_files(files)) as checked:
             checked.count()
             with cached(parse_lines(lines, checked, LAYOUTS)) as parsed:
@@ -61,9 +68,11 @@ def stream_csv_ingest(
                     for kind, table in tables.items()
                 )
                 concurrently(spark, appends)
-                ledger.append(_ledger_entries(checked, parsed), number)
+                ledger.upsert(_ledger_entries(checked, parsed), number)
 
-    stream = read_stream(spark, table_path(input_dir, FILE_TABLE), FILE_SCHEMA, pace)
+    path = table_path(input_dir, FILE_TABLE)
+    stream = read_stream(spark, path, stored_schema(spark, path, FILE_SCHEMA), pace)
+    require_columns(stream, [*FILE_COLUMNS, "content"], FILE_TABLE)
     run_batches(stream, load, f"{ledger.path}_checkpoint", pace)
     return ledger.read()
 
@@ -101,7 +110,7 @@ def stream_latest_sales(
         )
         table.upsert(_latest_versions(versions), number)
 
-    stream = read_table_stream(spark, input_dir, SALES, pace)
+    stream = read_table_stream(spark, input_dir, SALES, pace, needs=["received_at"])
     run_batches(stream, upsert, f"{table.path}_checkpoint", pace)
     return table.read().select(*SALES_KEY, LABEL, "is_holiday", "sale_id", "n_versions")
 

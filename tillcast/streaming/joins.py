@@ -1,30 +1,34 @@
 """Streams that join sales to their covariates."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import CALENDAR, CARRIED, COVARIATES, PANEL_ROW, ROW_IDS, STORE_WEEK
-from tillcast.functions.calendar import as_instant
-from tillcast.functions.cleaning import all_present, merge_flags
+from tillcast.columns import CALENDAR, CARRIED, COVARIATES, PANEL_ROW, SALES_ROW, STORE_WEEK
+from tillcast.functions.cleaning import all_present
 from tillcast.operators.features import with_calendar
 from tillcast.operators.panel import (
     column_medians,
     ensure_columns,
     impute,
+    join_covariates,
     join_inputs,
     medians_table,
+    outlines_of,
     read_medians,
+    repeated_readings,
 )
-from tillcast.operators.skew import every_slice, hot_keys, one_slice, slice_counts
-from tillcast.sources.batch_tables import AppendTable
-from tillcast.sources.layouts import READINGS, SALES, Layout
-from tillcast.sources.storage import output_folder, small_table, stored_once
-from tillcast.sources.tables import read_inputs, table_path
-from tillcast.streaming.runner import CATCH_UP, Pace, keeping_state, read_table_stream, run_batches
+from tillcast.operators.weekly import on_dates
+from tillcast.sources.batch_tables import AppendTable, KeyedTable
+from tillcast.sources.layouts import READINGS, SALES
+from tillcast.sources.storage import output_folder, stored_once
+from tillcast.sources.tables import Inputs, read_inputs
+from tillcast.streaming.runner import CATCH_UP, Pace, read_table_stream, run_batches
+
+log = logging.getLogger(__name__)
 
-MATCH_DAYS = 28
-SLICES = [f"{row_id}_slices" for row_id in ROW_IDS]
-SALTS = [f"{row_id}_salt" for row_id in ROW_IDS]
+REACH = "INTERVAL 28 DAYS"
 
 
 def stream_enriched_sales(
@@ -33,7 +37,7 @@ def stream_enriched_sales(
     """Join arriving sales to the stored covariates and stores, fill gaps, add calendar features.
 
     The fill values are taken before the first start and stored, so that rows before and after a
-    restart are filled alike.
+    restart are filled alike. A batch reads only the covariates of its own dates.
     """
     folder = output_folder(spark, output_dir)
     inputs = read_inputs(spark, input_dir)
@@ -44,9 +48,14 @@ def stream_enriched_sales(
     medians = read_medians(stored_once(spark, f"{folder}/fill_values", find_medians))
     table = AppendTable(spark, f"{folder}/enriched_sales")
     columns = [*PANEL_ROW, *CALENDAR, "is_holiday", *COVARIATES, *CARRIED]
+    repeated = repeated_readings(inputs.covariates)
 
     def enrich(batch: DataFrame, number: int) -> None:
-        panel = ensure_columns(join_inputs(inputs._replace(sales=batch)), CARRIED)
+        readings = on_dates(inputs.covariates, batch.select("week_date"))
+        outlines = outlines_of(batch, readings, repeated)
+        panel = ensure_columns(
+            join_inputs(Inputs(batch, readings, inputs.stores), outlines), CARRIED
+        )
         table.append(with_calendar(impute(panel, medians)).select(columns), number)
 
     stream = read_table_stream(spark, input_dir, SALES, pace)
@@ -54,64 +63,30 @@ def stream_enriched_sales(
     return table.read()
 
 
-def _slicing(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Into how many slices each feed's hot keys are dealt: at most MAX_HOT_KEYS rows per feed.
+def _passed(rows: DataFrame, disorder: str) -> Column:
+    """The arrival time before which neither feed should bring any more; null until both began."""
+    newest = rows.groupBy("is_sale").agg(F.max("received_at").alias("newest"))
+    return newest.selectExpr(f"if(count(*) = 2, min(newest) - INTERVAL {disorder}, NULL)").scalar()
 
-    A store whose sales alone are hot will be hot again, so its row has a null `week_date` and holds
-    for all weeks. Where readings are hot too, that would repeat too many rows.
-    """
 
-    def hot_in(layout: Layout) -> DataFrame:
-        schema = "store_id bigint, week_date date"
-        keys = spark.read.schema(schema).parquet(table_path(input_dir, layout.table)).dropna()
-        hot = hot_keys(keys, STORE_WEEK) or small_table(spark, [], f"{schema}, _rows bigint")
-        return slice_counts(hot, f"{layout.row_id}_slices")
-
-    readings_hot = F.max("reading_id_slices").over(Window.partitionBy("store_id")) > 1
-    return (
-        hot_in(SALES)
-        .join(hot_in(READINGS), list(STORE_WEEK), "full")
-        .withColumn("week_date", F.when(readings_hot, F.col("week_date")))
-        .groupBy(*STORE_WEEK)
-        .agg(*(F.max(name).alias(name) for name in SLICES))
-    )
+def _within_reach(rows: DataFrame, disorder: str) -> DataFrame:
+    """The rows that one yet to come could still be paired with."""
+    expired = F.col("received_at") + F.expr(REACH) < _passed(rows, disorder)
+    return rows.where(~expired.eqNullSafe(True)).drop("batch")
 
 
-def _salted(feed: DataFrame, slicing: DataFrame) -> DataFrame:
-    """Put each row in one slice of its own feed and in every slice of the other."""
-    rules = slicing.withColumnsRenamed({"store_id": "hot_store", "week_date": "hot_week"})
-    applies = F.expr("store_id = hot_store AND (hot_week IS NULL OR week_date = hot_week)")
-    rows = feed.join(F.broadcast(rules), applies, "left").fillna(1, SLICES)
-    for row_id, slices, salt in zip(ROW_IDS, SLICES, SALTS, strict=True):
-        dealt = row_id in feed.columns
-        rows = rows.withColumn(salt, one_slice([row_id], slices) if dealt else every_slice(slices))
-    return rows.select(*feed.columns, *SALTS)
-
-
-def _watermarked(feed: DataFrame, side: str, disorder: str) -> DataFrame:
-    # The watermark starts at the epoch and would drop any row stamped then or earlier.
-    arrival = F.greatest(as_instant("received_at"), F.timestamp_seconds(F.lit(1)))
-    return (
-        feed.where(all_present(STORE_WEEK))
-        .withColumn(f"{side}_time", arrival)
-        .withColumnsRenamed({"is_holiday": f"{side}_holiday", "received_at": f"{side}_clock"})
-        .withWatermark(f"{side}_time", disorder)
-    )
+def waiting_table(spark: SparkSession, output_dir: str, disorder: str = "1 day") -> KeyedTable:
+    """The rows of both feeds. Its snapshots let go of those that can no longer find a partner."""
+    return KeyedTable(spark, f"{output_dir}/waiting", lambda rows: _within_reach(rows, disorder))
 
 
-def _pairs(sales: DataFrame, readings: DataFrame, disorder: str) -> DataFrame:
-    # The bounds on the instants tell Spark when to let go. It adds days to them in the session's
-    # time zone, so they are a day too wide, and the exact test is on the zone-less times.
-    reach, sold = F.expr(f"INTERVAL {MATCH_DAYS + 1} DAYS"), F.col("sale_time")
-    keys = [name for name in (*STORE_WEEK, *SALTS) if name in sales.columns]
-    return (
-        _watermarked(sales, "sale", disorder)
-        .join(_watermarked(readings, "reading", disorder), keys)
-        .where((F.col("reading_time") >= sold - reach) & (F.col("reading_time") <= sold + reach))
-        .where(f"abs(reading_clock - sale_clock) <= INTERVAL {MATCH_DAYS} DAYS")
-        .withColumn("is_holiday", merge_flags("sale_holiday", "reading_holiday"))
-        .select(*PANEL_ROW, "is_holiday", *COVARIATES)
+def _pairs(with_sales: DataFrame, with_readings: DataFrame) -> DataFrame:
+    sales = with_sales.where("is_sale").selectExpr(*SALES_ROW, "is_holiday", "received_at AS sold")
+    readings = with_readings.where("NOT is_sale").selectExpr(
+        "reading_id", *STORE_WEEK, *COVARIATES, "is_holiday", "received_at AS read"
     )
+    near = join_covariates(sales, readings).where(f"abs(read - sold) <= {REACH}")
+    return near.select(*PANEL_ROW, "is_holiday", *COVARIATES)
 
 
 def stream_covariate_match(
@@ -123,17 +98,34 @@ def stream_covariate_match(
 ) -> DataFrame:
     """Pair live sales with live readings of their store and date that arrive within 28 days.
 
-    Each feed must come in order of `received_at`, give or take `disorder`. A row is let go once
-    both feeds have passed the last moment at which it could find a partner. Until then it waits in
-    the slice it was dealt to, so the slicing of hot keys is fixed at the first start.
+    Rows wait in a table, so each batch splits whichever stores are hot in it. A row is let go once
+    both feeds have passed, by more than `disorder`, the last moment at which it could find a
+    partner. Rows that come later still are counted in a warning and lose no pair, but their batch
+    has to search all earlier ones.
     """
     folder = output_folder(spark, output_dir)
-    feeds = [read_table_stream(spark, input_dir, layout, pace) for layout in (SALES, READINGS)]
-    slicing = stored_once(spark, f"{folder}/slicing", lambda: _slicing(spark, input_dir))
-    if not slicing.isEmpty():
-        feeds = [_salted(feed, slicing) for feed in feeds]
-
     table = AppendTable(spark, f"{folder}/matched_sales")
-    append = keeping_state(table.append, table.has)
-    run_batches(_pairs(*feeds, disorder), append, f"{table.path}_checkpoint", pace)
+    waiting = waiting_table(spark, folder, disorder)
+
+    def pair(batch: DataFrame, number: int) -> None:
+        waiting.upsert(batch, number)
+        new = waiting.changes.read_batches([number]).drop("batch")
+        if waiting.last_batch(before=number) is None:
+            return table.append(_pairs(new, new), number)
+        earlier = waiting.read(before=number)
+        if late := new.where(F.col("received_at") < _passed(earlier, disorder)).count():
+            log.warning("%d rows are out of order by more than %s", late, disorder)
+            earlier = waiting.changes.read(before=number)
+        earlier = on_dates(earlier, new.select("week_date"))
+        table.append(_pairs(new, new.unionByName(earlier)).union(_pairs(earlier, new)), number)
+
+    sales, readings = (
+        read_table_stream(spark, input_dir, layout, pace, needs=["received_at"])
+        .select(*(field.name for field in layout.table_fields))
+        .withColumn("is_sale", F.lit(layout is SALES))
+        for layout in (SALES, READINGS)
+    )
+    feeds = sales.unionByName(readings, allowMissingColumns=True)
+    feeds = feeds.where(all_present([*STORE_WEEK, "received_at"]))
+    run_batches(feeds, pair, f"{waiting.path}_checkpoint", pace)
     return table.read()

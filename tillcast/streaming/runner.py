@@ -1,15 +1,17 @@
 """Reading Parquet folders as streams and running queries over them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillcast.operators.panel import ensure_columns
 from tillcast.session import default_settings, is_local
 from tillcast.sources.layouts import Layout
-from tillcast.sources.storage import numbered_children, small_table
-from tillcast.sources.tables import conform, require_paths, table_path
+from tillcast.sources.storage import numbered_children, scratch_scope, small_table
+from tillcast.sources.tables import conform, require_columns, require_paths, table_path
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -49,13 +51,29 @@ def read_stream(spark: SparkSession, path: str, schema: str | StructType, pace:
     return reader.parquet(f"{parent}/{{{name}}}")
 
 
-def read_table_stream(spark: SparkSession, input_dir: str, layout: Layout, pace: Pace) -> DataFrame:
-    """Stream an input table with its declared schema, cleaned as the batch reader cleans it."""
-    schema = ", ".join(
-        f"{field.name} {'boolean' if field.dtype == 'flag' else field.dtype}"
-        for field in layout.table_fields
-    )
-    return conform(read_stream(spark, table_path(input_dir, layout.table), schema, pace), layout)
+def stored_schema(spark: SparkSession, path: str, declared: str | StructType) -> str | StructType:
+    """The schema of the files in `path`, or the `declared` one while there are none."""
+    require_paths(spark, [path])
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as failure:
+        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared
+
+
+def read_table_stream(
+    spark: SparkSession, input_dir: str, layout: Layout, pace: Pace, needs: Sequence[str] = ()
+) -> DataFrame:
+    """Stream an input table, checked and cleaned as the batch reader does it.
+
+    Optional columns are null where the files lack them, unless the job `needs` them.
+    """
+    path, fields = table_path(input_dir, layout.table), layout.table_fields
+    declared = ", ".join(f"{f.name} {f.dtype.replace('flag', 'boolean')}" for f in fields)
+    stream = conform(read_stream(spark, path, stored_schema(spark, path, declared), pace), layout)
+    require_columns(stream, needs, layout.table)
+    return ensure_columns(stream, {f.name: f.dtype.replace("flag", "int") for f in fields})
 
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
@@ -90,13 +108,18 @@ def run_batches(
     """Start or resume a stream, passing each batch and its number to `handle`, until it ends.
 
     After a stop, `handle` can get its last batch again. A stream that has yet to see a file gets
-    one empty batch, so that its tables exist.
+    one empty batch, so that its tables exist. Scratch space lasts for one batch.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(spark):
+            handle(batch, number)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with default_settings(spark, _state_defaults(spark)):
         query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     query.awaitTermination()
     if not numbered_children(spark, f"{checkpoint}/offsets"):
-        handle(small_table(spark, [], stream.schema), -1)
+        handle_and_tidy(small_table(spark, [], stream.schema), -1)

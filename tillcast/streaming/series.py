@@ -4,6 +4,7 @@ The recent rows are kept in a table rather than in a per-key state function, whi
 rows of a hot series through one task.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,15 @@ from tillcast.functions.history import next_row_columns
 from tillcast.functions.metrics import HALF_A_CENT
 from tillcast.operators.features import series_order, with_history
 from tillcast.operators.ordering import latest_rows
+from tillcast.operators.skew import spread_join
 from tillcast.session import concurrently
 from tillcast.sources.batch_tables import AppendTable, KeyedTable, newest_wins
 from tillcast.sources.layouts import SALES
-from tillcast.sources.storage import output_folder
+from tillcast.sources.storage import materialize, output_folder
 from tillcast.streaming.runner import CATCH_UP, Pace, read_table_stream, run_batches
 
+log = logging.getLogger(__name__)
+
 ARRIVAL_ORDER = ("received_at", "sale_id")
 RECENT_ROWS = 13
 
@@ -84,18 +88,30 @@ def stream_spike_alerts(
 ) -> DataFrame:
     """Flag each amount that lies far from the mean of the 13 that its series reported before it.
 
-    Batches must come in order of `received_at`; within a batch the rows may be in any order.
+    Batches must come in order of `received_at`; within a batch the rows may be in any order. A row
+    that comes after a later one of its series cannot be judged, since what preceded it is no longer
+    kept. It is counted in a warning and goes to `out_of_order`, but still serves as history.
     """
     folder = output_folder(spark, output_dir)
     alerts = AppendTable(spark, f"{folder}/spike_alerts")
     recent = KeyedTable(spark, f"{folder}/recent_amounts", newest_wins(*SERIES))
+    set_aside = AppendTable(spark, f"{folder}/out_of_order")
 
     def inspect(batch: DataFrame, number: int) -> None:
         rows = new = batch.where(all_present([*SERIES, LABEL])).withColumn("is_new", F.lit(True))
         if recent.last_batch(before=number) is not None:
-            known = recent.read(before=number).join(new.select(*SERIES).distinct(), list(SERIES))
+            known = materialize(recent.read(number, materialize(new.select(*SERIES).distinct())))
+            newest = known.select(*SERIES, F.col("latest")[0].dropFields(LABEL).alias("newest"))
+            in_order = F.coalesce(F.struct(*ARRIVAL_ORDER) >= F.col("newest"), F.lit(True))
+            rows = spread_join(new, newest, SERIES, unique="right").withColumn("is_new", in_order)
+            late = rows.where("NOT is_new").select(*SALES_ROW, "received_at")
+            if count := late.count():
+                log.warning(
+                    "%d rows are out of order and not judged: see %s", count, set_aside.path
+                )
+                set_aside.append(late, number)
             earlier = known.select(*SERIES, F.inline("latest"), F.lit(False).alias("is_new"))
-            rows = new.unionByName(earlier, allowMissingColumns=True)
+            rows = rows.drop("newest").unionByName(earlier, allowMissingColumns=True)
         latest = latest_rows(rows, SERIES, ARRIVAL_ORDER, LABEL, RECENT_ROWS)
         writes = [
             lambda: alerts.append(_spikes(rows, new, deviations), number),
@@ -103,6 +119,6 @@ def stream_spike_alerts(
         ]
         concurrently(spark, writes)
 
-    stream = read_table_stream(spark, input_dir, SALES, pace)
+    stream = read_table_stream(spark, input_dir, SALES, pace, needs=["received_at"])
     run_batches(stream, inspect, f"{alerts.path}_checkpoint", pace)
     return alerts.read()

@@ -18,6 +18,7 @@ from tillcast.plans import (
     preparation,
     refresh,
     seasonality,
+    serving,
     training,
 )
 from tillcast.streaming import champion, joins, scoring, series
@@ -32,6 +33,7 @@ MODULES = (
     preparation,
     holdout,
     future,
+    serving,
     evaluation,
     model_studies,
     seasonality,

@@ -1,12 +1,12 @@
 """Toxicity as the likelihood ratio, per word, of a toxic and an ordinary language model.
 
 The models' vocabulary is the most frequent words and the *cues*: words and stems that one class
-uses far more than the other. A word counts as the strongest cue among itself and its stems, so
+uses far more than the other. A word counts as the clearest cue among itself and its stems, so
 that rare forms share counts; with none, it is "any other word".
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,10 @@ MAX_CUES = 4_000
 STEM_LETTERS = (6, 5, 4)
 # The G statistic from which the classes count as using something differently.
 SIGNIFICANT = 15.0
-# A cue is in at least this many times the share of documents in one class as in the other.
+# One class uses a cue at least this many times as often as the other.
 CUE_RATIO = 6.0
+# Texts differ in style however long they are, so no mean is surer than one over this many words.
+SUREST_WORDS = 500
 RIDGE = 0.1
 # The first context is the start of a text, and the second any word but a frequent one.
 START, INFREQUENT = 0, 1
@@ -34,7 +36,7 @@ START, INFREQUENT = 0, 1
 
 @dataclass(frozen=True)
 class Symbols:
-    """The vocabulary: the `frequent` words, then the cues, strongest first. Others are symbol 0."""
+    """The vocabulary: the `frequent` words, then the cues, clearest first. Others are symbol 0."""
 
     units: pa.Array
     frequent: int
@@ -57,11 +59,14 @@ class Symbols:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both classes' log-likelihoods, ordinary first, and the map from their ratio to a score."""
+    """Both classes' log-likelihoods, ordinary first, and the map from their ratio to a score.
+
+    Only the excess over `neutral_ratio`, that of the wording which the classes share, is evidence.
+    """
 
     symbols: Symbols
     log_likelihoods: np.ndarray
-    usual_ratio: float = 0.0
+    neutral_ratio: float
     calibration: tuple[float, float] = (0.0, 0.0)
 
     def per_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,8 +78,9 @@ class ToxicityModel:
 
 
 def _evidence(excess_ratio: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """The inputs of the calibration. A mean over more words is that much less likely by chance."""
-    return np.column_stack([np.arcsinh(excess_ratio * np.sqrt(n_words)), np.ones(len(n_words))])
+    """The inputs of the calibration. A mean over more words owes less to chance."""
+    sureness = np.sqrt(n_words / (1 + n_words / SUREST_WORDS))
+    return np.column_stack([np.arcsinh(excess_ratio.clip(0) * sureness), np.ones(len(n_words))])
 
 
 def _forms(texts: pa.Array) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
@@ -86,22 +92,22 @@ def _forms(texts: pa.Array) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
     return [bare, *stems], words[spoken], owners[spoken]
 
 
-def _class_counts(
-    items: np.ndarray, owners: np.ndarray, labels: np.ndarray, size: int
-) -> np.ndarray:
-    """Per item, its occurrences in either class and then the texts of either class that hold it."""
-    pairs = np.sort(owners * size + items)
-    cells = labels[pairs // size] * size + pairs % size
-    counts = (np.bincount(own, minlength=2 * size) for own in (cells, cells[run_starts(pairs)]))
-    return np.concatenate(list(counts)).reshape(4, size)
+def _once_per_text(items: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The places at which each text first has each item."""
+    return np.unique(owners << 32 | items, return_index=True)[1]
+
+
+def _per_class(items: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """How often each of `size` items occurs with either label."""
+    return np.bincount((labels * size + items).ravel(), minlength=2 * size).reshape(2, size)
 
 
 def _contrast(sizes: dict[int, int]) -> Column:
-    """The G statistic of `texts_0` and `texts_1`, or 0 if their shares are too alike for a cue."""
-    shares = [F.col(f"texts_{label}") / max(sizes.get(label, 0), 1) for label in (0, 1)]
-    overall = (F.col("texts_0") + F.col("texts_1")) / max(sum(sizes.values()), 1)
+    """The G statistic of `uses_0` and `uses_1` in classes of these sizes; 0 if they are alike."""
+    shares = [F.col(f"uses_{label}") / max(sizes.get(label, 0), 1) for label in (0, 1)]
+    overall = (F.col("uses_0") + F.col("uses_1")) / max(sum(sizes.values()), 1)
     terms = (
-        F.when(share > 0, F.col(f"texts_{label}") * F.log(share / overall)).otherwise(0)
+        F.when(share > 0, F.col(f"uses_{label}") * F.log(share / overall)).otherwise(0)
         for label, share in enumerate(shares)
     )
     return F.when(F.greatest(*shares) >= CUE_RATIO * F.least(*shares), 2 * sum(terms)).otherwise(0)
@@ -126,39 +132,47 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame
     return examples, dict(chosen.groupBy("label").count().collect())
 
 
-def _choose_symbols(
-    examples: DataFrame, sizes: dict[int, int], frequent: int, cues: int
-) -> Symbols:
+def _choose_symbols(examples: DataFrame, frequent: int, cues: int) -> Symbols:
+    """A text uses a word once however often it repeats it, and a stem once for each form."""
+
     def count_units(texts, labels):
         forms, words, owners = _forms(texts)
         units = pa.concat_arrays(forms).dictionary_encode()
-        items = units.indices.to_numpy().reshape(len(forms), -1)[:, words].ravel()
-        owners, size = np.tile(owners, len(forms)), len(units.dictionary)
-        return units.dictionary, *_class_counts(items, owners, labels.to_numpy(), size)[2:]
+        items = units.indices.to_numpy().reshape(len(forms), -1)
+        once = _once_per_text(items[0, words], owners)
+        labels, size = labels.to_numpy()[owners[once]], len(units.dictionary)
+        return units.dictionary, *_per_class(items[:, words[once]], labels, size)
 
-    def top(units: DataFrame, count: int, by: Column) -> list[str]:
-        return [row.unit for row in units.orderBy(by.desc(), "unit").limit(count).collect()]
-
-    counted = map_batches(examples, count_units, "unit string, texts_0 long, texts_1 long")
+    counted = map_batches(examples, count_units, "unit string, uses_0 long, uses_1 long")
     units = store(counted.groupBy("unit").sum().toDF(*counted.columns))
+    words = units.where(~F.col("unit").endswith("-"))
+    sizes = {label: total or 1 for label, total in enumerate(words.groupBy().sum().first())}
     contrast = _contrast(sizes)
-    neutral = units.where((contrast < SIGNIFICANT) & ~F.col("unit").endswith("-"))
-    words = top(neutral, frequent, F.col("texts_0") + F.col("texts_1"))
-    telling = top(units.where(contrast >= SIGNIFICANT), cues, contrast)
-    return Symbols(pa.array(words + telling, pa.string()), len(words))
+    neutral = words.where(contrast < SIGNIFICANT).orderBy(F.expr("-uses_0 - uses_1"), "unit")
+    telling = units.where(contrast >= SIGNIFICANT).orderBy(-contrast, "unit")
+
+    def evenness(cue) -> float:
+        shares = [cue[f"uses_{label}"] / sizes[label] + 1 / sum(sizes.values()) for label in sizes]
+        return min(shares) / max(shares)
+
+    common = neutral.limit(frequent).collect()
+    chosen = common + sorted(telling.limit(cues).collect(), key=evenness)
+    return Symbols(pa.array([row.unit for row in chosen], pa.string()), len(common))
 
 
 def _fit_language_models(
     examples: DataFrame, sizes: dict[int, int], symbols: Symbols
-) -> np.ndarray:
+) -> ToxicityModel:
     def count_bigrams(texts, labels):
         cells, owners = symbols.bigrams(texts)
         cells = pa.array(cells).dictionary_encode()
-        items, size = cells.indices.to_numpy(), len(cells.dictionary)
-        return cells.dictionary, *_class_counts(items, owners, labels.to_numpy(), size)
+        items, labels = cells.indices.to_numpy(), labels.to_numpy()[owners]
+        once, size = _once_per_text(items, owners), len(cells.dictionary)
+        uses = _per_class(items[once], labels[once], size)
+        return cells.dictionary, *_per_class(items, labels, size), *uses
 
     counted = map_batches(
-        examples, count_bigrams, "cell long, count_0 long, count_1 long, texts_0 long, texts_1 long"
+        examples, count_bigrams, "cell long, count_0 long, count_1 long, uses_0 long, uses_1 long"
     )
     totals = counted.groupBy("cell").sum(*counted.columns[1:]).toDF(*counted.columns)
     found = totals.select("cell", "count_0", "count_1", _contrast(sizes) < SIGNIFICANT).toArrow()
@@ -166,7 +180,9 @@ def _fit_language_models(
     counts, shared = np.zeros((2, *symbols.shape)), np.ones(symbols.shape, bool)
     counts[0].flat[cells], counts[1].flat[cells], shared.flat[cells] = ordinary, toxic, alike
     shared[:, symbols.frequent + 1 :] = False
-    return kneser_ney.log_likelihoods(counts, shared)
+    models, neutral = kneser_ney.log_likelihoods(counts, shared), counts.sum(axis=0) * shared
+    neutral_ratio = (neutral * (models[1] - models[0])).sum() / max(neutral.sum(), 1)
+    return ToxicityModel(symbols, models, neutral_ratio)
 
 
 def fit_toxicity(
@@ -191,8 +207,8 @@ def fit_toxicity(
         labels.select(key, (F.col(label_col).cast("int") > 0).cast("int").alias("label")),
         max_examples,
     )
-    symbols = _choose_symbols(examples, sizes, frequent_words, max_cues)
-    model = ToxicityModel(symbols, _fit_language_models(examples, sizes, symbols))
+    symbols = _choose_symbols(examples, frequent_words, max_cues)
+    model = _fit_language_models(examples, sizes, symbols)
 
     def measure(texts, labels):
         n_words, ordinary, toxic = model.per_word(texts)
@@ -200,15 +216,14 @@ def fit_toxicity(
 
     measured = map_batches(examples, measure, "ratio double, n_words long, label int")
     ratios, n_words, toxic = map(np.asarray, measured.limit(2 * max_examples).toArrow().columns)
-    usual = float(np.median(ratios[toxic == 0])) if sizes.get(0) else 0.0
-    calibration = fit_logistic(_evidence(ratios - usual, n_words), toxic, RIDGE)
-    return ToxicityModel(symbols, model.log_likelihoods, usual, tuple(calibration.round(9)))
+    calibration = fit_logistic(_evidence(ratios - model.neutral_ratio, n_words), toxic, RIDGE)
+    return replace(model, calibration=tuple(calibration.round(9)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add a whole text's mean log-likelihoods `if_ordinary` and `if_toxic`, and `score`, 0 to 1.
 
-    A text that is null or has no words gives no evidence, and scores like the usual ordinary text.
+    A text that is null or has no words gives no evidence, and scores like neutral wording.
     Only the text counts, so repeated rows score alike. Input columns with the names of the added
     ones are replaced.
     """
@@ -217,7 +232,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for n_words, ordinary, toxic in map(model.per_word, batches):
-            evidence = _evidence(toxic - ordinary - model.usual_ratio, n_words)
+            evidence = _evidence(toxic - ordinary - model.neutral_ratio, n_words)
             scores = sigmoid(evidence @ model.calibration)
             yield pa.StructArray.from_arrays([ordinary, toxic, scores], names)
 

@@ -105,10 +105,15 @@ def every_slice(slices: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a DataFrame's size, which takes no pass over its rows."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     allowed = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= allowed
+    return estimated_bytes(df) <= allowed
 
 
 def spread_join(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.archive_files import member_reader, new_file
-from tillcast.llm.frames import in_batches, map_stream, rows_of
+from tillcast.llm.frames import dealt_by, in_batches, map_stream, rows_of
 from tillcast.llm.warc import CAPTURE
 from tillcast.sources.storage import qualified, write_table
 
@@ -132,12 +132,8 @@ def find_captures(urls: DataFrame, folder: str, match: str = "exact") -> DataFra
         "file string, offset long, length long, spans array<array<string>>",
     )
     # One prefix may cover any number of blocks, so they are dealt out anew.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = map_stream(
-        blocks.repartition(
-            tasks, "file", "offset"
-        ), search_blocks, "asked string, key string, line string"
-    )
+    dealt = dealt_by(blocks, "file", "offset")
+    found = map_stream(dealt, search_blocks, "asked string, key string, line string")
     return found.withColumn("line", F.from_json("line", CAPTURE)).select("asked", "key", "line.*")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillcast.operators.skew import estimated_bytes
 from tillcast.session import default_settings
 from tillcast.sources.storage import materialize, scratch_folder, scratch_scope, write_table
 
@@ -18,6 +19,7 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 << 20
+DEALT_BYTES = 16 << 20
 STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a table is written, nothing needs the shuffle files that led to it.
@@ -27,8 +29,11 @@ TEXT_KEY = ["id_hash", "text_hash"]
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
+    """One table of a corpus folder. A modest one in few files is dealt to all cores."""
+    table = spark.read.parquet(f"{input_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    worth_dealing = BATCH_BYTES < estimated_bytes(table) < cores * DEALT_BYTES
+    return table.repartition(cores) if worth_dealing and len(table.inputFiles()) < cores else table
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -67,6 +72,11 @@ def about(df: DataFrame, rows: int, of: int, *by: str | Column) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(*by, F.lit("sample")), F.lit(max(of, 1))) < rows)
 
 
+def dealt_by(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle small rows that stand for much work, which Spark would join into too few tasks."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def whole_row() -> Column:
     """All input columns as one, `row`, out of the way of an operator's working columns."""
     return F.struct("*").alias("row")

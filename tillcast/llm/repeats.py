@@ -20,6 +20,7 @@ from tillcast.llm import bwt
 from tillcast.llm.arrays import ranges, run_starts, scramble
 from tillcast.llm.frames import (
     TEXT_KEY,
+    dealt_by,
     flat_bytes,
     map_batches,
     map_stream,
@@ -233,9 +234,7 @@ def _merge_shards(contents: DataFrame, window: int) -> DataFrame:
             keys = np.array([key for shard in shards for *key, _ in shard])[found]
             yield keys[:, 0], keys[:, 1], starts, stops
 
-    # An explicit count keeps Spark from joining partitions that are small but slow to work off.
-    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = contents.select(*SEGMENT_KEY, "data").repartition(tasks, "anchor")
+    dealt = dealt_by(contents.select(*SEGMENT_KEY, "data"), "anchor")
     return map_stream(
         dealt.sortWithinPartitions(SEGMENT_KEY),
         merge_transforms,

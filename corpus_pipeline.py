@@ -2,8 +2,12 @@
 
 A stage takes the session, all documents that the stage before it kept, and the corpus folder. All
 but the last return the columns that they were given, whatever their names. No rows give no rows.
+
+    python corpus_pipeline.py CORPUS OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from tillcast.llm.minhash import drop_near_duplicates
 from tillcast.llm.mixing import mix_sources
 from tillcast.llm.quality import drop_low_quality
 from tillcast.llm.surrogates import replace_pii
+from tillcast.session import build_session
+from tillcast.sources.storage import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +82,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_only(spark, stage, spark, docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to token ids.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the table training_tokens")
+    given = parser.parse_args()
+    tokens = run(build_session("tillcast corpus pipeline"), given.corpus)
+    write_table(tokens, f"{given.output}/training_tokens")
+
+
+if __name__ == "__main__":
+    main()

@@ -21,10 +21,12 @@ from tillcast.llm.frames import (
 )
 from tillcast.llm.vocabulary import Vocabulary, word_pattern
 from tillcast.operators.skew import spread_join
-from tillcast.sources.storage import small_table
+from tillcast.sources.storage import scratch_scope, small_table
 
 COMMON_WORDS = 1 << 19
 MAX_COMMON_WORDS = 1 << 20
+# A word is worth broadcasting if it makes up this share of all words, whatever the corpus's size.
+COMMON_SHARE = 1e-7
 COMMON_WORD_BYTES = 32
 PROBED_DOCUMENTS = 50_000
 TOKENS_ABREAST = 16
@@ -74,23 +76,22 @@ def encode(
     worded = docs.select(
         id_col, split_words(text_or_empty(text_col), vocabulary)
     ).toDF("id", "words")
-    common = spark.sparkContext.broadcast(_common_table(worded, vocabulary, common_words))
+    with scratch_scope(spark):
+        common = spark.sparkContext.broadcast(_common_table(worded, vocabulary, common_words))
     outlines = store(_outlines(worded, common).withColumn("text", F.monotonically_increasing_id()))
     rare_ids = store_only(spark, _rare_ids, outlines, vocabulary)
 
     def join_ids(ids, outlines, rare_ids):
         known = common.value["packed"]
-        slots = [_unpack_slots(outline) for outline in outlines.to_pylist()]
+        slots, first_words = _unpack_slots(outlines)
         rare = flat_bytes(rare_ids)[0].view(id_type)
-        ends = np.append(0, np.flatnonzero(rare == word_end) + 1) * rare.itemsize
-        buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(rare)]
-        rare = pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+        rare = _as_binary(rare, np.append(0, np.flatnonzero(rare == word_end) + 1))
 
-        rows = np.concatenate(slots) - 1
+        rows = slots - 1
         rows[rows < 0] = len(known) + np.arange(len(rare))
         tokens = flat_bytes(pa.concat_arrays([*known.chunks, rare]).take(rows))[0].view(id_type)
         so_far = np.append(0, np.flatnonzero(tokens == word_end) - np.arange(len(rows)))
-        firsts = so_far[np.cumsum([0, *map(len, slots)])]
+        firsts = so_far[first_words]
         return ids, pa.ListArray.from_arrays(firsts, tokens[tokens != word_end].astype(np.int32))
 
     joined = outlines.join(rare_ids.hint("shuffle_hash"), "text", "left")
@@ -100,27 +101,45 @@ def encode(
 
 def _common_table(worded: DataFrame, vocabulary: Vocabulary, size: int) -> pa.Table:
     """The broadcast part of the word table, most frequent word first."""
-    counts = (
+    counts = store(
         about(worded, PROBED_DOCUMENTS, worded.count(), "id")
         .select(F.explode_outer("words").alias("word"))
         .where(F.octet_length("word") <= COMMON_WORD_BYTES)
         .groupBy("word")
         .count()
     )
-    ranked = store(counts.orderBy(F.desc("count"), F.length("word"), "word").limit(size))
+    frequent = counts.where(F.col("count") >= COMMON_SHARE * counts.agg(F.sum("count")).scalar())
+    ranked = store(frequent.orderBy(F.desc("count"), F.length("word"), "word").limit(size))
     spread = ranked.repartition(worded.sparkSession.sparkContext.defaultParallelism)
     table = word_table(spread, vocabulary).toArrow()
     return table.take(pc.index_in(ranked.toArrow()["word"], table["word"])).combine_chunks()
 
 
-def _pack_slots(slots: np.ndarray) -> bytes:
-    """Small numbers in few bytes, the way that UTF-8 writes code points."""
-    return str(slots.astype("<i4"), "utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+def _pack_slots(slots: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """Each text's numbers, seven bits to a byte; the eighth bit says that a number goes on."""
+    digits = slots[:, None] >> np.array([0, 7, 14], np.int32)
+    needed = (digits > 0) | [True, False, False]
+    digits = digits[needed]
+    packed = np.where(digits > 127, digits | 128, digits).astype(np.uint8)
+    return _as_binary(packed, np.append(0, np.flatnonzero(packed < 128) + 1)[firsts])
 
 
-def _unpack_slots(packed: bytes) -> np.ndarray:
-    code_points = packed.decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass")
-    return np.frombuffer(code_points, "<i4")
+def _unpack_slots(outlines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all texts, and where each text's begin."""
+    packed, bounds = flat_bytes(outlines)
+    lasts = np.flatnonzero(packed < 128)
+    slots, lengths = packed[lasts].astype(np.int32), np.diff(lasts, prepend=-1)
+    for back in (1, 2):
+        longer = np.flatnonzero(lengths > back)
+        slots[longer] = slots[longer] << 7 | packed[lasts[longer] - back] & 127
+    return slots, np.searchsorted(lasts, bounds)
+
+
+def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)]
+    )
 
 
 def _outlines(worded: DataFrame, common: Broadcast) -> DataFrame:
@@ -131,7 +150,7 @@ def _outlines(worded: DataFrame, common: Broadcast) -> DataFrame:
         firsts = np.append(0, np.cumsum(words.value_lengths()))
         rare_firsts = np.append(0, np.cumsum(slots == 0))[firsts]
         rare = pa.ListArray.from_arrays(rare_firsts, words.flatten().filter(slots == 0))
-        return ids, list(map(_pack_slots, np.split(slots, firsts[1:-1]))), rare
+        return ids, _pack_slots(slots, firsts), rare
 
     schema = f"id {type_of(worded, 'id')}, outline binary, rare array<string>"
     return map_batches(worded, join_common, schema)

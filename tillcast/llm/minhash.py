@@ -131,17 +131,17 @@ class _Rule:
     def _candidates(self, tile: pa.Table) -> np.ndarray:
         """Which of a tile's pairs are in different components, look alike and meet here first."""
         roots, blocks = tile["root"].to_numpy(), tile["block"].to_numpy()
-        pairs = roots[:, None] != roots
-        if tile["low"][0] != tile["high"][0]:
-            pairs &= blocks[:, None] != blocks
-        differing = np.zeros(pairs.shape, np.uint16)
+        ours, theirs = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("low", "high"))
+        differing = np.zeros((len(ours), len(theirs)), np.uint16)
         for word in as_matrix(tile["sketch"]).view(np.uint64).T:
-            differing += np.bitwise_count(word[:, None] ^ word)
-        pairs &= differing <= self.most_bits
+            differing += np.bitwise_count(word[ours, None] ^ word[theirs])
+        alike = (differing <= self.most_bits) & (roots[ours, None] != roots[theirs])
         bands = as_matrix(tile["bands"])
         for earlier in bands.T[: np.argmax(bands[0] == tile["bucket"][0].as_py())]:
-            pairs &= earlier[:, None] != earlier
-        return pairs
+            alike &= earlier[ours, None] != earlier[theirs]
+        pairs = np.zeros((len(roots), len(roots)), bool)
+        pairs[np.ix_(ours, theirs)] = alike
+        return pairs | pairs.T
 
     def screen_tile(self, tile: pa.Table):
         suspects = tile.filter(self._candidates(tile).any(axis=1))
@@ -209,8 +209,9 @@ def _tiles(entries: DataFrame, members: DataFrame, block_documents: int) -> Data
     """Members of buckets that hold several components, once for each pair of blocks to compare.
 
     A bucket's largest component gets blocks of its own, which are not compared with one another.
+    Its pivot has met every member already and is left out.
     """
-    entries = entries.drop("pivot").join(members.select("id", "root", "n_shingles"), "id")
+    entries = entries.where("id != pivot").join(members.select("id", "root", "n_shingles"), "id")
     load = F.greatest(F.lit(1 / block_documents), F.col("n_shingles") / BLOCK_SHINGLES)
     mixed = store(
         entries.groupBy("bucket", "root")

@@ -120,6 +120,9 @@ def map_stream(
         for columns in work(batch for batch in batches if batch.num_rows):
             if columns and len(columns[0]):
                 yield _batch(columns, layout)
+        # An idle worker would otherwise hold on to the most that it ever used.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     run.__name__ = work.__name__
     return df.mapInArrow(run, schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import TillcastError
 from tillcast.llm.archive_files import member_reader, new_file
-from tillcast.llm.frames import in_batches, map_stream, rows_of, store
+from tillcast.llm.frames import dealt_by, in_batches, map_stream, rows_of, store
 from tillcast.operators.skew import spread_join
 from tillcast.sources.storage import exists, qualified, write_table
 
@@ -127,7 +127,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
         return in_batches(fetch(rows_of(batches)))
 
     places = captures.select(*LOCATION, *PAYLOAD_LOCATION)
-    nearby = places.repartition("file", F.expr(f"offset div {READ_SLICE_BYTES}"))
+    nearby = dealt_by(places, "file", F.expr(f"offset div {READ_SLICE_BYTES}"))
     return map_stream(
         nearby.sortWithinPartitions(LOCATION),
         read_ranges,

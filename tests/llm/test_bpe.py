@@ -54,9 +54,8 @@ def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark, vocabulary, l
     dice = random.Random(4)
     lists = [dice.choices(range(dice.choice([256, 50_300])), k=n) for n in range(60)]
     lists += [[50_256], [], None, [72, None, 73]]
-    rows = small_table(
-        spark, enumerate(lists), "row long, ids array<int>"
-    ).selectExpr("*", "1 text")
+    rows = small_table(spark, enumerate(lists), "row long, ids array<int>")
+    rows = rows.selectExpr("*", "1 text")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         decoded = bpe.decode(rows, vocabulary)
         assert "ShuffleQueryStage" not in plan_of(decoded)

@@ -40,9 +40,8 @@ def test_the_labellers_accuracies_are_recovered_from_their_agreement():
     for label in (GOOD, JUNK):
         np.testing.assert_allclose(model.accuracy[label], accuracy[label], atol=0.02)
     good = truth[:, 0] == GOOD
-    assert np.mean(
-        (model.posterior(votes) > 0.5) == good
-    ) > np.mean((votes.sum(axis=1) >= 0) == good)
+    by_model, by_majority = model.posterior(votes) > 0.5, votes.sum(axis=1) >= 0
+    assert np.mean(by_model == good) > np.mean(by_majority == good)
 
 
 def test_the_scorer_rejects_unseen_junk_and_keeps_unseen_prose(spark):

@@ -47,9 +47,8 @@ def test_sketches_estimate_high_similarities_and_pass_every_link(shared):
     (our_bands, ours), (their_bands, theirs) = sides
     bits = np.bitwise_count((ours ^ theirs).view(np.uint64)).sum(axis=1)
     estimates = [odd_sketch.similarity(int(count)) for count in bits]
-    assert np.mean(estimates) == pytest.approx(
-        shared / 1000, abs=0.005
-    ) and np.std(estimates) < 0.03
+    assert np.mean(estimates) == pytest.approx(shared / 1000, abs=0.005)
+    assert np.std(estimates) < 0.03
     assert bits.max() <= odd_sketch.most_differing_bits(0.85)
     assert (our_bands == their_bands).any(axis=1).all()
     assert odd_sketch.similarity(odd_sketch.most_differing_bits(0.85)) > 0.7
@@ -69,9 +68,8 @@ def test_copies_chains_ties_and_odd_texts(spark):
         *(" ".join(numbered), " ".join(numbered[:19]), " ".join(numbered[4:])),
         *("One", "oNE\n", "one two", "ONE\x0btwo", "one\xa0two", "É", "é", None, None, "", " \t"),
     ]
-    assert rows_of(
-        near_duplicates(documents(spark, texts), 3, 0.85)
-    ) == all_pairs_groups(texts, 3, 85)
+    found = near_duplicates(documents(spark, texts), 3, 0.85)
+    assert rows_of(found) == all_pairs_groups(texts, 3, 85)
 
 
 def test_a_crowd_around_the_threshold_loses_no_link_in_small_tiles(spark):

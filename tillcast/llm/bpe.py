@@ -73,9 +73,8 @@ def encode(
     if common_words > MAX_COMMON_WORDS:
         raise ValueError(f"common_words must be at most {MAX_COMMON_WORDS}")
     spark, (id_type, word_end) = docs.sparkSession, _packing(vocabulary)
-    worded = docs.select(
-        id_col, split_words(text_or_empty(text_col), vocabulary)
-    ).toDF("id", "words")
+    words = split_words(text_or_empty(text_col), vocabulary)
+    worded = docs.select(id_col, words).toDF("id", "words")
     with scratch_scope(spark):
         common = spark.sparkContext.broadcast(_common_table(worded, vocabulary, common_words))
     outlines = store(_outlines(worded, common).withColumn("text", F.monotonically_increasing_id()))

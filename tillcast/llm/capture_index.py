@@ -78,9 +78,8 @@ def build_index(
             yield from in_batches([(directory[0][0], directory[-1][1], *place)])
 
     order = ("key", "file", "offset")
-    keyed = captures.select(
-        url_key("url"), *order[1:], F.to_json(F.struct("*"))
-    ).toDF(*order, "line")
+    line = F.to_json(F.struct("*")).alias("line")
+    keyed = captures.select(url_key("url").alias("key"), "file", "offset", line)
     ordered = keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     entries = map_stream(ordered.select("key", "line"), write_blocks, ENTRY)
     write_table(entries, f"{folder}/index_parts", mode="error")

@@ -31,9 +31,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from the larger id to the smaller."""
     pairs = links.toDF("a", "b").where("a != b")
-    return pairs.selectExpr(
-        "bigint(greatest(a, b)) AS id", "bigint(least(a, b)) AS root"
-    ).distinct()
+    edges = pairs.selectExpr("bigint(greatest(a, b)) AS id", "bigint(least(a, b)) AS root")
+    return edges.distinct()
 
 
 def _contract(edges: DataFrame) -> DataFrame:

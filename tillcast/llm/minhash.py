@@ -180,10 +180,8 @@ def _components(leaders: DataFrame, texts: DataFrame, rule: _Rule, block: int) -
     pairs = store(entries.where("id != pivot").select("id", "pivot").distinct())
     words = range(odd_sketch.SKETCH_BITS // 64)
     differing = sum(F.expr(f"bit_count(own[{word}] ^ other[{word}])") for word in words)
-    screened = _side_by_side(
-        pairs, members.select("id", "sketch")
-    ).where(differing <= rule.most_bits)
-    pairs = store(screened.select("id", "pivot"))
+    sketches = _side_by_side(pairs, members.select("id", "sketch"))
+    pairs = store(sketches.where(differing <= rule.most_bits).select("id", "pivot"))
     links = map_batches(_side_by_side(pairs, texts), rule.confirm_pairs, "id long, pivot long")
     roots = connected_components(links)
 

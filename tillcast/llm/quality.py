@@ -99,10 +99,9 @@ def fit_quality(
         features = signals.features(BUCKETS)[filled].astype(np.float32)
         return keys.filter(filled), labels.posterior(signals.votes()[filled]), as_lists(features)
 
-    picked = about(
-        texts, max_examples, int(counts.sum()), "text"
-    ).select(F.xxhash64("text"), "text")
-    described = map_batches(picked, describe, "key long, good double, features array<float>")
+    picked = about(texts, max_examples, int(counts.sum()), "text")
+    keyed = picked.select(F.xxhash64("text"), "text")
+    described = map_batches(keyed, describe, "key long, good double, features array<float>")
     examples = described.dropDuplicates(["key"]).orderBy("key").limit(max_examples).toArrow()
     features = np.ones((examples.num_rows, BUCKETS + 1))
     features[:, :BUCKETS] = as_matrix(examples["features"], BUCKETS)

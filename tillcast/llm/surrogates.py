@@ -86,12 +86,10 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
     """
     waiting = store(entities)
     taken, settled, left = waiting.toDF("kind", "surrogate"), [], waiting.count()
+    changes_gender = (F.col("kind") == "person") & F.col("surrogate").rlike(f"({GENDERED_ENDING})$")
     for attempt in range(MAX_ATTEMPTS):
         seed = F.sha2(F.concat_ws("\n", F.lit(secret.hex()), F.lit(attempt), *ENTITY), 256)
         drawn = waiting.withColumn("seed", seed).select(*ENTITY, _draw(attempt).alias("surrogate"))
-        changes_gender = (
-            F.col("kind") == "person"
-        ) & F.col("surrogate").rlike(f"({GENDERED_ENDING})$")
         free = store(drawn).where(~changes_gender).join(taken, taken.columns, "left_anti")
         settled.append(store(free.groupBy(taken.columns).agg(F.min("entity").alias("entity"))))
         left -= settled[-1].count()
@@ -185,19 +183,13 @@ def _edits(mentions: DataFrame, secret: bytes) -> DataFrame:
         F.transform(F.split("lead", " "), lambda word: F.coalesce(swaps[word], word)), " "
     )
     found = F.col("surrogate").isNotNull()
-    edit = F.struct(
-        "position",
-        F.when(
-            found, F.concat(lead, _respelled(), "tail")
-        ).otherwise(F.col("mention")).alias("text"),
-        F.when(found, F.col("kind")).alias("kind"),
-    )
+    text = F.when(found, F.concat(lead, _respelled(), "tail")).otherwise(F.col("mention"))
+    edit = F.struct("position", text.alias("text"), F.when(found, F.col("kind")).alias("kind"))
     surname = F.struct(F.concat("value", "tail"), F.concat("surrogate", "tail"))
+    surnames = F.collect_set(F.when(F.col("kind") == "person", surname))
     return mentions.groupBy(TEXT_KEY).agg(
         F.sort_array(F.collect_set(edit)).alias("edits"),
-        F.map_from_entries(
-            F.collect_set(F.when(F.col("kind") == "person", surname))
-        ).alias("surnames"),
+        F.map_from_entries(surnames).alias("surnames"),
     )
 
 

@@ -87,16 +87,16 @@ def write_archives(
     written = store(_write(planned, qualified(spark, f"{folder}/records"), moment, file_bytes))
 
     link = ["payload_digest", "refers_to"]
-    responses = written.where("record_type = 'response'").join(originals, "payload_digest", "semi")
-    responses = responses.select(
-        "payload_digest", "page_id", *LOCATION
-    ).toDF(*link, *PAYLOAD_LOCATION)
-    revisits = spread_join(
-        written.where(
-            "record_type = 'revisit'"
-        ), responses.dropDuplicates(link), link, unique="right"
+    responses = written.where("record_type = 'response'")
+    revisited = (
+        responses.join(originals, "payload_digest", "semi")
+        .select("payload_digest", "page_id", *LOCATION)
+        .toDF(*link, *PAYLOAD_LOCATION)
+        .dropDuplicates(link)
     )
-    own = written.where("record_type = 'response'").select("*", *LOCATION)
+    revisits = written.where("record_type = 'revisit'")
+    revisits = spread_join(revisits, revisited, link, unique="right")
+    own = responses.select("*", *LOCATION)
     captures = revisits.select(*written.columns, *PAYLOAD_LOCATION).union(own)
     return write_table(captures, f"{folder}/captures", mode="error")
 
@@ -116,9 +116,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
             if fields["WARC-Type"] == "revisit":
                 _, block = parse_record(read(*place[3:]))
             own, original = (
-                int(fields[name]) if name in fields else None for name in (
-                    "Page-ID", "Refers-To-Page-ID"
-                )
+                int(fields[name]) if name in fields else None
+                for name in ("Page-ID", "Refers-To-Page-ID")
             )
             payload = block.partition(BLANK_LINE)[2]
             yield own, fields["WARC-Target-URI"], fields["WARC-Type"], original, payload

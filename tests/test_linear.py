@@ -11,7 +11,7 @@ from tests import chain
 from tests.support import expected, least_squares, rmse_of, rows_of, run_sql, train_and_test
 from tillcast.columns import FEATURES, LABEL, SERIES
 from tillcast.models import moments as moments_module
-from tillcast.models.linear import solve
+from tillcast.models.linear import fit_linear_by, solve
 from tillcast.models.moments import Moments, partial_moments
 from tillcast.models.persistence import load_model, predict
 from tillcast.plans.evaluation import rolling_origin_backtest
@@ -149,6 +149,14 @@ def test_departments_get_their_own_models(spark, awkward_dir, sets, out):
     assert rows_of(spark.read.parquet(f"{out}/dept_models").select("dept_id")) == modelled
 
 
+def test_text_keys_get_a_model_each_even_if_they_spell_one_number(spark):
+    slopes = {"07": 2.0, "7": -1.0, "toys": 0.5}
+    rows = [(dept, float(x), slope * x) for dept, slope in slopes.items() for x in range(9)]
+    train = spark.createDataFrame([*rows, ("rare", 1.0, 1.0)], ["dept_id", "x", LABEL])
+    fits = fit_linear_by(train, "dept_id", ["x"], min_rows=2)
+    assert dict(fits.select("dept_id", "weight_x").collect()) == pytest.approx(slopes)
+
+
 def test_the_robust_fit_reaches_the_least_huber_loss(spark, sample_dir, out):
     train, test = train_and_test(sample_dir)
     start = train[LABEL].to_numpy() - least_squares(train)(train)

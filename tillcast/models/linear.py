@@ -106,7 +106,7 @@ def fit_linear(
 def fit_linear_by(
     train: DataFrame, key: str, features: Sequence[str], min_rows: int, label: str = LABEL
 ) -> DataFrame:
-    """Fit a model for each value of an integer `key` that has `min_rows` rows.
+    """Fit a model for each value of `key`, a number or a text, that has `min_rows` rows.
 
     Returns the key, `intercept` and a `weight_<feature>` each. Only moments are shuffled, so a
     large group costs its task no more than a small one.
@@ -117,10 +117,11 @@ def fit_linear_by(
     def fit_group(parts: pa.Table) -> pa.Table:
         moments = Moments.merge(columns, parts["moments"].to_numpy())
         fit = solve(moments, features, label)
-        values = [parts["group"][0].as_py(), fit.intercept, *fit.weights.values()]
-        return pa.table([[value] for value in values], names).filter([moments.rows >= min_rows])
+        terms = ([term] for term in (fit.intercept, *fit.weights.values()))
+        return pa.table([parts["group"][:1], *terms], names).filter([moments.rows >= min_rows])
 
-    schema = ", ".join([f"{key} bigint", *(f"{name} double" for name in names[1:])])
+    key_type = dict(train.dtypes)[key]
+    schema = ", ".join([f"{key} {key_type}", *(f"{name} double" for name in names[1:])])
     groups = partial_moments(train, columns, F.col(key)).groupBy("group")
     return groups.applyInArrow(fit_group, schema)
 

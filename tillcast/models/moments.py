@@ -102,20 +102,21 @@ class Moments:
 def partial_moments(
     df: DataFrame, columns: Sequence[str], group: Column, weight: Column | None = None
 ) -> DataFrame:
-    """Rows of an integer `group` and packed `moments`, at most FAN_IN of them for any group."""
-    schema = "group bigint, moments array<double>"
+    """Rows of a `group` and packed `moments`, at most FAN_IN of them for any group."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, Moments] = {}
+        found: dict[int | str, Moments] = {}
         for batch in batches:
-            groups, weights = np.asarray(batch["group"]), np.asarray(batch["weight"])
+            groups, weights = batch["group"].dictionary_encode(), np.asarray(batch["weight"])
             values = np.asarray(batch["values"].flatten()).reshape(-1, len(columns))
-            for key in np.unique(groups).tolist():
-                part = Moments.of(columns, values[groups == key], weights[groups == key])
+            for place, key in enumerate(groups.dictionary.to_pylist()):
+                own = np.asarray(groups.indices) == place
+                part = Moments.of(columns, values[own], weights[own])
                 found[key] = found[key] + part if key in found else part
         if found:
             packed = [moments.pack() for moments in found.values()]
-            yield pa.record_batch({"group": list(found), "moments": packed})
+            keys = pa.array(list(found), groups.dictionary.type)
+            yield pa.record_batch({"group": keys, "moments": packed})
 
     def merge(parts: pa.Table) -> pa.Table:
         merged = Moments.merge(columns, parts["moments"].to_numpy())
@@ -123,10 +124,11 @@ def partial_moments(
 
     # One array column reaches Python in half the time of separate columns.
     rows = df.select(
-        group.cast("bigint").alias("group"),
+        group.alias("group"),
         (F.lit(1.0) if weight is None else weight).alias("weight"),
         F.array(*columns).cast("array<double>").alias("values"),
     )
+    schema = f"group {dict(rows.dtypes)['group']}, moments array<double>"
     parts = rows.mapInArrow(summarize, schema).withColumn("part", F.spark_partition_id())
     count = rows.rdd.getNumPartitions()
     while count > FAN_IN:
@@ -141,7 +143,7 @@ def moments_by(
 ) -> dict[int, Moments]:
     """The moments of each of a few groups, given by an integer or boolean; empty for any other."""
     found: dict[int, Moments] = defaultdict(lambda: Moments.empty(columns))
-    for key, packed in partial_moments(df, columns, group, weight).collect():
+    for key, packed in partial_moments(df, columns, group.cast("bigint"), weight).collect():
         found[key] += Moments.unpack(columns, packed)
     return found
 

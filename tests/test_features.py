@@ -127,7 +127,6 @@ def test_rows_loaded_later_count_whenever_they_are_stamped(spark, awkward_dir, t
         for row, hours in zip(sales, (-9000, -1, 0, 1))
     ]
     folder = chain.write_tables(tmp_path, {"dept_sales": sales})
-    assert incremental_feature_refresh(spark, folder, out).where(
-        "outcome = 'inserted'"
-    ).count() == 4
+    refreshed = incremental_feature_refresh(spark, folder, out)
+    assert refreshed.where("outcome = 'inserted'").count() == 4
     assert_same(history_table(spark, out).read().drop("outcome"), expected(folder, "sales_history"))

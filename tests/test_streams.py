@@ -152,9 +152,8 @@ def test_a_store_that_turns_hot_after_the_start_is_split(spark, tmp_path, out, m
 
 def newest_first(awkward_dir, tmp_path, *names):
     for name in names:
-        table = pq.read_table(
-            f"{awkward_dir}/{name}.parquet"
-        ).sort_by([("received_at", "descending")])
+        table = pq.read_table(f"{awkward_dir}/{name}.parquet")
+        table = table.sort_by([("received_at", "descending")])
         for part in range(PARTS):
             deliver_part(table, tmp_path / f"{name}.parquet", part)
     return str(tmp_path)

@@ -67,9 +67,8 @@ def test_bins_keep_order_and_part_the_tails_and_rare_values(spark):
         "int(id < 50) AS rare", "int(id < 10) AS rarer", "5 + int(id = 7) - int(id = 9) AS lone"
     )
     rows = spark.range(10_000).selectExpr("id - 100 AS x", *rare, "2022 AS fixed")
-    binned = tail_bins(
-        tail_quantiles(rows, rows.columns), 32
-    ).transform(rows).toPandas().sort_values("x")
+    bins = tail_bins(tail_quantiles(rows, rows.columns), 32)
+    binned = bins.transform(rows).toPandas().sort_values("x")
     sizes = binned.groupby("x_bin").size()
     assert binned.x_bin.is_monotonic_increasing and len(sizes) == 32
     assert max(sizes.iloc[0], sizes.iloc[-1]) < 30 and sizes.max() < 500

@@ -5,7 +5,6 @@ import threading
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,7 +21,7 @@ from tillcast.models.persistence import predict
 from tillcast.operators import skew
 from tillcast.operators.skew import HOT_ROWS_SETTING
 from tillcast.sources.batch_tables import AppendTable
-from tillcast.sources.storage import shared_folder, small_table, write_table
+from tillcast.sources.storage import small_table, write_table
 from tillcast.streaming.champion import ChampionScorer, Policy
 from tillcast.streaming.joins import waiting_table
 from tillcast.streaming.runner import Pace, read_stream
@@ -169,14 +168,14 @@ def test_feeds_out_of_order_are_reported_and_lose_no_pair(
 
 
 def test_alerts_set_aside_what_they_cannot_judge_and_keep_no_scratch(
-    spark, awkward_dir, tmp_path, out, caplog
+    spark, awkward_dir, tmp_path, out, caplog, monkeypatch
 ):
     folder = newest_first(awkward_dir, tmp_path, "dept_sales")
-    scratch = Path(urlparse(shared_folder(spark)).path)
-    before = set(scratch.iterdir())
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("tillcast.sources.storage.shared_folder", lambda _: scratch.as_uri())
     with settings(spark, {HOT_ROWS_SETTING: "40"}):
         alerts = JOBS["stream_spike_alerts"](spark, folder, out, ONE_BY_ONE)
-    assert set(scratch.iterdir()) == before
+    assert list(scratch.iterdir()) == []
     unjudged = AppendTable(spark, f"{out}/out_of_order").read()
     reported = {row.sale_id for rows in (alerts, unjudged) for row in rows.collect()}
     wanted = expected(awkward_dir, "stream_spike_alerts")["sale_id"].to_pylist()

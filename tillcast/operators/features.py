@@ -22,8 +22,14 @@ from tillcast.functions.calendar import calendar_columns
 from tillcast.functions.cleaning import all_present
 from tillcast.functions.history import history_columns
 from tillcast.operators.ordering import look_back
-from tillcast.operators.panel import Outlines, join_covariates, join_stores, outlines_of
-from tillcast.operators.skew import spread_join
+from tillcast.operators.panel import (
+    Outlines,
+    crowded_stores,
+    join_covariates,
+    join_stores,
+    outlines_of,
+)
+from tillcast.operators.skew import BUNDLE, spread_join
 from tillcast.sources.tables import Inputs
 
 
@@ -81,6 +87,37 @@ def drop_incomplete(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     return df.dropna(subset=[name for name in df.columns if name not in ignore])
 
 
+def _warmed_up(inputs: Inputs, outlines: Outlines) -> DataFrame:
+    """The panel rows of the listed stores that have their whole history, with it.
+
+    Readings too many to broadcast are brought to the series, so the sales are shuffled just once,
+    before the readings widen them. Only crowded stores are joined first and sorted afterwards.
+    """
+    sales, covariates, stores = inputs
+
+    def spread(sales: DataFrame) -> DataFrame:
+        informed = join_covariates(sales, covariates, outlines)
+        panel = join_stores(informed, stores, "inner", outlines.panel)
+        return with_history(panel, complete_only=True, outline=outlines.panel.dropna())
+
+    def bundled(sales: DataFrame, covariates: DataFrame) -> DataFrame:
+        listed = join_stores(sales.drop("received_at"), stores, "inner", outlines.sales)
+        panel = join_covariates(listed, covariates, outlines, bundled=True)
+        keys, none_hot = (*SERIES, BUNDLE), panel.limit(0)
+        return with_history(panel, keys, complete_only=True, outline=none_hot).drop(BUNDLE)
+
+    # A number can match several spellings of it, which only a plain join brings together.
+    alike = sales.schema["store_id"].dataType == covariates.schema["store_id"].dataType
+    if not (outlines.all_readings and alike):
+        return spread(sales)
+    crowded = crowded_stores(outlines)
+    if crowded is None:
+        return bundled(sales, covariates)
+    crowded = F.broadcast(crowded)
+    ordinary = (table.join(crowded, "store_id", "left_anti") for table in (sales, covariates))
+    return bundled(*ordinary).unionByName(spread(sales.join(crowded, "store_id", "left_semi")))
+
+
 def complete_rows(inputs: Inputs, outlines: Outlines | None = None) -> DataFrame:
     """The panel rows that miss nothing but covariates, with their keys, label and 24 features.
 
@@ -91,11 +128,9 @@ def complete_rows(inputs: Inputs, outlines: Outlines | None = None) -> DataFrame
     sales = inputs.sales.where(all_present(SALES_KEY))
     described = drop_incomplete(inputs.stores).select("store_id")
     outlines = outlines or outlines_of(sales, inputs.covariates)
-    informed = join_covariates(sales, inputs.covariates, outlines)
-    panel = join_stores(informed, described, "inner", outlines.panel)
-    warmed_up = with_history(panel, complete_only=True, outline=outlines.panel.dropna())
+    warmed_up = _warmed_up(Inputs(sales, inputs.covariates, described), outlines)
     complete = drop_incomplete(warmed_up, ignore=[*ROW_IDS, *COVARIATES, *HISTORY_FEATURES])
-    return with_calendar(complete).select(*row_ids(panel), *SALES_KEY, LABEL, *FEATURES)
+    return with_calendar(complete).select(*row_ids(warmed_up), *SALES_KEY, LABEL, *FEATURES)
 
 
 def touched_history(stored: DataFrame, arrivals: DataFrame, outline: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
 """Joining the three inputs into one panel and filling its missing covariates."""
 
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import COVARIATES, SALES_KEY, STORE_WEEK
+from tillcast.columns import COVARIATES, SALES_KEY, SERIES, STORE_WEEK
 from tillcast.functions.cleaning import merge_flags
 from tillcast.operators.quantiles import exact_quantiles
 from tillcast.operators.skew import (
+    bundled_join,
     fits_broadcast,
     hot_keys,
     hot_rows,
@@ -53,19 +55,28 @@ def _suffixed(
 
 
 class Outlines(NamedTuple):
-    """Stand-ins for the sales, the readings and their join when looking for hot keys."""
+    """Stand-ins for the sales, the readings and their join when looking for hot keys.
+
+    `readings` has only the much repeated ones; `all_readings` is kept if they are too many to
+    broadcast.
+    """
 
     sales: DataFrame | None = None
     readings: DataFrame | None = None
     panel: DataFrame | None = None
+    all_readings: DataFrame | None = None
 
 
 NO_OUTLINES = Outlines()
 
 
+def _many_readings(spark: SparkSession) -> int:
+    return min(MANY_READINGS, hot_rows(spark))
+
+
 def repeated_readings(covariates: DataFrame) -> DataFrame:
     """An outline of the readings: just the stores and dates that have very many."""
-    above = min(MANY_READINGS, hot_rows(covariates.sparkSession))
+    above = _many_readings(covariates.sparkSession)
     none = covariates.selectExpr(*STORE_WEEK, "1L").limit(0)
     return (hot_keys(covariates, STORE_WEEK, above) or none).toDF(*STORE_WEEK, "_stands_for")
 
@@ -77,13 +88,25 @@ def outlines_of(
 
     The panel's is the sales rows, weighted where a much `repeated` reading will multiply them.
     """
-    repeated = repeated or repeated_readings(covariates)
+    seen = None
+    if not (repeated or fits_broadcast(covariates)):
+        above = _many_readings(covariates.sparkSession)
+        seen = materialize(thinned(covariates.select(*STORE_WEEK), above))
+    repeated = repeated or repeated_readings(seen or covariates)
     rows = join_on(sales.select(*SALES_KEY), F.broadcast(repeated), STORE_WEEK, "left", True)
     rows = rows.fillna(1, ["_stands_for"]).withColumn("_readings", F.col("_stands_for"))
     if not fits_broadcast(covariates):
         rows = materialize(thinned(rows))
     unjoined = rows.withColumn("_stands_for", F.expr("_stands_for div _readings"))
-    return Outlines(unjoined, repeated, rows)
+    return Outlines(unjoined, repeated, rows, seen)
+
+
+def crowded_stores(outlines: Outlines) -> DataFrame | None:
+    """The stores with a series too long for one task or with very many readings, if any."""
+    long_series = hot_keys(outlines.panel.dropna(), SERIES)
+    much_read = hot_keys(outlines.all_readings.dropna(), ["store_id"])
+    found = [hot.select("store_id") for hot in (long_series, much_read) if hot]
+    return reduce(DataFrame.union, found) if found else None
 
 
 def join_covariates(
@@ -91,20 +114,22 @@ def join_covariates(
     covariates: DataFrame,
     outlines: Outlines = NO_OUTLINES,
     keys: tuple[str, ...] = STORE_WEEK,
+    bundled: bool = False,
 ) -> DataFrame:
     """One row per sales row and reading of its store and date; a row without any stays once.
 
-    A null key matches a null key. A week is a holiday if either side says so.
+    A null key matches a null key. A week is a holiday if either side says so. Sales without null
+    keys can be `bundled` as by `bundled_join`, once `crowded_stores` are left out of both sides.
     """
     left = ensure_columns(sales.drop("received_at"), FLAG)
     right = ensure_columns(covariates.drop("received_at"), FLAG | MEASURES)
-    joined = spread_join(
-        *_suffixed(left, right, keys),
-        keys,
-        match_nulls=True,
-        outline=outlines.sales,
-        right_outline=outlines.readings,
-    )
+    sides = _suffixed(left, right, keys)
+    if bundled:
+        joined = bundled_join(*sides, keys, "dept_id", outlines.sales)
+    else:
+        joined = spread_join(
+            *sides, keys, match_nulls=True, outline=outlines.sales, right_outline=outlines.readings
+        )
     flags = ("is_holiday_x", "is_holiday_y")
     return joined.withColumn("is_holiday", merge_flags(*flags)).drop(*flags)
 

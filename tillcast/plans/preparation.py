@@ -35,7 +35,15 @@ from tillcast.operators.split import Split, split_in_time
 from tillcast.session import concurrently
 from tillcast.sources.batch_tables import KeyedTable, newest_wins
 from tillcast.sources.layouts import READINGS, SALES
-from tillcast.sources.storage import materialize, output_folder, write_table
+from tillcast.sources.storage import (
+    assemble_table,
+    materialize,
+    numbered_children,
+    output_folder,
+    scratch_folder,
+    scratch_scope,
+    write_table,
+)
 from tillcast.sources.tables import (
     Inputs,
     read_inputs,
@@ -82,7 +90,10 @@ def build_features(inputs: Inputs, folder: str | None = None) -> tuple[DataFrame
 
 def build_split(inputs: Inputs, folder: str | None = None) -> Split:
     """Build the feature table, split it in time and report the row counts."""
-    features, medians = build_features(inputs, folder)
+    return _reported_split(*build_features(inputs, folder))
+
+
+def _reported_split(features: DataFrame, medians: list[Median]) -> Split:
     split = replace(split_in_time(features), medians=medians)
     panel_rows = medians[0].n_values + medians[0].n_missing
     log.info(
@@ -173,13 +184,25 @@ def time_split(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     """Store the earliest 80% of the feature rows as `train` and the later ones as `test`.
 
     The cutoff is taken over rows, not distinct dates, and a date is never divided. The result has
-    every row with its `subset`.
+    every row with its `subset`. Rows are written once, by quarter, and whole quarters are moved to
+    their set; only the quarter of the cutoff is written again.
     """
-    folder = output_folder(spark, output_dir)
-    split = read_split(spark, input_dir)
-    sets = {"train": split.train, "test": split.test}
-    concurrently(spark, (partial(write_table, sets[name], f"{folder}/{name}") for name in sets))
-    return split.table.select(
+    inputs, folder = read_inputs(spark, input_dir), output_folder(spark, output_dir)
+    with scratch_scope(spark, within=folder):
+        features, medians = feature_rows(inputs)
+        path, parted = scratch_folder(spark), features.selectExpr("*", "4 * year + quarter AS part")
+        split = _reported_split(write_table(parted, path, partition_by=["part"]), medians)
+        border = 4 * split.cutoff.year + (split.cutoff.month + 2) // 3 if split.cutoff else 0
+        parts = numbered_children(spark, path, "part=")
+
+        def store(name: str, whole: list[int]) -> DataFrame:
+            rows = split.table.where((F.col("part") == border) & (split.subset == name))
+            staged = (f"{path}/part={part}" for part in whole)
+            return assemble_table(rows.drop("part"), staged, f"{folder}/{name}")
+
+        sets = {"train": [n for n in parts if n < border], "test": [n for n in parts if n > border]}
+        train, test = concurrently(spark, (partial(store, name, sets[name]) for name in sets))
+    return train.unionByName(test).select(
         *PANEL_ROW, split.cutoff_date.alias("cutoff_date"), split.subset.alias("subset"), *FEATURES
     )
 

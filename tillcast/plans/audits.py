@@ -25,7 +25,7 @@ from tillcast.operators.panel import (
     outlines_of,
     weighted_readings,
 )
-from tillcast.operators.skew import join_on
+from tillcast.operators.skew import split_hot, tasks_for
 from tillcast.operators.split import split_in_time
 from tillcast.operators.weekly import in_weeks
 from tillcast.session import concurrently
@@ -61,50 +61,58 @@ def row_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 def input_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count null, repeated and unmatched keys, missing amounts and clashing holiday flags.
 
-    Both tables are reduced to counts per store and date before they meet, so pairs of repeated
-    keys are multiplied out as numbers and never as rows.
+    Both tables are stacked and reduced to counts per store and date, in tasks of bounded size, so
+    pairs of repeated keys are multiplied out as numbers and never as rows.
     """
     sales, covariates, stores = read_inputs(spark, input_dir)
-    holiday = F.col("is_holiday") != 0
+    holiday, sale = F.col("is_holiday") != 0, F.col("is_sale")
     per_key = {
-        "sold": F.count("*"),
-        "sold_holiday": F.count_if(holiday),
-        "sold_ordinary": F.count_if(~holiday),
-        "no_amount": F.count_if(F.col(LABEL).isNull()),
-        "null_key": F.count_if(~all_present(SALES_KEY)),
-        "repeats": F.when(all_present(SALES_KEY), F.count("*") - 1),
+        "sold": F.count_if(sale),
+        "sold_holiday": F.count_if(sale & holiday),
+        "sold_ordinary": F.count_if(sale & ~holiday),
+        "no_amount": F.count_if("unpriced"),
+        "null_key": F.count_if(sale & ~all_present(SALES_KEY)),
+        "repeats": F.when(all_present(SALES_KEY), F.count_if(sale) - 1),
+        "read": F.count_if(~sale),
+        "read_holiday": F.count_if(~sale & holiday),
+        "read_ordinary": F.count_if(~sale & ~holiday),
     }
-    sold = (
-        ensure_columns(sales, FLAG)
-        .groupBy(*SALES_KEY)
-        .agg(*(count.alias(name) for name, count in per_key.items()))
-        .groupBy(*STORE_WEEK)
-        .agg(*(F.sum(name).alias(name) for name in per_key))
-    )
-    read = (
-        ensure_columns(covariates, FLAG)
-        .groupBy(*STORE_WEEK)
-        .agg(
-            F.count("*").alias("read"),
-            F.count_if(holiday).alias("read_holiday"),
-            F.count_if(~holiday).alias("read_ordinary"),
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*SALES_KEY)
+            .agg(*(count.alias(name) for name, count in per_key.items()))
+            .groupBy(*STORE_WEEK)
+            .agg(*(F.sum(name).alias(name) for name in per_key))
         )
+
+    sold = ensure_columns(sales, FLAG).selectExpr(
+        *SALES_KEY, "is_holiday", f"{LABEL} IS NULL AS unpriced", "true AS is_sale"
     )
+    read = ensure_columns(covariates, FLAG).selectExpr(*STORE_WEEK, "is_holiday", "false is_sale")
+    stacked = sold.unionByName(read, allowMissingColumns=True)
+    ordinary, hot = split_hot(stacked, STORE_WEEK)
+    counts = counted(ordinary.repartition(tasks_for(stacked), *STORE_WEEK))
+    if hot is not None:
+        counts = counts.unionByName(counted(hot))
+    extra_readings = F.greatest(F.col("read") - 1, F.lit(0))
     findings = {
         "sales_null_key": F.col("null_key"),
         "covariate_null_key": F.when(~all_present(STORE_WEEK), F.col("read")),
         "sales_repeated_key": F.col("repeats"),
-        "covariate_repeated_key": F.when(all_present(STORE_WEEK), F.col("read") - 1),
+        "covariate_repeated_key": F.when(all_present(STORE_WEEK), extra_readings),
         "sales_missing_amount": F.col("no_amount"),
-        "sales_without_covariates": F.when(F.col("read").isNull(), F.col("sold")),
-        "sales_unlisted_store": F.when(F.col("listed").isNull(), F.col("sold")),
-        "join_added_rows": F.expr("sold * (read - 1)"),
+        "sales_without_covariates": F.when(F.col("read") == 0, F.col("sold")),
+        "sales_unlisted_store": F.col("sold"),
+        "join_added_rows": F.col("sold") * extra_readings,
         "holiday_conflict": F.expr("sold_holiday * read_ordinary + sold_ordinary * read_holiday"),
     }
     return (
-        join_on(sold, read, STORE_WEEK, "full", match_nulls=True)
+        counts.groupBy("store_id")
+        .agg(*(F.sum(rows).alias(name) for name, rows in findings.items()))
         .join(stores.select("store_id", F.lit(True).alias("listed")), "store_id", "left")
-        .agg(*(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in findings.items()))
+        .withColumn("sales_unlisted_store", F.expr("if(listed, 0, sales_unlisted_store)"))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in findings))
         .unpivot([], list(findings), "finding", "n_rows")
     )
 

@@ -15,3 +15,10 @@ def test_the_key_audit_counts_in_bounded_tasks_and_spares_hot_keys(spark, awkwar
     assert_same(audit, expected(awkward_dir, "input_key_audit"))
     (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan := plan_of(audit))
     assert int(tasks) > 10 and "LeftSemi" in plan
+
+
+def test_series_are_decomposed_in_bounded_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", read_sales(spark, awkward_dir).count() // 10)
+    strengths = JOBS["seasonal_strength"](spark, awkward_dir)
+    assert_same(strengths, expected(awkward_dir, "seasonal_strength"))
+    assert strengths.rdd.getNumPartitions() >= 10

@@ -13,6 +13,7 @@ from tillcast.columns import LABEL
 from tillcast.functions.calendar import week_end, week_number
 from tillcast.functions.cleaning import all_present
 from tillcast.functions.metrics import sales_totals
+from tillcast.operators.skew import tasks_for
 
 
 def date_totals(sales: DataFrame, by: Sequence[str] = (), value: str = LABEL) -> DataFrame:
@@ -40,9 +41,12 @@ def weekly_grid(sales: DataFrame, by: Sequence[str] = (), value: str = LABEL) ->
     """`n_rows` and `total` for every `week_end` from a group's first to its last, 0 where empty.
 
     `t` counts a group's weeks from 0 and `n_weeks` is their number. Each week emits the gap that
-    follows it, so no calendar is joined and the result stays partitioned by group.
+    follows it, so no calendar is joined and the result stays partitioned by group. Every later
+    window sorts those partitions again, so they grow in number with the sales, not in size.
     """
     weeks = in_weeks(sales, by).groupBy(*by, "week").agg(*sales_totals(value))
+    if by:
+        weeks = weeks.repartition(tasks_for(sales), *by)
     ordered = Window.partitionBy(*by).orderBy("week")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans = weeks.withColumns(

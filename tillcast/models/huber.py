@@ -3,16 +3,19 @@
 Spark ML's Huber regression estimates its own scale; here the threshold is given and stays fixed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 
 from tillcast.columns import FEATURES, LABEL
 from tillcast.errors import TrainingFailed
 from tillcast.models.linear import LinearFit, solve
-from tillcast.models.moments import moments_by
+from tillcast.models.matrices import as_values, by_column, in_lots
+from tillcast.models.moments import Moments
+from tillcast.sources.storage import cached
 
 # The fit stops when a pass lowers the loss by less than this share.
 TOLERANCE = 1e-6
@@ -28,6 +31,36 @@ class HuberFit(NamedTuple):
     passes: int
 
 
+def _blocks(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows as matrices, which a pass reads without converting each value again."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in in_lots(batches, 1):
+            yield pa.record_batch({"matrix": [by_column(lot).tobytes()]})
+
+    return train.select(as_values(columns)).mapInArrow(pack, "matrix binary")
+
+
+def _near_and_far(
+    blocks: DataFrame, columns: Sequence[str], fit: LinearFit, delta: float
+) -> list[Moments]:
+    """The moments of the rows within `delta` of the fit, and the weighted ones of the others."""
+    terms = np.array([*(fit.weights.get(name, 0.0) for name in columns[:-1]), -1.0])
+
+    def weigh(block: Row) -> list[Moments]:
+        values = np.frombuffer(block.matrix).reshape(len(columns), -1)
+        miss = np.abs(terms @ values + fit.intercept)
+        weights, far = delta / np.maximum(miss, delta), miss > delta
+        return [
+            Moments.of(columns, values.compress(own, axis=1).T, weights[own])
+            if own.any()
+            else Moments.empty(columns)
+            for own in (~far, far)
+        ]
+
+    return blocks.rdd.map(weigh).reduce(lambda one, other: [a + b for a, b in zip(one, other)])
+
+
 def fit_huber(
     train: DataFrame,
     start: LinearFit,
@@ -42,17 +75,15 @@ def fit_huber(
     """
     if delta == 0:
         return HuberFit(start, 0.0, 0.0, 0)
-    fit, history = start, []
-    while len(history) < MAX_PASSES:
-        miss = F.abs(F.col(label) - fit.pred)
-        weight = delta / F.greatest(miss, F.lit(delta))
-        moments = moments_by(train, [*features, label], miss > delta, weight)
-        near, far = moments[False], moments[True]
-        far_loss = fit.squared_error(far, label) - far.rows * delta**2 / 2
-        loss = (fit.squared_error(near, label) / 2 + far_loss) / (near.rows + far.rows)
-        history.append((loss, fit))
-        if len(history) > 1 and history[-2][0] - loss <= TOLERANCE * loss:
-            least, best = min(history, key=lambda step: step[0])
-            return HuberFit(best, history[0][0], least, len(history))
-        fit = solve(near + far, features, label)
+    fit, history, columns = start, [], [*features, label]
+    with cached(_blocks(train, columns)) as blocks:
+        while len(history) < MAX_PASSES:
+            near, far = _near_and_far(blocks, columns, fit, delta)
+            far_loss = fit.squared_error(far, label) - far.rows * delta**2 / 2
+            loss = (fit.squared_error(near, label) / 2 + far_loss) / (near.rows + far.rows)
+            history.append((loss, fit))
+            if len(history) > 1 and history[-2][0] - loss <= TOLERANCE * loss:
+                least, best = min(history, key=lambda step: step[0])
+                return HuberFit(best, history[0][0], least, len(history))
+            fit = solve(near + far, features, label)
     raise TrainingFailed(f"the robust fit did not settle in {MAX_PASSES} passes")

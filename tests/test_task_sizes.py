@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from tests.support import assert_same, expected, plan_of, settings
 from tillcast.catalog import JOBS
 from tillcast.operators import skew
@@ -22,3 +24,15 @@ def test_series_are_decomposed_in_bounded_tasks(spark, awkward_dir, monkeypatch)
     strengths = JOBS["seasonal_strength"](spark, awkward_dir)
     assert_same(strengths, expected(awkward_dir, "seasonal_strength"))
     assert strengths.rdd.getNumPartitions() >= 10
+
+
+@pytest.mark.parametrize("hot_rows, shuffles", [("10000", 1), ("100", 2)])
+def test_weeks_are_summed_in_bounded_tasks_and_only_hot_series_earlier(
+    spark, awkward_dir, monkeypatch, hot_rows, shuffles
+):
+    monkeypatch.setattr(skew, "TASK_ROWS", read_sales(spark, awkward_dir).count() // 10)
+    with settings(spark, {skew.HOT_ROWS_SETTING: hot_rows}):
+        weeks = JOBS["resample_weekly"](spark, awkward_dir)
+    assert plan_of(weeks).count("Exchange hashpartitioning") == shuffles
+    assert ("LeftSemi" in plan_of(weeks)) == (shuffles == 2)
+    assert_same(weeks, expected(awkward_dir, "resample_weekly"))

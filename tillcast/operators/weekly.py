@@ -13,7 +13,7 @@ from tillcast.columns import LABEL
 from tillcast.functions.calendar import week_end, week_number
 from tillcast.functions.cleaning import all_present
 from tillcast.functions.metrics import sales_totals
-from tillcast.operators.skew import tasks_for
+from tillcast.operators.skew import split_hot, tasks_for
 
 
 def date_totals(sales: DataFrame, by: Sequence[str] = (), value: str = LABEL) -> DataFrame:
@@ -37,6 +37,28 @@ def in_weeks(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     return sales.where(all_present([*by, "week_date"])).withColumn("week", week_number("week_date"))
 
 
+def _week_totals(sales: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """`n_rows` and `total` per group and `week`, with whole groups in tasks of bounded size.
+
+    Summing before the shuffle holds a total for nearly every row that a task reads. So once the
+    sales need several waves of tasks, only hot groups are summed first, and the rest after it.
+    """
+    keys, rows = [*by, "week"], in_weeks(sales, by)
+    weeks = rows.groupBy(*keys).agg(*sales_totals(value))
+    if not by:
+        return weeks
+    tasks = tasks_for(sales)
+    if tasks <= sales.sparkSession.sparkContext.defaultParallelism:
+        return weeks.repartition(tasks, *by)
+    ordinary, hot = split_hot(rows.select(*keys, F.col(value).alias("total")), by)
+    if hot is None:
+        return ordinary.repartition(tasks, *by).groupBy(*keys).agg(*sales_totals("total"))
+    summed = hot.groupBy(*keys).agg(*sales_totals("total"))
+    parts = ordinary.withColumn("n_rows", F.lit(1)).unionByName(summed)
+    _, total = sales_totals("total")
+    return parts.repartition(tasks, *by).groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), total)
+
+
 def weekly_grid(sales: DataFrame, by: Sequence[str] = (), value: str = LABEL) -> DataFrame:
     """`n_rows` and `total` for every `week_end` from a group's first to its last, 0 where empty.
 
@@ -44,9 +66,7 @@ def weekly_grid(sales: DataFrame, by: Sequence[str] = (), value: str = LABEL) ->
     follows it, so no calendar is joined and the result stays partitioned by group. Every later
     window sorts those partitions again, so they grow in number with the sales, not in size.
     """
-    weeks = in_weeks(sales, by).groupBy(*by, "week").agg(*sales_totals(value))
-    if by:
-        weeks = weeks.repartition(tasks_for(sales), *by)
+    weeks = _week_totals(sales, by, value)
     ordered = Window.partitionBy(*by).orderBy("week")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans = weeks.withColumns(

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,21 @@ def test_embedding_groups_match_their_statement(spark, sample_dir, tmp_path):
     assert_same(jobs.embedding_groups(spark, str(tmp_path)), wanted)
 
 
+def test_repeated_passages_are_cut_by_their_bytes_and_not_their_words(spark, tmp_path):
+    dice = random.Random(4)
+    # Made up for the test: passages of 80 words and 399 bytes, and of 40 words and 400 bytes.
+    short = " ".join("".join(dice.choices("abcdef", k=4)) for _ in range(80))
+    long = " ".join("".join(dice.choices("abcdef", k=9)) for _ in range(40)) + "."
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]"]
+    pq.write_table(pa.table({"doc_id": range(4), "text": texts}), tmp_path / "documents.parquet")
+    assert sorted(jobs.repeated_passages(spark, str(tmp_path)).collect()) == [
+        (0, 401, 0, 0, sha256(texts[0].encode()).hexdigest()),
+        (1, 401, 0, 0, sha256(texts[1].encode()).hexdigest()),
+        (2, 402, 400, 1, sha256(b"<>").hexdigest()),
+        (3, 402, 400, 1, sha256(b"[]").hexdigest()),
+    ]
+
+
 def test_the_classifiers_agree_with_labels_that_they_have_not_seen(spark, sample_dir):
     folder = sample_dir.replace("sf0.001", "sf0.01")
     labels = read_table(spark, folder, "labels")
